@@ -94,3 +94,30 @@ def ordered_digest(df: DataFrame, group_col: str, order_col: str, text_col: str,
         .select(group_col, "_text")
         .mapInArrow(digest_partition, schema)
     )
+
+
+def bucketed_row_number(df, by: list[str], order_cols: list[str], bucket, out_col: str = "position") -> DataFrame:
+    """``row_number() over (partition by by order by order_cols)`` without one task per group.
+
+    ``bucket`` is a column that is non-decreasing in the order (for example
+    the day of a timestamp). Rows are numbered within each (group, bucket);
+    the counts of earlier buckets of the same group, from a small
+    (group, bucket) table, are added as offsets.
+    """
+    tagged = df.withColumn("_bucket", bucket)
+    sizes = tagged.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        *by,
+        "_bucket",
+        F.coalesce(
+            F.sum("_size").over(Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    within = F.row_number().over(Window.partitionBy(*by, "_bucket").orderBy(*order_cols))
+    return (
+        tagged.withColumn("_rn", within)
+        .join(offsets, [*by, "_bucket"], "left")
+        .withColumn(out_col, (F.col("_offset") + F.col("_rn")).cast("long"))
+        .drop("_bucket", "_rn", "_offset")
+    )
