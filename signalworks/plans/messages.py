@@ -45,8 +45,8 @@ def unicode_trim(col: Column) -> Column:
     return F.regexp_replace(col, r"(?U)^\s+|\s+$", "")
 
 
-def message_line_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Split each line at its first tab into label and text; flag lines with a known label and text."""
+def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw line split at its first tab into label and text, with validity; the raw line is kept."""
     m = read_table(spark, root, "messages")
     tab = F.instr(F.col("line"), "\t")
     label = F.when(tab > 0, F.expr("substring(line, 1, instr(line, '\t') - 1)")).otherwise(F.col("line"))
@@ -56,9 +56,14 @@ def message_line_parse(spark: SparkSession, root: str) -> DataFrame:
     return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
 
 
+def message_line_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Split each line at its first tab into label and text; flag lines with a known label and text."""
+    return parsed_lines(spark, root).drop("line")
+
+
 def message_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Invalid lines with the reason they were rejected."""
-    p = message_line_parse(spark, root)
+    p = parsed_lines(spark, root)
     reason = (
         F.when(F.col("text").isNull(), F.lit("no_tab"))
         .when(~F.col("label").isin(*LABELS), F.lit("unknown_label"))

@@ -49,7 +49,7 @@ def _expected(root):
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_line_parse_matches_sql(spark, request, dataset):
     root = request.getfixturevalue(dataset)
-    assert_matches(ms.message_line_parse(spark, root).drop("line"), ms.MESSAGE_LINE_PARSE_SQL, root)
+    assert_matches(ms.message_line_parse(spark, root), ms.MESSAGE_LINE_PARSE_SQL, root)
 
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
