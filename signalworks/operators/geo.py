@@ -79,6 +79,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ensure_checkpoint_dir(spark)
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
     sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    sym = sym.repartition("src").checkpoint()
     for _ in range(max_rounds):
         via_edges = sym.join(labels, sym.src == labels.id).groupBy("dst").agg(F.min("label").alias("_m"))
         step = labels.join(via_edges, labels.id == via_edges.dst, "left").select(
@@ -103,7 +104,8 @@ def dbscan(df: DataFrame, id_col: str, lat: str, lon: str, radius_km: float, min
     smaller core id). Clusters are numbered by size descending, ties by the
     smallest member id.
     """
-    pairs = radius_pairs(df, id_col, lat, lon, radius_km, include_self=True)
+    ensure_checkpoint_dir(df.sparkSession)
+    pairs = radius_pairs(df, id_col, lat, lon, radius_km, include_self=True).checkpoint()
     degree = pairs.groupBy("left_id").agg(F.count(F.lit(1)).alias("_deg"))
     pts = df.select(F.col(id_col).alias("id")).join(degree, F.col("id") == degree.left_id, "left").select(
         "id", (F.coalesce(F.col("_deg"), F.lit(0)) >= min_points).alias("is_core")

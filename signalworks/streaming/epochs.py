@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 def write_epoch(df: DataFrame, base: str, epoch: int, partition_by: list[str] | None = None) -> None:
     """Write one batch's rows under ``base`` as partition ``epoch``, replacing that epoch if written before."""
     out = df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
+    if partition_by:
+        out = out.repartition(*partition_by)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -2,8 +2,8 @@
 
 Each micro-batch keeps the first delivery per event key, drops keys already
 accepted-or-rejected by an earlier batch (key state partitioned by event
-day, so a batch reads only the days it touches), and writes accepted events,
-rejected deliveries and the new key state as partitions of its epoch.
+month, so a batch reads only the months it touches), and writes its deliveries (accepted or
+rejected, with reasons) and the new key state as partitions of its epoch.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from signalworks.session import run_dir
 from signalworks.sources.tables import stream_table
 from signalworks.streaming.epochs import read_before, read_log, write_epoch
 
-STATE_SCHEMA = "project string, article string, access string, agent string, timestamp string, delivery_seq bigint, key_day string"
+STATE_SCHEMA = "project string, article string, access string, agent string, timestamp string, delivery_seq bigint, key_month string"
 ACCEPTED_SCHEMA = (
     "delivery_seq bigint, batch_id int, project string, article string, access string, agent string, "
     "timestamp string, views bigint"
@@ -39,21 +39,21 @@ def _reasons() -> F.Column:
 def ingest_batch(batch: DataFrame, epoch: int, base: str) -> None:
     """Validate one micro-batch and record it under ``base`` (idempotent per epoch)."""
     spark = batch.sparkSession
-    d = batch.withColumn("content_reasons", _reasons()).withColumn("key_day", F.substring("timestamp", 1, 8)).persist()
+    d = batch.withColumn("content_reasons", _reasons()).withColumn("key_month", F.substring("timestamp", 1, 6)).persist()
     try:
         firsts = d.groupBy(*EVENT_KEY).agg(
-            F.min_by(F.struct("delivery_seq", "key_day"), F.col("delivery_seq")).alias("f")
-        ).select(*EVENT_KEY, F.col("f.delivery_seq").alias("first_seq"), F.col("f.key_day").alias("key_day"))
-        days = [r[0] for r in firsts.select("key_day").distinct().collect()]
-        seen = read_before(spark, f"{base}/state", epoch, STATE_SCHEMA).filter(F.col("key_day").isin(days)).select(*EVENT_KEY)
+            F.min_by(F.struct("delivery_seq", "key_month"), F.col("delivery_seq")).alias("f")
+        ).select(*EVENT_KEY, F.col("f.delivery_seq").alias("first_seq"), F.col("f.key_month").alias("key_month"))
+        months = [r[0] for r in firsts.select("key_month").distinct().collect()]
+        seen = read_before(spark, f"{base}/state", epoch, STATE_SCHEMA).filter(F.col("key_month").isin(months)).select(*EVENT_KEY)
         new = firsts.join(seen, EVENT_KEY, "left_anti")
-        write_epoch(new.select(*EVENT_KEY, F.col("first_seq").alias("delivery_seq"), "key_day"), f"{base}/state", epoch, ["key_day"])
+        write_epoch(new.select(*EVENT_KEY, F.col("first_seq").alias("delivery_seq"), "key_month"), f"{base}/state", epoch, ["key_month"])
         tagged = d.join(new.select(*EVENT_KEY, "first_seq"), EVENT_KEY, "left")
         is_first = F.coalesce(F.col("delivery_seq") == F.col("first_seq"), F.lit(False))
         reason = F.when(~is_first, F.concat_ws("|", F.col("content_reasons"), F.lit("duplicate_event"))).otherwise(F.col("content_reasons"))
-        tagged = tagged.withColumn("reasons", reason)
-        write_epoch(tagged.filter(F.col("reasons").isNull()).select(*OUTPUT_COLS), f"{base}/accepted", epoch)
-        write_epoch(tagged.filter(F.col("reasons").isNotNull()).select("delivery_seq", "batch_id", "reasons"), f"{base}/quarantine", epoch)
+        outcome = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+        rows = tagged.select(*OUTPUT_COLS, reason.alias("reasons"), outcome.alias("outcome"))
+        write_epoch(rows, f"{base}/deliveries", epoch, ["outcome"])
     finally:
         d.unpersist()
 
@@ -70,7 +70,15 @@ def run_ingest(stream: DataFrame, base: str) -> None:
 
 
 def accepted_events(spark: SparkSession, base: str) -> DataFrame:
-    return read_log(spark, f"{base}/accepted", ACCEPTED_SCHEMA).select(*OUTPUT_COLS)
+    """Accepted first deliveries over all epochs so far."""
+    log = read_log(spark, f"{base}/deliveries", ACCEPTED_SCHEMA + ", reasons string, outcome string")
+    return log.filter(F.col("outcome") == "accepted").select(*OUTPUT_COLS)
+
+
+def rejected_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """The quarantine sink: every rejected delivery with its violated rules."""
+    log = read_log(spark, f"{base}/deliveries", ACCEPTED_SCHEMA + ", reasons string, outcome string")
+    return log.filter(F.col("outcome") == "rejected").select("delivery_seq", "batch_id", "reasons")
 
 
 def page_view_stream_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from signalworks.streaming import meter_rollup as mr
 from signalworks.streaming import page_view_ingest as pv
+from signalworks.plans.page_views import PAGE_VIEW_QUARANTINE_SQL
 from tests.oracle import assert_matches
 
 
@@ -44,8 +45,10 @@ def test_ingest_many_batches_and_restart(spark, odd, tmp_path):
     out = pv.accepted_events(spark, base)
     assert out.count() == out.select("delivery_seq").distinct().count()
     assert_matches(out, pv.PAGE_VIEW_STREAM_INGEST_SQL, odd)
-    epochs = spark.read.parquet(f"{base}/accepted").select("epoch").distinct().count()
+    epochs = spark.read.parquet(f"{base}/deliveries").select("epoch").distinct().count()
     assert epochs == 6
+    quarantined = pv.rejected_deliveries(spark, base)
+    assert_matches(quarantined, PAGE_VIEW_QUARANTINE_SQL, odd)
 
 
 def test_ingest_retry_of_an_epoch_is_idempotent(spark, sf001, tmp_path):
