@@ -121,3 +121,16 @@ def bucketed_row_number(df, by: list[str], order_cols: list[str], bucket, out_co
         .withColumn(out_col, (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_bucket", "_rn", "_offset")
     )
+
+
+def time_split(df: DataFrame, order_cols: list[str], day, train: float, calibration: float) -> DataFrame:
+    """Ordered split: first ``train`` share, next ``calibration`` share, the rest test; no global sort task."""
+    ranked = bucketed_row_number(df, [], order_cols, day, "_pos")
+    total = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    j = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    split = (
+        F.when(F.col("_pos") <= F.floor(F.lit(train) * F.col("_n")), F.lit("train"))
+        .when(F.col("_pos") <= F.floor(F.lit(train + calibration) * F.col("_n")), F.lit("calibration"))
+        .otherwise(F.lit("test"))
+    )
+    return j.withColumn("split", split).drop("_one", "_pos", "_n")

@@ -130,14 +130,17 @@ def _with_as_of(df: DataFrame, value: Column, name: str) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(stat), "_one").drop("_one")
 
 
-def service_request_mature_cohort(spark: SparkSession, root: str) -> DataFrame:
-    """Requests created in the year that ends 35 days before the latest creation time."""
+def mature_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Current valid requests created in the year that ends 35 days before the latest creation time."""
     t = _with_as_of(service_request_table(spark, root), F.max("created_date"), "as_of")
     end = F.col("as_of") - F.expr(f"INTERVAL {MATURITY_DAYS} DAYS")
     start = end - F.expr(f"INTERVAL {HISTORY_DAYS} DAYS")
-    return t.filter((F.col("created_date") >= start) & (F.col("created_date") < end)).select(
-        "unique_key", "created_date", "is_closed", "duration_hours"
-    )
+    return t.filter((F.col("created_date") >= start) & (F.col("created_date") < end)).drop("as_of")
+
+
+def service_request_mature_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Requests created in the year that ends 35 days before the latest creation time."""
+    return mature_requests(spark, root).select("unique_key", "created_date", "is_closed", "duration_hours")
 
 
 def survival_input(spark: SparkSession, root: str) -> DataFrame:

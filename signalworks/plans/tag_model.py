@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.operators.ordering import bucketed_row_number
+from signalworks.operators.ordering import time_split
 from signalworks.operators.text_features import word_tokens
 from signalworks.plans.questions import question_documents, question_tags
 
@@ -20,19 +20,6 @@ HASH_FEATURES = 1 << 16
 REG_PARAM = 0.01
 
 
-def time_split(df: DataFrame, order_cols: list[str], day: Column, train: float, calibration: float) -> DataFrame:
-    """Ordered split: first ``train`` share, next ``calibration`` share, the rest test; no global sort task."""
-    ranked = bucketed_row_number(df, [], order_cols, day, "_pos")
-    total = df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-    j = ranked.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    split = (
-        F.when(F.col("_pos") <= F.floor(F.lit(train) * F.col("_n")), F.lit("train"))
-        .when(F.col("_pos") <= F.floor(F.lit(train + calibration) * F.col("_n")), F.lit("calibration"))
-        .otherwise(F.lit("test"))
-    )
-    return j.withColumn("split", split).drop("_one", "_pos", "_n")
-
-
 def tagged_questions(spark: SparkSession, root: str) -> DataFrame:
     """Valid questions (1 to 5 tags) with tokens, tag list and time split."""
     tags = question_tags(spark, root).filter(F.col("n_tags").between(1, 5)).select("question_id", "creation_date", "tag_list")
