@@ -134,3 +134,28 @@ def time_split(df: DataFrame, order_cols: list[str], day, train: float, calibrat
         .otherwise(F.lit("test"))
     )
     return j.withColumn("split", split).drop("_one", "_pos", "_n")
+
+
+def rank_counts(df: DataFrame, value: str, bins: int = 1 << 16) -> DataFrame:
+    """Per row: rows with a strictly smaller ``value`` (``_below``), rows tied with it (``_ties``) and all rows (``_n``).
+
+    Values are first counted per distinct value; distinct values are cut into
+    ``bins`` equal-width ranges between the minimum and maximum, each range is
+    a window partition, and per-range totals (one row per range) carry the
+    offsets. Nulls get no counts.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_ties"))
+    span = counts.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.sum("_ties").alias("_n")).withColumn("_one", F.lit(1))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
+    tagged = counts.withColumn("_one", F.lit(1)).join(F.broadcast(span), "_one").withColumn(
+        "_range", F.when(width > 0, F.least(F.floor((F.col(value) - F.col("_lo")) / width), F.lit(bins - 1))).otherwise(F.lit(0)).cast("long")
+    )
+    per_range = tagged.groupBy("_range").agg(F.sum("_ties").alias("_range_n"))
+    offsets = per_range.select(
+        "_range",
+        F.coalesce(F.sum("_range_n").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+    )
+    within = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = tagged.withColumn("_prior", F.coalesce(F.sum("_ties").over(within), F.lit(0))).join(offsets, "_range")
+    table = ranked.select(value, (F.col("_offset") + F.col("_prior")).alias("_below"), "_ties", "_n")
+    return df.join(table, value, "left")
