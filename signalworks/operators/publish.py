@@ -23,3 +23,15 @@ def write_layers(layers: Mapping[str, DataFrame], base: str) -> dict[str, str]:
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def publish(spark: SparkSession, layers: Mapping[str, DataFrame], base: str, main: str) -> DataFrame:
+    """Write every layer below ``base`` and return the ``main`` layer read back (short lineage)."""
+    paths = write_layers(layers, base)
+    return read_layer(spark, paths[main])
+
+
+def one_row(spark: SparkSession, values: Mapping[str, float], ddl_type: str = "double") -> DataFrame:
+    """A one-row table of named parameters (thresholds, model constants) for a report layer."""
+    schema = ", ".join(f"{k} {ddl_type}" for k in values)
+    return spark.createDataFrame([tuple(float(v) for v in values.values())], schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalworks.operators.publish import publish
+from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
 CASUALTIES = ["persons_injured", "persons_killed", "pedestrians_injured", "cyclists_injured"]
@@ -103,6 +105,27 @@ def collision_period_comparison(spark: SparkSession, root: str, days: int = PERI
                        F.when(F.col("previous") != 0, F.lit(100.0) * change / F.col("previous")).alias("change_pct"))
 
 
+def recent_collisions(spark: SparkSession, root: str, days: int = PERIOD_DAYS) -> DataFrame:
+    """Collisions in the latest ``days`` days up to the newest crash date."""
+    c = collisions_filled(spark, root)
+    d = c.agg(F.max("crash_date").alias("_d")).withColumn("_one", F.lit(1))
+    c = c.withColumn("_one", F.lit(1)).join(F.broadcast(d), "_one")
+    age = F.datediff(F.col("_d"), F.col("crash_date"))
+    return c.filter((age >= 0) & (age <= days - 1)).drop("_one", "_d")
+
+
+def collision_explorer(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the recent collisions with hotspots, hourly profile, factor rates and period comparison; return the recent rows."""
+    layers = {
+        "recent": recent_collisions(spark, root),
+        "hotspots": collision_grid_hotspots(spark, root),
+        "hourly_profile": collision_hourly_profile(spark, root),
+        "factor_rates": collision_factor_rates(spark, root),
+        "period_comparison": collision_period_comparison(spark, root),
+    }
+    return publish(spark, layers, run_dir(spark, "collision_explorer"), "recent")
+
+
 _FILLED = """(SELECT collision_id, crash_date, crash_time, borough, latitude, longitude, contributing_factor,
   coalesce(persons_injured, 0) AS pi, coalesce(persons_killed, 0) AS pk, coalesce(pedestrians_injured, 0) AS pe,
   coalesce(cyclists_injured, 0) AS cy FROM collisions)"""

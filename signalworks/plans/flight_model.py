@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from signalworks.operators.drift import numeric_psi
 from signalworks.operators.evaluation import budget_capture, ranking_quality
+from signalworks.operators.publish import publish
 from signalworks.plans.flights import KEEP_TOP, OTHER, TRAIN_BEFORE, category_keep_sets
+from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
 CALIBRATION_FROM = "2025-08-01"
@@ -104,3 +106,13 @@ def delay_model_report(model: DelayModel) -> dict[str, DataFrame]:
         "top_decile": budget_capture(test, "p_delay", "actual", 0.10),
         "feature_psi": numeric_psi(both, NUMERIC, F.col("split") == "train", bins=10, closed="right", floor=1e-6),
     }
+
+
+def flight_delay_product(spark: SparkSession, root: str) -> DataFrame:
+    """Train and calibrate the delay model, publish scored test flights with ranking, capture and drift reports."""
+    m = train_delay_model(spark, root)
+    scored = m.scored.filter(F.col("split") == "test").select(
+        "flight_date", "reporting_airline", "flight_number", "origin", "dest", "actual", "p_delay"
+    )
+    layers = {"scored": scored, **delay_model_report(m)}
+    return publish(spark, layers, run_dir(spark, "flight_delay_product"), "scored")

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from signalworks.functions.hashing import hex_prefix_bucket
 from signalworks.operators.drift import numeric_psi
 from signalworks.operators.evaluation import confusion_by_threshold, ranking_quality, threshold_grid
+from signalworks.operators.publish import one_row, publish
 from signalworks.operators.text_features import char_grams, with_bigrams, word_tokens
-from signalworks.plans.messages import message_normalize_dedup, message_pii_redaction
+from signalworks.plans.messages import (
+    message_leakage_audit, message_normalize_dedup, message_pii_redaction, message_quarantine,
+)
+from signalworks.session import run_dir
 
 BLOCK_PRECISION = 0.95
 ALLOW_SPAM_SHARE = 0.01
@@ -141,3 +145,18 @@ def spam_model_report(model: SpamModel) -> dict[str, DataFrame]:
         "test_quality": ranking_quality(test, "p_spam", "y"),
         "shape_drift": numeric_psi(both, SHAPE_FEATURES, F.col("split") == "train", bins=10, closed="right", floor=1e-6),
     }
+
+
+def message_triage_product(spark: SparkSession, root: str) -> DataFrame:
+    """Parse, normalise, redact, audit, train, calibrate and route; publish every layer and return the scored messages."""
+    model = train_spam_model(spark, root)
+    a, b = model.platt
+    layers = {
+        "quarantine": message_quarantine(spark, root),
+        "redacted": message_pii_redaction(spark, root),
+        "leakage_audit": message_leakage_audit(spark, root),
+        "scored": model.scored.select("line_no", "split", "p_spam", "decision"),
+        "thresholds": one_row(spark, {"block": model.block, "allow": model.allow, "platt_a": a, "platt_b": b}),
+        **spam_model_report(model),
+    }
+    return publish(spark, layers, run_dir(spark, "message_triage_product"), "scored")

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalworks.operators.geo import dbscan, radius_pairs
+from signalworks.operators.publish import publish
 from signalworks.operators.stats import grouped_median
+from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
 WINDOW_DAYS = 30
@@ -241,6 +243,31 @@ def quake_energy_release(spark: SparkSession, root: str) -> DataFrame:
     return per.select("day", "events", "energy_j", F.log10("energy_j").alias("log10_energy"), "max_mag")
 
 
+def recent_quakes(spark: SparkSession, root: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """Current events within ``days`` up to the newest event time."""
+    ev = quake_events(spark, root)
+    latest = ev.agg(F.max("time").alias("_latest")).withColumn("_one", F.lit(1))
+    ev = ev.withColumn("_one", F.lit(1)).join(F.broadcast(latest), "_one")
+    return ev.filter(F.col("time") > F.col("_latest") - F.make_interval(days=F.lit(days))).drop("_one", "_latest")
+
+
+def earthquake_explorer(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current events, recent window, summaries, tail slope, anomalies and clusters; return recent events."""
+    layers = {
+        "events": quake_events(spark, root),
+        "recent_events": recent_quakes(spark, root),
+        "recent_summary": quake_recent_summary(spark, root),
+        "tail_slope": quake_tail_slope(spark, root),
+        "exceedance": quake_exceedance_curve(spark, root),
+        "daily_anomalies": quake_daily_anomalies(spark, root),
+        "depth_bands": quake_depth_bands(spark, root),
+        "energy": quake_energy_release(spark, root),
+        "cluster_summary": quake_cluster_summary(spark, root),
+        "cell_overlap": quake_cell_overlap(spark, root),
+    }
+    return publish(spark, layers, run_dir(spark, "earthquake_explorer"), "recent_events")
+
+
 QUAKE_EVENTS_SQL = """
 WITH c AS (
   SELECT event_id, arg_max(struct_pack(time_ms := time_ms, mag := mag, mag_type := mag_type, place := place,

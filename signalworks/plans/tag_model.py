@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from signalworks.operators.ordering import time_split
 from signalworks.operators.text_features import word_tokens
-from signalworks.plans.questions import question_documents, question_tags
+from signalworks.operators.publish import publish
+from signalworks.plans.questions import (
+    question_clean_text, question_documents, question_tag_bridge, question_tag_quarantine, question_tags,
+)
+from signalworks.session import run_dir
 
 LABEL_TAGS = 12
 MAX_SUGGESTIONS = 3
@@ -84,3 +88,18 @@ def tag_suggestion_metrics(suggestions: DataFrame, labels: list[str]) -> DataFra
         F.avg(F.array_contains("tag_list", F.lit(labels[0])).cast("double")).alias("commonest_tag_share"),
         F.count(F.lit(1)).alias("questions"),
     )
+
+
+def question_tag_product(spark: SparkSession, root: str) -> DataFrame:
+    """Clean posts, bridge tags, train per-tag models and publish suggestions (or abstentions) with their metrics."""
+    suggestions, labels = tag_suggestions(spark, root)
+    layers = {
+        "clean_text": question_clean_text(spark, root),
+        "tag_bridge": question_tag_bridge(spark, root),
+        "tag_quarantine": question_tag_quarantine(spark, root),
+        "label_tags": spark.createDataFrame([(i, t) for i, t in enumerate(labels)], "position int, tag string"),
+        "suggestions": suggestions.select("question_id", "suggested", "top_probability",
+                                          (F.size("suggested") == 0).alias("abstained")),
+        "metrics": tag_suggestion_metrics(suggestions, labels),
+    }
+    return publish(spark, layers, run_dir(spark, "question_tag_product"), "suggestions")
