@@ -9,9 +9,9 @@ code builds training rows and each recursive step.
 Backtest: the last 28 days test, the 28 before calibrate, the rest train;
 the 80% interval half-width is the 80th percentile of absolute calibration
 residuals on the log scale. The model is then refitted on every row and
-rolled forward 14 days past the last date, one day at a time; each day's
-predictions join the history used for the next day's lags, and the short
-history is checkpointed to the shared folder every step.
+rolled forward 14 days past the last date, one day at a time, per series in
+``applyInPandas``: each series' group holds only its last 14 days, and each
+day's prediction becomes a lag for the next day.
 """
 
 from __future__ import annotations
