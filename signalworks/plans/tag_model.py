@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalworks.operators.ordering import time_split
 from signalworks.operators.text_features import word_tokens
-from signalworks.operators.publish import publish
+from signalworks.operators.publish import one_row, publish
 from signalworks.plans.questions import (
     question_clean_text, question_documents, question_tag_bridge, question_tag_quarantine, question_tags,
 )
@@ -56,9 +56,8 @@ def score_tags(spark: SparkSession, root: str, reg_param: float = REG_PARAM) ->
     return scored.drop("features"), labels
 
 
-def tag_suggestions(spark: SparkSession, root: str, **params) -> tuple[DataFrame, list[str]]:
-    """Suggestions for every test question, with its true tags kept for evaluation."""
-    scored, labels = score_tags(spark, root, **params)
+def suggest(scored: DataFrame, labels: list[str]) -> DataFrame:
+    """Suggestions for every test question from per-tag probabilities, with its true tags kept for evaluation."""
     pairs = F.array(*[F.struct(F.col(f"p_{i}").alias("p"), F.lit(t).alias("tag")) for i, t in enumerate(labels)])
     ranked = F.sort_array(F.filter(pairs, lambda x: x["p"] >= MIN_PROBABILITY), asc=False)
     test = scored.filter(F.col("split") == "test")
@@ -67,7 +66,13 @@ def tag_suggestions(spark: SparkSession, root: str, **params) -> tuple[DataFrame
         F.transform(F.slice(ranked, 1, MAX_SUGGESTIONS), lambda x: x["tag"]).alias("suggested"),
         F.array_max(F.transform(pairs, lambda x: x["p"])).alias("top_probability"),
         "tag_list",
-    ), labels
+    )
+
+
+def tag_suggestions(spark: SparkSession, root: str, **params) -> tuple[DataFrame, list[str]]:
+    """Suggestions for every test question, with its true tags kept for evaluation."""
+    scored, labels = score_tags(spark, root, **params)
+    return suggest(scored, labels), labels
 
 
 def question_tag_suggester(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +97,8 @@ def tag_suggestion_metrics(suggestions: DataFrame, labels: list[str]) -> DataFra
 
 def question_tag_product(spark: SparkSession, root: str) -> DataFrame:
     """Clean posts, bridge tags, train per-tag models and publish suggestions (or abstentions) with their metrics."""
-    suggestions, labels = tag_suggestions(spark, root)
+    scored, labels = score_tags(spark, root)
+    suggestions = suggest(scored, labels)
     layers = {
         "clean_text": question_clean_text(spark, root),
         "tag_bridge": question_tag_bridge(spark, root),
@@ -101,5 +107,43 @@ def question_tag_product(spark: SparkSession, root: str) -> DataFrame:
         "suggestions": suggestions.select("question_id", "suggested", "top_probability",
                                           (F.size("suggested") == 0).alias("abstained")),
         "metrics": tag_suggestion_metrics(suggestions, labels),
+        "label_metrics": tag_label_metrics(scored, labels),
+        "selective_policy": selective_policy(suggestions),
     }
     return publish(spark, layers, run_dir(spark, "question_tag_product"), "suggestions")
+
+
+def tag_label_metrics(scored: DataFrame, labels: list[str], threshold: float = MIN_PROBABILITY) -> DataFrame:
+    """Micro and macro F1 of the per-tag decisions at ``threshold`` and the mean Brier score over test questions."""
+    test = scored.filter(F.col("split") == "test")
+    aggs = []
+    for i, tag in enumerate(labels):
+        y, p = F.array_contains("tag_list", F.lit(tag)), F.col(f"p_{i}")
+        aggs += [
+            F.count_if(y & (p >= threshold)).alias(f"tp{i}"), F.count_if(~y & (p >= threshold)).alias(f"fp{i}"),
+            F.count_if(y & (p < threshold)).alias(f"fn{i}"), F.avg((p - y.cast("double")) ** 2).alias(f"b{i}"),
+        ]
+    row = test.agg(*aggs).first()
+    tp, fp, fn = ([row[f"{k}{i}"] for i in range(len(labels))] for k in ("tp", "fp", "fn"))
+    f1 = [2 * a / (2 * a + b + c) if (2 * a + b + c) else 0.0 for a, b, c in zip(tp, fp, fn)]
+    micro_den = 2 * sum(tp) + sum(fp) + sum(fn)
+    briers = [row[f"b{i}"] for i in range(len(labels)) if row[f"b{i}"] is not None]
+    return one_row(scored.sparkSession, {
+        "micro_f1": 2 * sum(tp) / micro_den if micro_den else 0.0,
+        "macro_f1": sum(f1) / len(f1) if f1 else 0.0,
+        "brier": sum(briers) / len(briers) if briers else 0.0,
+    })
+
+
+def selective_policy(suggestions: DataFrame, thresholds: tuple[float, ...] = (0.35, 0.50, 0.65, 0.80)) -> DataFrame:
+    """Per threshold on top_probability: share of test questions answered and precision of their suggestions."""
+    s = suggestions.withColumn("_hits", F.size(F.array_intersect("suggested", "tag_list"))).withColumn("_n", F.size("suggested"))
+    rows = []
+    for t in thresholds:
+        answered = (F.col("top_probability") >= t) & (F.col("_n") > 0)
+        rows.append(F.struct(
+            F.lit(t).alias("min_top_probability"),
+            F.avg(answered.cast("double")).alias("coverage"),
+            F.try_divide(F.sum(F.when(answered, F.col("_hits"))), F.sum(F.when(answered, F.col("_n")))).cast("double").alias("precision"),
+        ))
+    return s.agg(F.array(*rows).alias("_r")).select(F.inline("_r"))

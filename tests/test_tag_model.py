@@ -18,3 +18,12 @@ def test_time_split_is_ordered(spark, sf001):
         __import__("pyspark.sql.functions", fromlist=["min"]).min("creation_date").alias("lo"),
         __import__("pyspark.sql.functions", fromlist=["max"]).max("creation_date").alias("hi")).collect()}
     assert bounds["train"][1] <= bounds["calibration"][0] <= bounds["calibration"][1] <= bounds["test"][0]
+
+
+def test_label_metrics_and_selective_policy(spark, sf001):
+    scored, labels = tm.score_tags(spark, sf001)
+    m = tm.tag_label_metrics(scored, labels).first()
+    assert 0.0 <= m["macro_f1"] <= 1.0 and 0.0 <= m["micro_f1"] <= 1.0 and 0.0 <= m["brier"] <= 1.0
+    policy = tm.selective_policy(tm.suggest(scored, labels)).orderBy("min_top_probability").collect()
+    assert [r["min_top_probability"] for r in policy] == [0.35, 0.50, 0.65, 0.80]
+    assert all(a["coverage"] >= b["coverage"] for a, b in zip(policy, policy[1:]))
