@@ -22,6 +22,7 @@ from signalworks.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
 STEM = 5
+SHRINK = 2e-3
 #: Bounds of the training sample and the vocabulary; scoring covers every text.
 MAX_POSITIVE, MAX_UNLABELLED, MAX_WORDS = 6_000, 24_000, 20_000
 #: A word is a feature if its share among the toxic examples exceeds that among all texts by so many standard errors
@@ -59,6 +60,7 @@ def fit_nnpu(rows: np.ndarray, words: np.ndarray, positive: np.ndarray, width: i
     ``rows, words`` list which text holds which word; ``positive`` marks confirmed
     examples, all other texts are unlabelled. Adam steps on the logistic
     non-negative risk: once the negative part falls below zero, it is raised again.
+    Every step also shrinks the weights a little.
     """
     count, is_p = len(positive), positive.astype(bool)
     weights, first, second = np.zeros(width + 1), np.zeros(width + 1), np.zeros(width + 1)
@@ -71,7 +73,8 @@ def fit_nnpu(rows: np.ndarray, words: np.ndarray, positive: np.ndarray, width: i
         slope = slope - prior * share_p * _sigmoid(-value) if negative @ np.logaddexp(0, value) >= 0 else -slope
         gradient = np.append(np.bincount(words, slope[rows], width), slope.sum())
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        weights -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-5)
+        weights -= 0.05 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-4)
+        weights[:-1] -= np.clip(weights[:-1], -SHRINK, SHRINK)
     return float(weights[-1]), weights[:-1]
 
 
