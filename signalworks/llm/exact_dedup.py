@@ -125,6 +125,16 @@ def duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return rows.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
+def without_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents that stay, with all their columns."""
+    return dropping(documents, duplicate_groups(spark, documents).where("NOT kept"))
+
+
+def dropping(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` without those whose ``doc_id`` is among the dropped."""
+    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+
+
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Which landed documents repeat another's text, and which one stays; digests in hexadecimal."""
     groups = duplicate_groups(spark, read_table(spark, root, "documents"))

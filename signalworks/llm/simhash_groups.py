@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalworks.llm.exact_dedup import dropping
 from signalworks.operators.components import connected_components
 from signalworks.operators.stored import stored
 from signalworks.sources.tables import read_table
@@ -198,6 +199,11 @@ def _links(spark: SparkSession, distinct: DataFrame, max_bits: int) -> DataFrame
     return dealt.groupBy("shard").applyInArrow(compare, "a long, b long")
 
 
+def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The document with the smallest ``doc_id`` of every group, with all its columns."""
+    return dropping(documents, near_groups(spark, documents).where("doc_id <> component_id"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every landed document, fingerprints as 16 hexadecimal digits."""
     groups = near_groups(spark, read_table(spark, root, "documents"))

@@ -9,6 +9,7 @@ used at once, the sorted depth doubles with every pass until it covers a window.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,40 +129,70 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 def with_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each document with the ``starts`` and ``ends`` of its repeated windows, null if it has none."""
+    return documents.join(_by_document(ranges), "id", "left")
+
+
+def _by_document(ranges: DataFrame) -> DataFrame:
     found = ranges.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("found"))
-    return documents.join(found.select("id", F.col("found.start").alias("starts"), F.col("found.end").alias("ends")), "id", "left")
+    return found.select("id", F.col("found.start").alias("starts"), F.col("found.end").alias("ends"))
+
+
+def repeated_passages(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """Ranges of 50-byte windows of ``id, text`` rows that also start under a smaller id."""
+    return repeated_ranges(spark, texts, Windows(byte_tokens, WIDTH), piece_bytes, repeated_windows)
 
 
-def without_repeats(spark: SparkSession, documents: DataFrame, whole_characters: bool = False) -> DataFrame:
+def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every document.
 
     A byte goes if a 50-byte string over it also starts in a document with a
     smaller ``doc_id``; matches never cross documents. Null texts count as empty, a
     null ``doc_id`` as larger than all others; rows that repeat a ``doc_id`` must
-    repeat its text. ``whole_characters`` keeps the characters at a span's
-    edges that would be cut in two, so that the rest stays valid text.
+    repeat its text.
     """
-    texts = keyed(documents)
-    ranges = repeated_ranges(spark, texts, Windows(byte_tokens, WIDTH), piece_bytes, repeated_windows)
 
     def cut(batches):
         for batch in batches:
             rows = []
             for doc, text, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
                 left = kept_parts(len(text), list(zip(starts or [], ends or [])))
-                if whole_characters:
-                    left = _whole(text, left)
                 kept = b"".join(text[a:b] for a, b in left)
-                spans = len(left) + 1 - (bool(left) and left[0][0] == 0) - (bool(left) and left[-1][1] == len(text)) if text else 0
+                spans = len(left) + 1 - (left[0][0] == 0) - (left[-1][1] == len(text)) if left else int(bool(text))
                 rows.append((None if doc == LAST_ID else doc, len(text), len(text) - len(kept), spans, kept))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])], NAMES)
 
-    return with_ranges(texts, ranges).select("id", "text", "starts", "ends").mapInArrow(
+    texts = keyed(documents)
+    return with_ranges(texts, repeated_passages(spark, texts)).select("id", "text", "starts", "ends").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 
+def with_shortened_texts(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents with repeated passages taken out of ``text`` and ``n_chars`` counted anew.
+
+    Characters that a passage's edge would cut in two stay whole. Texts without
+    repeats, null ones too, are left as they are.
+    """
+
+    @F.pandas_udf("string")
+    def shorten(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([_shortened(*row) for row in zip(texts, starts, ends)], dtype=object)
+
+    found = _by_document(repeated_passages(spark, keyed(documents))).select(*(F.col(name).alias(f"__{name}") for name in ("id", "starts", "ends")))
+    joined = documents.join(found, F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)) == F.col("__id"), "left")
+    text = F.when(F.col("__starts").isNull(), F.col("text")).otherwise(shorten("text", "__starts", "__ends"))
+    size = F.char_length("text").cast("long")
+    return joined.withColumn("text", text).select(*(size.alias(name) if name == "n_chars" else F.col(name) for name in documents.columns))
+
+
+def _shortened(text: str | None, starts: np.ndarray | None, ends: np.ndarray | None) -> str | None:
+    if text is None or starts is None:
+        return text
+    raw = text.encode()
+    return b"".join(raw[a:b] for a, b in _whole(raw, kept_parts(len(raw), list(zip(starts.tolist(), ends.tolist()))))).decode()
+
+
 NAMES = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
 
 

@@ -13,6 +13,7 @@ import re
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,19 +134,24 @@ def train(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> Toxic
     return ToxicityModel(bias, {word: float(weight) for word, weight in zip(vocabulary, weights) if weight})
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and the ``score`` of its whole text; a null text scores as an empty one."""
+def toxicity_of(model: ToxicityModel, text: Column) -> Column:
+    """Score of each whole text from 0 to 1; a null text scores as an empty one."""
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(text or "") for text in texts], dtype="float64")
+
+    return score(text.cast("string"))
 
-    def score(batches):
-        for batch in batches:
-            scores = [model.score(text.as_py() or "") for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, "doc_id long, score double")
+def without_toxic(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below one half, with all their columns."""
+    return documents.where(toxicity_of(train(spark, documents, labels), F.col("text")) < 0.5)
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score and decision for every landed document; ``held_out`` marks those fit for measuring quality."""
     documents = read_table(spark, root, "documents")
-    scores = with_toxicity(documents, train(spark, documents, read_table(spark, root, "labels")))
+    model = train(spark, documents, read_table(spark, root, "labels"))
+    scores = documents.select("doc_id", toxicity_of(model, F.col("text")).alias("score"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
