@@ -89,7 +89,7 @@ def write_archives(
         "page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("payload"), "holder"
     )
     both = known.unionByName(rows.withColumn("holder", F.lit(None).cast("long"))).withColumn("bin", place)
-    dealt = both.join(F.broadcast(shards), "bin").repartition(count, "shard").sortWithinPartitions("shard", "page_id", F.desc_nulls_last("holder"))
+    dealt = both.join(F.broadcast(shards), "bin").repartitionByRange(count, "shard").sortWithinPartitions("shard", "page_id", F.desc_nulls_last("holder"))
     schema = "file string, records long, bytes long, sha256 string"
 
     def write(batches):
