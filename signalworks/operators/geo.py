@@ -67,7 +67,7 @@ def radius_pairs(df: DataFrame, id_col: str, lat: str, lon: str, max_km: float,
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     Min-label propagation over edges plus one pointer-jumping step per round
@@ -80,7 +80,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
     sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     sym = sym.repartition("src").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         via_edges = sym.join(labels, sym.src == labels.id).groupBy("dst").agg(F.min("label").alias("_m"))
         step = labels.join(via_edges, labels.id == via_edges.dst, "left").select(
             "id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
@@ -92,8 +92,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").filter(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def dbscan(df: DataFrame, id_col: str, lat: str, lon: str, radius_km: float, min_points: int) -> DataFrame:

@@ -23,16 +23,6 @@ from pyspark.sql import functions as F
 from signalworks.operators.text_features import char_grams
 
 
-def with_name_view(df: DataFrame, clean: Column, out_col: str = "view") -> DataFrame:
-    """Add the indexed text of a cleaned name: cleaned form | sorted tokens | acronym."""
-    df = df.withColumn("_clean", clean).withColumn("_tokens", F.filter(F.split("_clean", " "), lambda t: t != ""))
-    view = F.concat_ws(
-        " | ", F.col("_clean"), F.array_join(F.array_sort("_tokens"), " "),
-        F.array_join(F.transform("_tokens", lambda t: F.substring(t, 1, 1)), ""),
-    )
-    return df.withColumn(out_col, view).drop("_clean", "_tokens")
-
-
 def view_grams(view: Column) -> Column:
     return char_grams(F.filter(F.split(view, " "), lambda t: t != ""))
 

@@ -26,8 +26,12 @@ def _cells(features: Sequence[str], h: float, prefix: str = "") -> list:
 
 
 def knn(queries: DataFrame, points: DataFrame, qid: str, pid: str, features: Sequence[str], k: int,
-        exclude_self: bool = False, max_rounds: int = 40) -> DataFrame:
-    """(qid, pid, dist, rank) for the exact ``k`` nearest points of every query (Euclidean), ties by pid."""
+        exclude_self: bool = False) -> DataFrame:
+    """(qid, pid, dist, rank) for the exact ``k`` nearest points of every query (Euclidean), ties by pid.
+
+    A query outside the points' range searches from the nearest place inside it,
+    which is at most as far from any point as the query itself.
+    """
     feats = list(features)
     stats = points.agg(
         F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in feats], *[F.max(c).alias(f"hi_{c}") for c in feats]
@@ -40,10 +44,11 @@ def knn(queries: DataFrame, points: DataFrame, qid: str, pid: str, features: Seq
     p = points.select(F.col(pid).alias("_p"), *feats)
     offsets = [list(o) for o in itertools.product((-1, 0, 1), repeat=len(feats))]
     found = []
-    for _ in range(max_rounds):
+    while True:
         last = h >= 2 * span
         pc = p.withColumn("_cell", F.array(*_cells(feats, h)))
-        qcell = F.array(*_cells(feats, h, "q_"))
+        inside = [F.least(F.greatest(F.col(f"q_{c}"), F.lit(float(stats[f"lo_{c}"]))), F.lit(float(stats[f"hi_{c}"]))) for c in feats]
+        qcell = F.array(*[F.floor(x / F.lit(h)).cast("long") for x in inside])
         qn = q.withColumn("_home", qcell).withColumn("_off", F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])))
         qn = qn.withColumn("_cell", F.zip_with("_home", "_off", lambda a, b: a + b)).drop("_home", "_off")
         dist = F.sqrt(sum((F.col(f"q_{c}") - F.col(c)) ** 2 for c in feats))

@@ -1,18 +1,10 @@
 """Supplier entity resolution: link award rows without a valid entity id to golden records.
 
-Golden records (one per valid entity id) form the reference index. Every
-distinct recipient name of an award lacking a valid id is matched by exact
-top-5 character TF-IDF cosine. A match is auto-linked only when its score
-and its lead over the runner-up both pass thresholds; everything else goes
-to human review.
-
-Thresholds are chosen on a labelled calibration set that Spark derives from
-the golden records themselves: each canonical name is rewritten in five
-common defect patterns (spacing and case, legal suffix dropped, first two
-tokens swapped, a vowel lost, tokens after the first abbreviated), and
-entities are split into calibration and test by a hash of their id. The
-search takes the thresholds with the greatest calibration coverage at 95%
-accuracy or better.
+Golden records (one per valid entity id) form the reference index, searched by
+exact character TF-IDF cosine. Awards that do carry a valid id show how the
+same supplier is really spelled elsewhere; these spellings are the labelled
+examples. Half of them set how certain a match must be for linking without
+review, the other half measure the result.
 """
 
 from __future__ import annotations
@@ -21,161 +13,114 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalworks.functions.hashing import hex_prefix_bucket
-from signalworks.operators.name_match import best_two, fit_index, query_vectors, top_k_matches, with_name_view
+from signalworks.operators.name_match import best_two, fit_index, query_vectors, top_k_matches
 from signalworks.operators.publish import one_row, publish
+from signalworks.operators.stored import stored
 from signalworks.plans.awards import award_current_version, award_golden_record, award_name_keys, clean_name, entity_id
 from signalworks.session import ensure_checkpoint_dir, run_dir
 
 TOP_K = 5
-MIN_ACCURACY = 0.95
-# Threshold grids searched on calibration: score 0.40 to 0.85 by 0.05, margin 0.025 to 0.200 by 0.025.
-SCORE_GRID = [round(0.40 + 0.05 * i, 3) for i in range(10)]
-MARGIN_GRID = [round(0.025 * (i + 1), 3) for i in range(8)]
-DEFAULT_THRESHOLDS = (0.40, 0.025)
-# Legal-form words removed by the "legal suffix" defect pattern.
-LEGAL_WORDS = r"\b(LLC|L L C|INCORPORATED|INC|CORPORATION|CORP|COMPANY|CO|LTD|LIMITED)\b"
-VOWELS = "AEIOU"
-VARIANTS = ["spacing_case", "legal_suffix", "token_order", "character_loss", "abbreviation"]
-
-
-def rare_df_limit(n_reference: int) -> int:
-    """Grams found in more reference names than this are not used to find candidates."""
-    return max(20, n_reference // 20)
+TARGET_ACCURACY = 0.98
+#: Character groups in more names than this don't open candidates, however large the index is.
+RARE_GRAM_NAMES = 100
+#: Certainties are counted in steps of this size to find the threshold.
+CERTAINTY_STEP = 0.002
 
 
 def reference_names(spark: SparkSession, root: str) -> DataFrame:
-    """Golden records with their indexed name view, checkpointed to the shared folder."""
-    ensure_checkpoint_dir(spark)
-    ref = award_golden_record(spark, root).select("recipient_uei", "canonical_name")
-    return with_name_view(ref, clean_name(F.col("canonical_name"))).checkpoint()
-
-
-def name_variants(clean: Column) -> list[Column]:
-    """The five defect patterns of a cleaned name (a column reference), in VARIANTS order."""
-    tokens = F.filter(F.split(clean, " "), lambda t: t != "")
-    n = F.size(tokens)
-    no_legal = F.initcap(F.trim(F.regexp_replace(F.regexp_replace(clean, LEGAL_WORDS, ""), r"\s+", " ")))
-    swapped = F.when(
-        n > 1, F.array_join(F.concat(F.array(F.element_at(tokens, 2), F.element_at(tokens, 1)), F.slice(tokens, 3, 1 << 20)), " ")
-    ).otherwise(F.array_join(tokens, " "))
-    length = F.length(clean)
-    vowel_pos = F.filter(F.sequence(F.lit(1), F.greatest(length, F.lit(1))), lambda i: F.substring(clean, i, 1).isin(*VOWELS))
-    mid = F.element_at(vowel_pos, (F.floor(F.size(vowel_pos) / 2) + 1).cast("int"))
-    lost = F.when(F.size(vowel_pos) > 0, F.concat(F.substring(clean, F.lit(1), mid - 1), F.substring(clean, mid + 1, 1 << 20))).otherwise(
-        F.substring(clean, F.lit(1), F.greatest(length - 1, F.lit(0)))
-    )
-    abbreviated = F.when(
-        n > 1,
-        F.concat(F.element_at(tokens, 1), F.lit(" "), F.array_join(F.transform(F.slice(tokens, 2, 1 << 20), lambda t: F.substring(t, 1, 1)), "")),
-    ).otherwise(clean)
-    return [F.lower(F.regexp_replace(clean, r"\s+", "")), no_legal, swapped, lost, abbreviated]
-
-
-def calibration_examples(ref: DataFrame) -> DataFrame:
-    """Labelled queries: five rewritten forms of every canonical name, split by a hash of the entity id."""
-    base = ref.select("recipient_uei", "canonical_name", clean_name(F.col("canonical_name")).alias("_clean"))
-    forms = F.array(*[F.struct(F.lit(v).alias("corruption"), c.alias("query_name")) for v, c in zip(VARIANTS, name_variants(F.col("_clean")))])
-    split = F.when(hex_prefix_bucket(F.col("recipient_uei"), 5) < 2, F.lit("calibration")).otherwise(F.lit("test"))
-    return base.select("recipient_uei", "canonical_name", split.alias("split"), F.inline(forms)).withColumn(
-        "qid", F.concat_ws("#", "recipient_uei", "corruption")
-    )
-
-
-def match_names(queries: DataFrame, qid: str, name_col: str, ref: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Top-k matches (qid, rank, recipient_uei, score) and per-query best id, score and margin."""
-    postings, stats = fit_index(ref, "recipient_uei", "view")
-    n_ref = ref.count()
-    q = with_name_view(queries.select(qid, name_col), clean_name(F.col(name_col))).select(qid, "view")
-    qvec = query_vectors(q, qid, "view", stats)
-    top = top_k_matches(qvec, postings, stats, qid, "recipient_uei", TOP_K, rare_df_limit(n_ref)).checkpoint()
-    return top, best_two(top, qid, "recipient_uei")
-
-
-def choose_thresholds(cal: DataFrame) -> tuple[float, float]:
-    """Greatest calibration coverage with accuracy >= 95%; the first grid point wins ties."""
-    cells = [(s, m) for s in SCORE_GRID for m in MARGIN_GRID]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, (s, m) in enumerate(cells):
-        acc = (F.col("score") >= s) & (F.col("margin") >= m)
-        aggs += [F.count_if(acc).alias(f"a{i}"), F.count_if(acc & F.col("correct")).alias(f"c{i}")]
-    row = cal.agg(*aggs).first()
-    best, best_cov = DEFAULT_THRESHOLDS, -1.0
-    for i, cell in enumerate(cells):
-        a, c = row[f"a{i}"], row[f"c{i}"]
-        if a and c / a >= MIN_ACCURACY and a / row["n"] > best_cov:
-            best, best_cov = cell, a / row["n"]
-    return best
-
-
-def evaluate(spark: SparkSession, root: str) -> tuple[DataFrame, tuple[float, float]]:
-    """Scored calibration and test examples with their route, and the chosen thresholds."""
-    ref = reference_names(spark, root)
-    ex = calibration_examples(ref).checkpoint()
-    top, best = match_names(ex, "qid", "query_name", ref)
-    truth_rank = top.join(ex.select("qid", F.col("recipient_uei").alias("_truth")), "qid").filter(
-        F.col("recipient_uei") == F.col("_truth")
-    ).select("qid", F.col("rank").alias("truth_rank"))
-    scored = (
-        ex.join(best, "qid", "left")
-        .join(truth_rank, "qid", "left")
-        .withColumn("correct", F.coalesce(F.col("best_id") == F.col("recipient_uei"), F.lit(False)))
-        .withColumn("exact_baseline", clean_name(F.col("query_name")) == clean_name(F.col("canonical_name")))
-        .fillna({"score": 0.0, "margin": 0.0})
-    ).checkpoint()
-    thresholds = choose_thresholds(scored.filter(F.col("split") == "calibration"))
-    routed = scored.withColumn("accepted", (F.col("score") >= thresholds[0]) & (F.col("margin") >= thresholds[1]))
-    return routed, thresholds
-
-
-def evaluation_metrics(routed: DataFrame) -> DataFrame:
-    """Top-1 accuracy, hit and MRR at 5, exact-match baseline, coverage, selective accuracy, false merges on test."""
-    test = routed.filter(F.col("split") == "test")
-    rr = F.when(F.col("truth_rank") <= TOP_K, F.lit(1.0) / F.col("truth_rank")).otherwise(F.lit(0.0))
-    return test.agg(
-        F.count(F.lit(1)).alias("test_queries"),
-        F.avg(F.col("correct").cast("double")).alias("top1_accuracy"),
-        F.avg((F.coalesce(F.col("truth_rank"), F.lit(TOP_K + 1)) <= TOP_K).cast("double")).alias("hit_at_5"),
-        F.avg(rr).alias("mrr_at_5"),
-        F.avg(F.col("exact_baseline").cast("double")).alias("exact_baseline_accuracy"),
-        F.avg(F.col("accepted").cast("double")).alias("coverage"),
-        F.try_divide(F.count_if(F.col("accepted") & F.col("correct")), F.count_if("accepted")).cast("double").alias("selective_accuracy"),
-        F.try_divide(F.count_if(F.col("accepted") & ~F.col("correct")), F.count(F.lit(1))).cast("double").alias("false_merge_rate"),
+    """Entity id, canonical name and its cleaned text for every golden record."""
+    golden = award_golden_record(spark, root)
+    return stored(spark, golden.select("recipient_uei", "canonical_name", clean_name(F.col("canonical_name")).alias("name_text")), "golden-names")
+
+
+def known_spellings(spark: SparkSession, root: str, reference: DataFrame) -> DataFrame:
+    """Other spellings of golden records among awards with a valid id: ``spelling``, ``true_id``, ``held_out``."""
+    awards = award_current_version(spark, root)
+    pairs = awards.select(F.col("recipient_name").alias("spelling"), entity_id(F.col("recipient_uei")).alias("true_id"))
+    pairs = pairs.where("true_id IS NOT NULL AND spelling IS NOT NULL").distinct()
+    names = reference.select(F.col("recipient_uei").alias("true_id"), "canonical_name")
+    others = pairs.join(names, "true_id").where("spelling <> canonical_name")
+    return others.select("spelling", "true_id", (hex_prefix_bucket(F.col("spelling"), 2) == 1).alias("held_out"))
+
+
+def nearest_records(names: DataFrame, name: str, reference: DataFrame) -> DataFrame:
+    """The closest golden record of each distinct name: ``best_id``, ``score``, ``margin`` and ``certainty``.
+
+    Certainty adds the lead over the runner-up to the score, so that a close
+    second lowers it as much as a poor match does.
+    """
+    ensure_checkpoint_dir(reference.sparkSession)
+    postings, stats = fit_index(reference, "recipient_uei", "name_text")
+    asked = names.select(name).distinct().withColumn("name_text", clean_name(F.col(name)))
+    vectors = query_vectors(asked, name, "name_text", stats)
+    top = top_k_matches(vectors, postings, stats, name, "recipient_uei", TOP_K, RARE_GRAM_NAMES).checkpoint()
+    return best_two(top, name, "recipient_uei").withColumn("certainty", F.col("score") + F.col("margin"))
+
+
+def link_certainty(examples: DataFrame) -> float:
+    """The lowest certainty above which the examples' matches reach the target accuracy; infinite if none does."""
+    step = F.floor(F.col("certainty") / CERTAINTY_STEP).alias("step")
+    counts = examples.where("certainty IS NOT NULL").groupBy(step).agg(F.count("*").alias("n"), F.count_if("correct").alias("right"))
+    total = right = 0
+    lowest = float("inf")
+    for row in counts.orderBy(F.desc("step")).collect():
+        total, right = total + row["n"], right + row["right"]
+        if right >= TARGET_ACCURACY * total:
+            lowest = row["step"] * CERTAINTY_STEP
+    return lowest
+
+
+def _accepted(certainty: float) -> Column:
+    return F.coalesce(F.col("certainty") >= F.lit(certainty), F.lit(False))
+
+
+def matched_spellings(spark: SparkSession, root: str, reference: DataFrame) -> tuple[DataFrame, float]:
+    """Every known spelling with its match and whether it would be linked, and the certainty that linking takes."""
+    known = stored(spark, known_spellings(spark, root, reference), "known-spellings")
+    matched = known.join(nearest_records(known, "spelling", reference), "spelling", "left")
+    matched = stored(spark, matched.withColumn("correct", F.coalesce(F.col("best_id") == F.col("true_id"), F.lit(False))), "matched-spellings")
+    certainty = link_certainty(matched.where("NOT held_out"))
+    return matched.withColumn("linked", _accepted(certainty)), certainty
+
+
+def match_quality(matched: DataFrame) -> DataFrame:
+    """On held-out spellings: share matched right, share linked, and accuracy of what is linked."""
+    return matched.where("held_out").agg(
+        F.count("*").alias("spellings"),
+        F.avg(F.col("correct").cast("double")).alias("accuracy"),
+        F.avg(F.col("linked").cast("double")).alias("linked_share"),
+        F.try_divide(F.count_if(F.col("linked") & F.col("correct")), F.count_if("linked")).cast("double").alias("linked_accuracy"),
     )
 
 
-def link_awards(spark: SparkSession, root: str, thresholds: tuple[float, float]) -> DataFrame:
+def link_awards(spark: SparkSession, root: str, reference: DataFrame, certainty: float) -> DataFrame:
     """Every current award without a valid entity id with its best golden record, score, margin and route."""
-    cur = award_current_version(spark, root).filter(entity_id(F.col("recipient_uei")).isNull())
-    names = cur.select("recipient_name").distinct().withColumn("qid", F.col("recipient_name"))
-    ref = reference_names(spark, root)
-    _, best = match_names(names, "qid", "recipient_name", ref)
-    golden = ref.select(F.col("recipient_uei").alias("best_id"), F.col("canonical_name").alias("matched_name"))
-    linked = cur.select("award_id", "recipient_name").join(best.withColumnRenamed("qid", "recipient_name"), "recipient_name", "left")
-    accepted = F.coalesce((F.col("score") >= thresholds[0]) & (F.col("margin") >= thresholds[1]), F.lit(False))
-    return linked.join(golden, "best_id", "left").select(
-        "award_id", "recipient_name",
-        F.col("best_id").alias("matched_uei"), "matched_name", "score", "margin",
-        F.when(accepted, F.lit("auto-link")).otherwise(F.lit("human-review")).alias("route"),
+    awards = award_current_version(spark, root).where(entity_id(F.col("recipient_uei")).isNull()).select("award_id", "recipient_name")
+    best = nearest_records(awards.where("recipient_name IS NOT NULL"), "recipient_name", reference)
+    golden = reference.select(F.col("recipient_uei").alias("best_id"), F.col("canonical_name").alias("matched_name"))
+    return awards.join(best, "recipient_name", "left").join(golden, "best_id", "left").select(
+        "award_id", "recipient_name", F.col("best_id").alias("matched_uei"), "matched_name", "score", "margin",
+        F.when(_accepted(certainty), F.lit("auto-link")).otherwise(F.lit("human-review")).alias("route"),
     )
 
 
 def award_entity_match(spark: SparkSession, root: str) -> DataFrame:
     """Award rows lacking a valid entity id, linked to golden records or routed to review."""
-    _, thresholds = evaluate(spark, root)
-    return link_awards(spark, root, thresholds)
+    reference = reference_names(spark, root)
+    return link_awards(spark, root, reference, matched_spellings(spark, root, reference)[1])
 
 
 def supplier_resolution_product(spark: SparkSession, root: str) -> DataFrame:
-    """Publish golden records, name keys, the calibrated evaluation, thresholds and match decisions; return the decisions."""
-    routed, thresholds = evaluate(spark, root)
+    """Publish golden records, name keys, the measured matching quality and the match decisions; return the decisions."""
+    reference = reference_names(spark, root)
+    matched, certainty = matched_spellings(spark, root, reference)
     layers = {
         "current_awards": award_current_version(spark, root),
         "golden_records": award_golden_record(spark, root),
         "name_keys": award_name_keys(spark, root),
-        "evaluation": routed.select("recipient_uei", "corruption", "query_name", "split", "best_id", "score", "margin",
-                                    "truth_rank", "correct", "accepted"),
-        "thresholds": one_row(spark, {"score": thresholds[0], "margin": thresholds[1]}),
-        "metrics": evaluation_metrics(routed),
-        "matches": link_awards(spark, root, thresholds),
+        "known_spellings": matched,
+        "thresholds": one_row(spark, {"certainty": certainty}),
+        "metrics": match_quality(matched),
+        "matches": link_awards(spark, root, reference, certainty),
     }
     return publish(spark, layers, run_dir(spark, "supplier_resolution_product"), "matches")

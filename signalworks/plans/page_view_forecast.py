@@ -112,7 +112,9 @@ def forecast(spark: SparkSession, root: str) -> DataFrame:
     )
 
     full = _pipeline().fit(rows).stages[-1]
-    future = roll_forward(hist.filter(F.col("day_no") > last - 14).select(*SERIES_KEY, "day_no", "y"), last,
+    ends = hist.groupBy(*SERIES_KEY).agg(F.max("day_no").alias("_end"))
+    recent = hist.join(ends, SERIES_KEY).filter(F.col("day_no") > F.col("_end") - 14).select(*SERIES_KEY, "day_no", "y")
+    future = roll_forward(recent, last,
                           full.coefficients.toArray(), float(full.intercept))
     future = _with_interval(future, half).select(
         *SERIES_KEY, F.date_from_unix_date("day_no").alias("day"), F.lit("future").alias("kind"), F.lit(None).cast("double").alias("actual"),
@@ -124,24 +126,24 @@ def forecast(spark: SparkSession, root: str) -> DataFrame:
 def roll_forward(recent: DataFrame, last: int, coef: np.ndarray, intercept: float) -> DataFrame:
     """Per series, predict the ``HORIZON`` days after ``last`` one at a time, each prediction becoming a lag.
 
-    A series' group holds only its last 14 days, so groups stay small
-    however long or hot a series is; features missing from the history
-    count as 0, as in the Spark feature code.
+    A series' group holds only its own last 14 days, so groups stay small
+    however long or hot a series is. The model learns from complete lags only, so
+    a missing day takes the value of the day before it (days before the first
+    take the first value) instead of a zero.
     """
     schema = ", ".join(f"{c} string" for c in SERIES_KEY) + ", day_no int, _pred double"
 
     def roll(pdf: pd.DataFrame) -> pd.DataFrame:
-        hist = dict(zip(pdf["day_no"].astype(int), pdf["y"].astype(float)))
+        known = pdf.drop_duplicates("day_no").set_index("day_no")["y"].astype(float).sort_index()
+        days = range(min(int(known.index[0]), last - max(LAGS)), last + 1)
+        hist = dict(known.reindex(days).ffill().bfill())
         keys = [pdf[c].iloc[0] for c in SERIES_KEY]
         out = []
         for step in range(1, HORIZON + 1):
             d = last + step
-            lag = {k: hist.get(d - k) for k in LAGS}
-            trail = [hist[d - k] for k in range(1, 8) if d - k in hist]
-            feats = [lag[1], lag[7], lag[14], None if lag[1] is None or lag[2] is None else lag[1] - lag[2],
-                     float(np.mean(trail)) if len(trail) >= 4 else None]
+            feats = [hist[d - 1], hist[d - 7], hist[d - 14], hist[d - 1] - hist[d - 2], float(np.mean([hist[d - k] for k in range(1, 8)]))]
             weekday = (dt.date(1970, 1, 1) + dt.timedelta(days=d)).weekday()
-            x = np.array([0.0 if v is None else v for v in feats] + [1.0 if weekday == i else 0.0 for i in range(len(WEEKDAYS))])
+            x = np.array(feats + [1.0 if weekday == i else 0.0 for i in range(len(WEEKDAYS))])
             pred = float(intercept + coef @ x)
             hist[d] = pred
             out.append((*keys, d, pred))

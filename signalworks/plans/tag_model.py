@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from signalworks.operators.ordering import time_split
 from signalworks.operators.text_features import word_tokens
 from signalworks.operators.publish import one_row, publish
+from signalworks.operators.stored import stored
 from signalworks.plans.questions import (
     question_clean_text, question_documents, question_tag_bridge, question_tag_quarantine, question_tags,
 )
@@ -43,16 +44,18 @@ def score_tags(spark: SparkSession, root: str, reg_param: float = REG_PARAM) ->
     q = tagged_questions(spark, root)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES).transform(q)
     idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(tf.filter(F.col("split") == "train"))
-    data = idf.transform(tf).drop("tf").persist()
+    data = stored(spark, idf.transform(tf).drop("tf", "tokens"), "tag-features")
     labels = label_set(data.filter(F.col("split") == "train"))
     scored = data
+    train_rows = data.filter(F.col("split") == "train").select("tag_list", "features").persist()
     for i, tag in enumerate(labels):
         y = F.array_contains("tag_list", F.lit(tag)).cast("double")
-        train = data.filter(F.col("split") == "train").withColumn("y", y)
-        lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg_param, standardization=False, maxIter=50,
+        train = train_rows.withColumn("y", y)
+        lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg_param, standardization=False, maxIter=20, tol=1e-4,
                                 probabilityCol=f"_prob{i}", rawPredictionCol=f"_raw{i}", predictionCol=f"_pred{i}")
         model = lr.fit(train)
         scored = model.transform(scored).withColumn(f"p_{i}", vector_to_array(f"_prob{i}")[1]).drop(f"_prob{i}", f"_raw{i}", f"_pred{i}")
+    train_rows.unpersist()
     return scored.drop("features"), labels
 
 

@@ -67,3 +67,11 @@ def test_filing_flags(spark, sf001):
     assert {r["split"] for r in out.select("split").distinct().collect()} <= {"calibration", "test"}
     cal = out.filter(F.col("split") == "calibration")
     assert cal.filter("flagged").count() < cal.count()
+
+
+def test_query_far_outside_finds_its_neighbours(spark):
+    grid = [(5 * a + b, float(a), float(b)) for a in range(5) for b in range(5)]
+    points = spark.createDataFrame(grid, "pid int, a double, b double")
+    far = spark.createDataFrame([(0, 100.0, 100.0), (1, -3.0, 2.0)], "id int, a double, b double")
+    found = knn(far, points, "id", "pid", ["a", "b"], 3).orderBy("id", "rank").collect()
+    assert [row["pid"] for row in found] == [24, 19, 23, 2, 1, 3]

@@ -31,3 +31,13 @@ def test_source_fingerprints_cover_all_tables(spark, sf001):
 def test_run_id_is_content_derived():
     assert run_id({"a": "x"}, {"p": 1}) == run_id({"a": "x"}, {"p": 1})
     assert run_id({"a": "x"}, {"p": 1}) != run_id({"a": "y"}, {"p": 1})
+
+
+def test_fingerprint_sees_microseconds(spark):
+    stamps = [spark.sql(f"SELECT timestamp'2025-01-01 00:00:00.{part}' AS at") for part in ("000001", "000999")]
+    assert len({table_fingerprint(frame).first()["fingerprint"] for frame in stamps}) == 2
+
+
+def test_rounded_fingerprint_ignores_the_last_digits(spark):
+    sums = [spark.createDataFrame([(value,)], "mean double") for value in (0.1 + 0.2, 0.3)]
+    assert len({table_fingerprint(frame, decimals=6).first()["fingerprint"] for frame in sums}) == 1

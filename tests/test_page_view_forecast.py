@@ -22,10 +22,11 @@ def test_roll_forward_matches_spark_features(spark):
     last = 129
     rolled = {(r["article"], r["day_no"]): r["_pred"] for r in pf.roll_forward(hist.filter(F.col("day_no") > last - 14), last, coef, intercept).collect()}
     assert len(rolled) == 2 * pf.HORIZON
-    history = hist
+    day_before = hist.filter((F.col("article") == "b") & F.col("day_no").isin(120, 126)).withColumn("day_no", F.col("day_no") + 1)
+    history = hist.unionByName(day_before)  # what a missing day takes
     for step in (1, 2, 3):
         targets = hist.select(*pf.SERIES_KEY).distinct().withColumn("day_no", F.lit(last + step))
-        feats = pf.lag_features(targets, history).fillna(0.0, subset=pf.NUMERIC).collect()
+        feats = pf.lag_features(targets, history).collect()
         for r in feats:
             x = np.array([r[c] for c in pf.NUMERIC + pf.WEEKDAYS])
             assert abs(rolled[(r["article"], last + step)] - (intercept + coef @ x)) < 1e-9
@@ -33,6 +34,13 @@ def test_roll_forward_matches_spark_features(spark):
         history = history.unionByName(spark.createDataFrame(step_rows, cols))
 
 
+def test_stopped_series_gets_future_days(spark):
+    rows = [("p", "old", "all-access", "user", day, 3.0) for day in range(60, 90)]
+    hist = spark.createDataFrame(rows, "project string, article string, access string, agent string, day_no int, y double")
+    rolled = pf.roll_forward(hist, 129, np.array([1.0] + [0.0] * (len(pf.NUMERIC) + len(pf.WEEKDAYS) - 1)), 0.0).collect()
+    assert [(row["day_no"], row["_pred"]) for row in rolled] == [(130 + at, 3.0) for at in range(pf.HORIZON)]
+
+
 def test_forecast_quality(spark):
     fc = pf.page_view_recursive_forecast(spark, data_root("sf0.1")).persist()
     bad = fc.filter((F.col("prediction") < 0) | (F.col("lower") > F.col("prediction")) | (F.col("upper") < F.col("prediction")))
