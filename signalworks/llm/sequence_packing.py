@@ -108,7 +108,8 @@ def pack(spark: SparkSession, documents: DataFrame, ranks: bytes, length: int =
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), KINDS)], NAMES)
 
-    placed = tokens.join(bases, "part").select("doc_id", F.col("base") + F.col("before"), "ids")
+    # One short row for each partition of the first pass, so its size is bounded by the number of tasks.
+    placed = tokens.join(F.broadcast(bases), "part").select("doc_id", F.col("base") + F.col("before"), "ids")
     return placed.mapInArrow(cut, ", ".join(f"{n} {'binary' if n == 'ids' else 'long'}" for n in NAMES))
 
 
