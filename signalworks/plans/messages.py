@@ -175,3 +175,12 @@ SELECT line_no, batch_id,
          false) AS valid
 FROM messages
 """
+
+MESSAGE_QUARANTINE_SQL = r"""
+WITH p AS (SELECT line_no, batch_id, line, strpos(line, chr(9)) AS tab FROM messages)
+SELECT line_no, batch_id, line,
+       CASE WHEN coalesce(tab, 0) = 0 THEN 'no_tab' WHEN substr(line, 1, tab - 1) NOT IN ('ham', 'spam') THEN 'unknown_label' ELSE 'empty_text' END AS reason
+FROM p
+WHERE coalesce(tab, 0) = 0 OR substr(line, 1, tab - 1) NOT IN ('ham', 'spam')
+   OR regexp_replace(substr(line, tab + 1), '^[\s\pZ\x{85}]+|[\s\pZ\x{85}]+$', '', 'g') = ''
+"""
