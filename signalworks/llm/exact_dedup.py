@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from signalworks.operators.stored import stored
 from signalworks.sources.tables import read_table
 
 DIGESTS_PER_BUCKET = 50_000
+#: Size of the bitmap that says which documents' texts may be needed: 16 MB for any input.
+MARK_BITS, MARK_BLOCK_BITS = 27, 16
 
 
 class Snapshot(NamedTuple):
@@ -79,6 +82,33 @@ def screen(snapshot: Snapshot, groups: DataFrame) -> DataFrame:
     return batch.groupBy("bucket").cogroup(snapshot.filters.groupBy("bucket")).applyInArrow(passing, batch.schema)
 
 
+def possibly_among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``ids``, and few others.
+
+    Ids are marked in a bitmap of fixed size, put together block by block, so that
+    texts which nobody asks for are left out before a join has to move them.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << MARK_BITS))
+
+    def merge(table: pa.Table) -> pa.Table:
+        marks = np.zeros(1 << MARK_BLOCK_BITS, bool)
+        marks[table.column("place").to_numpy() % len(marks)] = True
+        return pa.table({"block": table.column("block")[:1], "bits": [np.packbits(marks, bitorder="little").tobytes()]})
+
+    places = ids.select(place.alias("place")).distinct().withColumn("block", F.shiftright("place", MARK_BLOCK_BITS))
+    bitmap = np.zeros((1 << (MARK_BITS - MARK_BLOCK_BITS), 1 << (MARK_BLOCK_BITS - 3)), np.uint8)
+    for row in places.groupBy("block").applyInArrow(merge, "block long, bits binary").toLocalIterator():
+        bitmap[row.block] = np.frombuffer(row.bits, np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    @F.pandas_udf("boolean")
+    def marked(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return documents.where(marked(place))
+
+
 def known_groups(spark: SparkSession, snapshot: Snapshot, groups: DataFrame, documents: DataFrame) -> DataFrame:
     """Batch groups whose text is in the snapshot byte by byte.
 
@@ -89,7 +119,8 @@ def known_groups(spark: SparkSession, snapshot: Snapshot, groups: DataFrame, doc
     old = snapshot.groups.select("digest", "keep_id", F.col("copies").alias("old_copies"))
     matched = stored(spark, new.join(old, "digest"), "matched-digests")
     sides = matched.select("digest", F.explode(F.array("new_id", "keep_id")).alias("doc_id"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(sides, "doc_id").select(
+    needed = possibly_among(documents.select(F.col("doc_id").cast("long"), "text"), sides)
+    texts = needed.join(sides, "doc_id").select(
         "digest", "doc_id", normalised(F.col("text")).alias("body")
     )
     texts = stored(spark, texts.where(F.unhex(F.sha2("body", 256)) == F.col("digest")), "matched-texts")
