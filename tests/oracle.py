@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = [
     "page_views", "meter_minutes", "service_requests", "films", "ratings", "messages", "questions",
-    "awards", "filing_facts", "quakes", "flights", "collisions",
+    "awards", "filing_facts", "quakes", "flights", "collisions", "exchange_rates", "food_products",
+    "recall_notices", "machine_cycles",
 ]
 
 
