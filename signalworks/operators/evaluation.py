@@ -8,41 +8,36 @@ negative counts), never over raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalworks.operators.ordering import with_sums_before
+
 
-def score_counts(df: DataFrame, score: str, label: str) -> DataFrame:
+def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """(score, pos, neg) per distinct score: the only input the curves need."""
-    return df.groupBy(F.col(score).alias("score")).agg(
+    return df.groupBy(*by, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
     )
 
 
-def ranking_quality(df: DataFrame, score: str, label: str) -> DataFrame:
-    """One row: ROC AUC (ties count half), step-wise average precision, Brier score, prevalence, rows."""
-    counts = score_counts(df, score, label)
-    desc = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    asc_before = Window.orderBy(F.col("score").asc()).rowsBetween(Window.unboundedPreceding, -1)
-    c = counts.select(
-        "score", "pos", "neg",
-        F.sum("pos").over(desc).alias("tp"),
-        F.sum("neg").over(desc).alias("fp"),
-        F.coalesce(F.sum("neg").over(asc_before), F.lit(0)).alias("neg_below"),
+def ranking_quality(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """ROC AUC (ties count half), step-wise average precision, Brier score, prevalence and rows, per group or in one row."""
+    squares = df.where(F.col(score).isNotNull()).groupBy(*by, F.col(score).alias("score")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"),
+        F.sum(F.pow(F.col(score) - F.col(label), 2)).alias("_squares"),
     )
-    agg = c.agg(
-        F.sum("pos").alias("P"),
-        F.sum("neg").alias("N"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_auc_num"),
-        F.sum(F.when(F.col("pos") > 0, F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp")))).alias("_ap_num"),
-    )
-    brier = df.agg(F.avg(F.pow(F.col(score) - F.col(label), 2)).alias("brier"))
-    return agg.withColumn("_one", F.lit(1)).join(brier.withColumn("_one", F.lit(1)), "_one").select(
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (F.col("P") * F.col("N"))).alias("auc"),
-        F.when(F.col("P") > 0, F.col("_ap_num") / F.col("P")).alias("average_precision"),
-        "brier",
-        F.try_divide(F.col("P"), F.col("P") + F.col("N")).cast("double").alias("prevalence"),
-        (F.col("P") + F.col("N")).alias("rows"),
+    c = with_sums_before(squares, list(by), "score", ["pos", "neg"])
+    tp, fp = F.col("total_pos") - F.col("before_pos"), F.col("total_neg") - F.col("before_neg")
+    positives, negatives = F.sum("pos"), F.sum("neg")
+    return c.groupBy(*by).agg(
+        F.try_divide(F.sum(F.col("pos") * (F.col("before_neg") + F.col("neg") / 2.0)), positives * negatives).alias("auc"),
+        F.try_divide(F.sum(F.when(F.col("pos") > 0, F.col("pos") * tp / (tp + fp))), positives).alias("average_precision"),
+        F.try_divide(F.sum("_squares"), positives + negatives).alias("brier"),
+        F.try_divide(positives, positives + negatives).alias("prevalence"),
+        (positives + negatives).alias("rows"),
     )
 
 
@@ -75,14 +70,59 @@ def confusion_by_threshold(df: DataFrame, score: str, label: str, grid: list[flo
 
 
 def budget_capture(df: DataFrame, score: str, label: str, share: float = 0.10) -> DataFrame:
-    """Recall and precision among the top ``share`` of rows by score (at least one row, rounded up)."""
-    n = df.count()
-    k = max(1, -(-int(round(share * n * 1e9)) // int(1e9))) if n else 0
-    top = df.orderBy(F.col(score).desc()).limit(k)
-    tp = top.agg(F.count_if(F.col(label) == 1).alias("tp")).first()["tp"]
-    positives = df.agg(F.count_if(F.col(label) == 1)).first()[0]
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(share, k, tp, (tp / positives) if positives else None, (tp / k) if k else None)],
-        "share double, budget long, captured long, recall double, precision double",
+    """Recall and precision among the top ``share`` of rows by score (at least one row, rounded up).
+
+    Rows tied at the cut count in proportion, so the result doesn't depend on their order.
+    """
+    counts = score_counts(df, score, label).withColumn("n", F.col("pos") + F.col("neg"))
+    c = with_sums_before(counts, [], "score", ["n"])
+    budget = F.greatest(F.lit(1), F.ceil(F.round(F.lit(share) * F.col("total_n"), 9)))
+    above = F.col("total_n") - F.col("before_n") - F.col("n")
+    taken = F.greatest(F.lit(0), F.least(F.col("n"), budget - above))
+    captured, size = F.sum(F.col("pos") * F.try_divide(taken, F.col("n"))), F.max(budget)
+    return c.agg(
+        F.lit(share).alias("share"), size.alias("budget"), captured.alias("captured"),
+        F.try_divide(captured, F.sum("pos")).alias("recall"), F.try_divide(captured, size).alias("precision"),
+    )
+
+
+def classification_report(df: DataFrame, actual: str, predicted: str) -> DataFrame:
+    """Precision, recall, F1 and support per class that occurs as label or prediction."""
+    cells = df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(F.count("*").alias("n"))
+    hit = F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)
+    sides = F.array(
+        F.struct(F.col("actual").alias("class"), F.col("n").alias("support"), F.lit(0).cast("long").alias("claimed"), hit.cast("long").alias("hits")),
+        F.struct(F.col("predicted").alias("class"), F.lit(0).cast("long").alias("support"), F.col("n").alias("claimed"), F.lit(0).cast("long").alias("hits")),
+    )
+    per_class = cells.select(F.inline(sides)).groupBy("class").agg(*[F.sum(c).alias(c) for c in ("support", "claimed", "hits")])
+    return per_class.select(
+        "class",
+        F.try_divide("hits", "claimed").alias("precision"),
+        F.try_divide("hits", "support").alias("recall"),
+        (2 * F.col("hits") / (F.col("support") + F.col("claimed"))).alias("f1"),
+        "support",
+    )
+
+
+def reliability_table(df: DataFrame, probability: str, correct: str, bins: int = 10) -> DataFrame:
+    """Mean probability against the observed share of ``correct`` per equal-width bin.
+
+    The expected calibration error is the sum of ``weighted_gap``.
+    """
+    place = F.least(F.floor(F.col(probability) * bins), F.lit(bins - 1)).alias("bin")
+    observed = F.avg(F.col(correct).cast("double"))
+    table = df.groupBy(place).agg(F.count("*").alias("rows"), F.avg(probability).alias("mean_probability"), observed.alias("observed"))
+    share = F.col("rows") / F.sum("rows").over(Window.partitionBy(F.lit(0)))
+    return table.withColumn("weighted_gap", share * F.abs(F.col("observed") - F.col("mean_probability")))
+
+
+def selective_accuracy(df: DataFrame, confidence: str, correct: str, thresholds: Sequence[float]) -> DataFrame:
+    """Share of rows at or above each confidence threshold, and the accuracy among them."""
+    passed = df.select(
+        F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"),
+        F.col(confidence).alias("_confidence"), F.col(correct).cast("double").alias("_correct"),
+    )
+    kept = F.col("_confidence") >= F.col("threshold")
+    return passed.groupBy("threshold").agg(
+        F.avg(kept.cast("double")).alias("coverage"), F.count_if(kept).alias("rows"), F.avg(F.when(kept, F.col("_correct"))).alias("accuracy")
     )

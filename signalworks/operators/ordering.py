@@ -159,3 +159,37 @@ def rank_counts(df: DataFrame, value: str, bins: int = 1 << 16) -> DataFrame:
     ranked = tagged.withColumn("_prior", F.coalesce(F.sum("_ties").over(within), F.lit(0))).join(offsets, "_range")
     table = ranked.select(value, (F.col("_offset") + F.col("_prior")).alias("_below"), "_ties", "_n")
     return df.join(table, value, "left")
+
+
+def with_sums_before(df: DataFrame, by: list[str], value: str, columns: list[str], ranges: int = 1 << 12) -> DataFrame:
+    """Add ``before_<column>`` (its sum over the group's rows with a smaller ``value``) and ``total_<column>`` (over the group).
+
+    For tables with one row per group and numeric, non-null ``value``. No group is
+    sorted in one task: its values are cut into ranges that are narrow near the
+    group's smallest value and widen with the distance from it, so a few extreme
+    values don't push the rest into one range. A group has at most 14 x
+    ``ranges`` of them; only their sums are added up in one place. Null keys
+    form a group of their own.
+    """
+    number = F.col(value).cast("double")
+    finite = F.when(F.abs(number) < float("inf"), number)
+    grouped = df.withColumn("_group", F.struct(F.lit(0), *by))
+    spans = grouped.groupBy("_group").agg(F.min(finite).alias("_low"), F.max(finite).alias("_high"))
+    place = F.try_divide(number - F.col("_low"), F.col("_high") - F.col("_low"))
+    position = F.floor(F.log1p(place * (1 << 20)) * ranges)
+    ranged = grouped.join(spans, "_group").withColumn(
+        "_range", F.when(F.isnan(number), F.lit((1 << 63) - 1)).otherwise(F.coalesce(position, F.lit(-1)))
+    )
+    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_group", "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0)
+    sums = ranged.groupBy("_group", "_range").agg(*[F.sum(c).alias(f"_sum_{c}") for c in columns]).select(
+        "_group", "_range",
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), none).alias(f"_earlier_{c}") for c in columns],
+        *[F.sum(f"_sum_{c}").over(Window.partitionBy("_group")).alias(f"total_{c}") for c in columns],
+    )
+    return ranged.join(sums, ["_group", "_range"]).select(
+        *df.columns,
+        *[(F.col(f"_earlier_{c}") + F.coalesce(F.sum(c).over(within), none)).alias(f"before_{c}") for c in columns],
+        *[f"total_{c}" for c in columns],
+    )

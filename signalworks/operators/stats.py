@@ -1,18 +1,29 @@
-"""Exact grouped statistics that stay distributed.
+"""Exact grouped quantiles that stay distributed.
 
 ``percentile`` keeps every distinct value of a group in one hash map. Here a
-group's values are first counted per distinct value (map-side combined),
-then ranks are found with a running sum over the sorted distinct values; the
-sort spills to disk rather than holding a hot group in memory.
+group's values are first counted per distinct value (map-side combined);
+their ranks come from sums over value ranges, so no task sorts a whole group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalworks.operators.ordering import with_sums_before
+
+
+def _ranked_values(df: DataFrame, by: list[str], value: str) -> DataFrame:
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    return with_sums_before(counts, by, value, ["_n"])
+
+
+def _value_at(place, value: str):
+    """The group's value at a zero-based place in ascending order, as an aggregate."""
+    return F.max(F.when((place >= F.col("before__n")) & (place < F.col("before__n") + F.col("_n")), F.col(value)))
+
 
 def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
     """Linear-interpolation quantiles of ``value`` per group (nulls ignored).
@@ -23,23 +34,11 @@ def grouped_quantiles(df: DataFrame, by: Sequence[str], value: str, qs: Sequence
     """
     names = list(names or [f"q{i}" for i in range(len(qs))])
     by = list(by)
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    part = Window.partitionBy(*by)
-    ranked = counts.select(
-        *by,
-        value,
-        "_n",
-        (F.sum("_n").over(part.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_start"),
-        F.sum("_n").over(part).alias("_total"),
-    )
     hits = []
     for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("_total") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        last = F.col("_start") + F.col("_n") - 1
-        hits.append(F.max(F.when((lo >= F.col("_start")) & (lo <= last), F.col(value))).alias(f"_lo{i}"))
-        hits.append(F.max(F.when((hi >= F.col("_start")) & (hi <= last), F.col(value))).alias(f"_hi{i}"))
-    agg = ranked.groupBy(*by).agg(F.max("_total").alias("n"), *hits)
+        place = F.lit(float(q)) * (F.col("total__n") - 1)
+        hits += [_value_at(F.floor(place), value).alias(f"_lo{i}"), _value_at(F.ceil(place), value).alias(f"_hi{i}")]
+    agg = _ranked_values(df, by, value).groupBy(*by).agg(F.max("total__n").alias("n"), *hits)
     out = [*by, "n"]
     for i, q in enumerate(qs):
         pos = F.lit(float(q)) * (F.col("n") - 1)
@@ -55,24 +54,5 @@ def grouped_median(df: DataFrame, by: Sequence[str], value: str, name: str = "me
 
 def higher_quantile(df: DataFrame, by: Sequence[str], value: str, q: float, name: str) -> DataFrame:
     """The order statistic at zero-based rank ceil(q * (n - 1)) per group ("higher" interpolation)."""
-    by = list(by)
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
-    part = Window.partitionBy(*by)
-    ranked = counts.select(
-        *by, value, "_n",
-        (F.sum("_n").over(part.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias("_start"),
-        F.sum("_n").over(part).alias("_total"),
-    )
-    target = F.ceil(F.lit(float(q)) * (F.col("_total") - 1))
-    hit = (target >= F.col("_start")) & (target <= F.col("_start") + F.col("_n") - 1)
-    return ranked.groupBy(*by).agg(F.max(F.when(hit, F.col(value))).alias(name))
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when den is null or zero."""
-    return F.when(den != 0, num / den)
-
-
-def mode_first(col: str) -> Column:
-    """Most frequent value, ties broken by the smallest value."""
-    return F.mode(F.col(col), deterministic=True)
+    place = F.ceil(F.lit(float(q)) * (F.col("total__n") - 1))
+    return _ranked_values(df, list(by), value).groupBy(*by).agg(_value_at(place, value).alias(name))

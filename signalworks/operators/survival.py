@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalworks.operators.ordering import with_sums_before
+
 
 def kaplan_meier(df: DataFrame, by: Sequence[str], duration: str, observed: str, t_col: str = "t") -> DataFrame:
     """Survival in percent at t = 0 and at every distinct observed duration above 0.
@@ -21,10 +23,9 @@ def kaplan_meier(df: DataFrame, by: Sequence[str], duration: str, observed: str,
     per_t = df.groupBy(*by, F.col(duration).alias(t_col)).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(observed)).alias("events")
     )
-    g = Window.partitionBy(*by)
-    at_risk = F.sum("_n").over(g.orderBy(F.col(t_col).desc()).rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("_n").over(g)
-    staged = per_t.select(*by, t_col, "events", at_risk.alias("at_risk"), total.alias("_total"))
+    staged = with_sums_before(per_t, by, t_col, ["_n"]).select(
+        *by, t_col, "events", (F.col("total__n") - F.col("before__n")).alias("at_risk"), F.col("total__n").alias("_total")
+    )
     # The t = 0 row counts every row as at risk, even when no duration is exactly 0.
     zero = staged.groupBy(*by).agg(
         F.lit(0.0).alias(t_col),
@@ -33,9 +34,11 @@ def kaplan_meier(df: DataFrame, by: Sequence[str], duration: str, observed: str,
     )
     later = staged.filter((F.col(t_col) > 0) & (F.col("events") > 0)).select(*by, t_col, "at_risk", "events")
     points = zero.unionByName(later)
-    factor = F.lit(1.0) - F.col("events") / F.col("at_risk")
-    survival = F.lit(100.0) * F.product(factor).over(g.orderBy(t_col).rowsBetween(Window.unboundedPreceding, 0))
-    return points.select(*by, F.col(t_col).cast("double").alias(t_col), "at_risk", "events", survival.alias("survival_pct"))
+    # Only a curve's last point can have everyone at risk fail; before it, logarithms add up where factors multiply.
+    factor = F.when(F.col("events") < F.col("at_risk"), F.log(1 - F.col("events") / F.col("at_risk")))
+    summed = with_sums_before(points.withColumn("_log", factor), by, t_col, ["_log"])
+    survival = F.coalesce(F.lit(100.0) * F.exp(F.col("before__log") + F.col("_log")), F.lit(0.0))
+    return summed.select(*by, F.col(t_col).cast("double").alias(t_col), "at_risk", "events", survival.alias("survival_pct"))
 
 
 TOLERANCE = 1e-9
