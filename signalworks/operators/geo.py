@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalworks.session import ensure_checkpoint_dir
+from signalworks.operators.components import connected_components
+from signalworks.operators.stored import stored
 
 EARTH_RADIUS_KM = 6371.0088
 
@@ -67,32 +68,52 @@ def radius_pairs(df: DataFrame, id_col: str, lat: str, lon: str, max_km: float,
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """Label every vertex with the smallest vertex id of its component.
+def _near_cells(cells: DataFrame, reach: int = 2) -> DataFrame:
+    """The table once for every cell at most ``reach`` steps from ``cell`` on each axis, named ``near``."""
+    steps = F.sequence(F.lit(-reach), F.lit(reach))
+    out = cells
+    for axis in "xyz":
+        out = out.withColumn(f"_{axis}", F.explode(steps))
+    near = F.struct(*[(F.col(f"cell.{axis}") + F.col(f"_{axis}")).alias(axis) for axis in "xyz"])
+    return out.withColumn("near", near).drop("_x", "_y", "_z")
 
-    Min-label propagation over edges plus one pointer-jumping step per round
-    (so rounds grow with the log of the diameter). Each round is checkpointed
-    to the shared folder so lineage stays short and a lost executor
-    recomputes one round only.
+
+def _boxes(points: DataFrame, size: float) -> DataFrame:
+    """One row per occupied box of edge ``size`` within each cell, with its first and last point."""
+    box = F.struct(*[F.floor(F.col(f"at.{axis}") / size).cast("long").alias(axis) for axis in "xyz"])
+    spot = F.struct("lat", "lon")
+    return points.groupBy("cell", box.alias("box")).agg(F.min(spot).alias("first"), F.max(spot).alias("last")).withColumn(
+        "parent", F.struct(*[F.shiftright(f"box.{axis}", 1).alias(axis) for axis in "xyz"])
+    )
+
+
+def _linked_cells(spark: SparkSession, points: DataFrame, pairs: DataFrame, edge: float, chord: float, max_km: float) -> DataFrame:
+    """Those pairs of cells (a, b) that hold two points, one in each, at most ``max_km`` apart.
+
+    Both cells are halved on each axis again and again. One pair of box
+    representatives close enough settles a pair of cells; boxes too far apart are
+    left out. Only boxes about ``max_km`` apart go on, so crowded cells
+    never meet point by point.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    sym = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    sym = sym.repartition("src").checkpoint()
+    open_pairs = pairs.select("a", "b", F.col("a").alias("box_a"), F.col("b").alias("box_b"))
+    links = None
     while True:
-        via_edges = sym.join(labels, sym.src == labels.id).groupBy("dst").agg(F.min("label").alias("_m"))
-        step = labels.join(via_edges, labels.id == via_edges.dst, "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label")
-        )
-        parent = step.select(F.col("id").alias("_pid"), F.col("label").alias("_pl"))
-        jumped = step.join(parent, step.label == parent._pid, "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
+        edge /= 2
+        boxes = stored(spark, _boxes(points, edge), "boxes")
+        sides = [boxes.select(
+            F.col("cell").alias(s), F.col("parent").alias(f"box_{s}"), F.col("box").alias(f"half_{s}"),
+            F.col("first").alias(f"first_{s}"), (F.col("first") == F.col("last")).alias(f"single_{s}"),
+        ) for s in "ab"]
+        km = haversine_km(F.col("first_a.lat"), F.col("first_a.lon"), F.col("first_b.lat"), F.col("first_b.lon"))
+        met = stored(spark, open_pairs.join(sides[0], ["a", "box_a"]).join(sides[1], ["b", "box_b"]).withColumn("close", km <= max_km), "box-pairs")
+        found = met.where("close").select("a", "b").distinct()
+        links = found if links is None else links.unionByName(found)
+        gaps = [F.greatest(F.abs(F.col(f"half_a.{x}") - F.col(f"half_b.{x}")) - 1, F.lit(0)) * edge for x in "xyz"]
+        undecided = (F.sqrt(sum(g * g for g in gaps)) <= chord * (1 + 1e-9)) & ~(F.col("single_a") & F.col("single_b"))
+        open_pairs = stored(spark, met.where(undecided).join(found, ["a", "b"], "left_anti").select(
+            "a", "b", F.col("half_a").alias("box_a"), F.col("half_b").alias("box_b")), "open-pairs")
+        if open_pairs.isEmpty():
+            return links
 
 
 def dbscan(df: DataFrame, id_col: str, lat: str, lon: str, radius_km: float, min_points: int) -> DataFrame:
@@ -102,39 +123,46 @@ def dbscan(df: DataFrame, id_col: str, lat: str, lon: str, radius_km: float, min
     are linked; a border point joins its nearest core's cluster (ties: the
     smaller core id). Clusters are numbered by size descending, ties by the
     smallest member id.
+
+    Points fall into cells so small that all points of one are neighbours. A cell with
+    ``min_points`` points holds core points only, which form one node of the link
+    table; only points of emptier cells are compared one by one. The work
+    grows with the number of points, however crowded a place is.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    pairs = radius_pairs(df, id_col, lat, lon, radius_km, include_self=True).checkpoint()
-    degree = pairs.groupBy("left_id").agg(F.count(F.lit(1)).alias("_deg"))
-    pts = df.select(F.col(id_col).alias("id")).join(degree, F.col("id") == degree.left_id, "left").select(
-        "id", (F.coalesce(F.col("_deg"), F.lit(0)) >= min_points).alias("is_core")
-    )
-    core = pts.filter("is_core").select("id")
-    core_ids = core.select(F.col("id").alias("_core"))
-    core_edges = (
-        pairs.filter(F.col("left_id") < F.col("right_id"))
-        .join(core_ids, F.col("left_id") == F.col("_core"), "left_semi")
-        .join(core_ids, F.col("right_id") == F.col("_core"), "left_semi")
-        .select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
-    )
-    comp = connected_components(core, core_edges)
-    border = (
-        pairs.join(pts.filter(~F.col("is_core")).select(F.col("id").alias("left_id")), "left_id", "left_semi")
-        .join(comp.select(F.col("id").alias("right_id"), F.col("label").alias("_clabel")), "right_id")
-        .groupBy("left_id")
-        .agg(F.min_by("_clabel", F.struct("distance_km", "right_id")).alias("_blabel"))
-    )
-    labelled = (
-        pts.join(comp, "id", "left")
-        .join(border, F.col("id") == border.left_id, "left")
-        .select("id", "is_core", F.coalesce(F.col("label"), F.col("_blabel")).alias("_label"))
-    )
-    sizes = labelled.filter(F.col("_label").isNotNull()).groupBy("_label").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("id").alias("_first")
-    )
-    numbered = sizes.select(
-        "_label", (F.row_number().over(Window.orderBy(F.col("_size").desc(), F.col("_first").asc())) - 1).alias("cluster_id")
+    spark = df.sparkSession
+    chord = 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    edge = max(chord, 1e-9) / math.sqrt(3) * (1 - 1e-9)
+    la, lo = F.radians(F.col(lat)), F.radians(F.col(lon))
+    at = F.struct((F.cos(la) * F.cos(lo)).alias("x"), (F.cos(la) * F.sin(lo)).alias("y"), F.sin(la).alias("z"))
+    cell = F.struct(*[F.floor(F.col(f"at.{axis}") / edge).cast("long").alias(axis) for axis in "xyz"])
+    placed = df.select(F.col(id_col).alias("id"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), at.alias("at")).withColumn("cell", cell)
+    crowded = placed.groupBy("cell").agg((F.count("*") >= min_points).alias("crowded"))
+    points = stored(spark, placed.join(crowded, "cell"), "points")
+
+    others = points.select(F.col("cell").alias("near"), F.col("id").alias("other"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
+    km = haversine_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))
+    pairs = stored(spark, _near_cells(points.where("NOT crowded").select("id", "lat", "lon", "cell")).join(others, "near").select(
+        "id", "cell", "other", F.col("near").alias("other_cell"), km.alias("km")).where(F.col("km") <= radius_km), "pairs")
+    degree = pairs.groupBy("id").agg(F.count("*").alias("degree"))
+    status = stored(spark, points.join(degree, "id", "left").select(
+        "id", "lat", "lon", "at", "cell", "crowded", (F.col("crowded") | (F.coalesce("degree", F.lit(0)) >= min_points)).alias("is_core")), "status")
+
+    to_core = pairs.join(status.where("is_core").select(F.col("id").alias("other")), "other", "left_semi")
+    own = status.select("id", "is_core")
+    dense = status.where("crowded")
+    dense_cells = dense.select("cell").distinct()
+    touching = _near_cells(dense_cells).join(dense_cells.select(F.col("cell").alias("near")), "near").where("cell < near")
+    links = (
+        _linked_cells(spark, dense.select("cell", "at", "lat", "lon"), touching.select(F.col("cell").alias("a"), F.col("near").alias("b")), edge, chord, radius_km)
+        .unionByName(to_core.join(own.where("is_core"), "id", "left_semi").select(F.col("cell").alias("a"), F.col("other_cell").alias("b")))
+        .unionByName(status.where("is_core").select(F.col("cell").alias("a"), F.col("cell").alias("b")).distinct())
     )
-    return labelled.join(numbered, "_label", "left").select(
-        F.col("id").alias(id_col), F.coalesce(F.col("cluster_id"), F.lit(-1)).cast("int").alias("cluster_id"), "is_core"
+    groups = connected_components(spark, links).select(F.col("node").alias("cell"), "component")
+    nearest = to_core.join(own.where("NOT is_core"), "id", "left_semi").groupBy("id").agg(F.min_by("other_cell", F.struct("km", "other")).alias("core_cell"))
+    homes = status.join(nearest, "id", "left").select("id", "is_core", F.when(F.col("is_core"), F.col("cell")).otherwise(F.col("core_cell")).alias("cell"))
+    labelled = stored(spark, homes.join(groups, "cell", "left").select("id", "is_core", "component"), "labels")
+    sizes = labelled.where("component IS NOT NULL").groupBy("component").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    numbered = sizes.select("component", (F.row_number().over(Window.orderBy(F.col("size").desc(), "first")) - 1).alias("cluster_id"))
+    return labelled.join(numbered, "component", "left").select(
+        F.col("id").alias(id_col), F.coalesce("cluster_id", F.lit(-1)).cast("int").alias("cluster_id"), "is_core"
     )

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.functions.hashing import hex_prefix_bucket
+from signalworks.functions.hashing import digest_bucket
 from signalworks.operators.drift import numeric_psi
 from signalworks.operators.evaluation import confusion_by_threshold, ranking_quality, threshold_grid
 from signalworks.operators.publish import one_row, publish
@@ -37,12 +37,12 @@ CHAR_WEIGHT = 0.5
 def labelled_messages(spark: SparkSession, root: str) -> DataFrame:
     """Kept (first-of-group) lines with redacted text, label, split and shape features.
 
-    The split hashes the repeat group, so copies of a text never land in two
+    The split reads the repeat group's digest, so copies of a text never land in two
     splits: prefix mod 10 gives 0-6 train, 7 calibration, 8-9 test.
     """
     groups = message_normalize_dedup(spark, root).filter("keep").select("line_no", "label", "group_hash")
     red = message_pii_redaction(spark, root)
-    bucket = hex_prefix_bucket(F.col("group_hash"), 10)
+    bucket = digest_bucket(F.col("group_hash"), 10)
     split = F.when(bucket <= 6, F.lit("train")).when(bucket == 7, F.lit("calibration")).otherwise(F.lit("test"))
     return groups.join(red, "line_no").select(
         "line_no", split.alias("split"), (F.col("label") == "spam").cast("double").alias("y"), "redacted", *SHAPE_FEATURES

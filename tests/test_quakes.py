@@ -95,3 +95,20 @@ def test_cluster_summary_matches_members(spark, sf001):
     summary = qk.quake_cluster_summary(spark, sf001).collect()
     labels = qk.quake_dbscan_clusters(spark, sf001).filter("cluster_id >= 0").groupBy("cluster_id").count().collect()
     assert {r["cluster_id"]: r["events"] for r in summary} == {r["cluster_id"]: r["count"] for r in labels}
+
+
+def test_dbscan_matches_brute_force_on_crowded_neighbours(spark):
+    """Two crowded spots just within and just beyond the radius of a third, with copies and strays between them."""
+    import random
+
+    from signalworks.operators.geo import dbscan
+
+    rng = random.Random(4)
+    rows = []
+    for lat, lon in [(0.0, 0.0), (0.0, 0.44), (0.0, 0.91), (60.0, 179.99), (60.0, -179.95)]:
+        rows += [(lat + rng.gauss(0, 0.004), lon + rng.gauss(0, 0.004)) for _ in range(40)] + [(lat, lon)] * 10
+    rows += [(rng.uniform(-1.5, 1.5), rng.uniform(-1.5, 2.5)) for _ in range(80)]
+    points = [(f"p{i:03d}", la, lo) for i, (la, lo) in enumerate(rows)]
+    df = spark.createDataFrame(points, "id string, lat double, lon double")
+    got = {r["id"]: (r["cluster_id"], r["is_core"]) for r in dbscan(df, "id", "lat", "lon", 50.0, 5).collect()}
+    assert got == _dbscan({i: (la, lo) for i, la, lo in points}, 50.0, 5)
