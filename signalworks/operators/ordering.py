@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from signalworks.operators.stored import stored
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
@@ -169,8 +171,9 @@ def with_sums_before(df: DataFrame, by: list[str], value: str, columns: list[str
     group's smallest value and widen with the distance from it, so a few extreme
     values don't push the rest into one range. A group has at most 14 x
     ``ranges`` of them; only their sums are added up in one place. Null keys
-    form a group of their own.
+    form a group of their own. The table is stored first, as the plan reads it several times.
     """
+    df = stored(df.sparkSession, df, "sums")
     number = F.col(value).cast("double")
     finite = F.when(F.abs(number) < float("inf"), number)
     grouped = df.withColumn("_group", F.struct(F.lit(0), *by))

@@ -23,7 +23,10 @@ from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalworks.operators.publish import publish
+from signalworks.operators.stored import stored
 from signalworks.plans.films import POSITIVE, TOP_K, film_most_popular_baseline, rating_user_holdout
+from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
 FACTORS = 48
@@ -103,7 +106,9 @@ def latent_recommendations(spark: SparkSession, root: str, k: int = TOP_K, facto
 
 def film_latent_recommender(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen films per holdout user from the latent model, reranked for novelty."""
-    return latent_recommendations(spark, root)
+    recs = stored(spark, latent_recommendations(spark, root), "recommendations")
+    layers = {"recommendations": recs, "report": recommendation_report(spark, root, recs)}
+    return publish(spark, layers, run_dir(spark, "film_latent_recommender"), "recommendations")
 
 
 def recommendation_report(spark: SparkSession, root: str, recs: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, IDF, StandardScaler, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, ElementwiseProduct, HashingTF, IDF, StandardScaler, VectorAssembler
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ ALLOW_SPAM_SHARE = 0.01
 DEFAULT_BLOCK = 0.90
 DEFAULT_ALLOW = 0.10
 HASH_FEATURES = 1 << 15
+VOCABULARY = 1 << 15
+TERMS_PER_CLASS = 15
 REG_PARAM = 0.003
 SHAPE_FEATURES = ["length", "token_count", "digit_ratio", "upper_ratio", "pii_tokens"]
 SIGNAL_FEATURES = ["n_url", "n_email", "n_phone", "n_money", "n_caps_words"]
@@ -59,15 +61,15 @@ def labelled_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def _pipeline(reg_param: float = REG_PARAM, min_doc_freq: int = MIN_DOC_FREQ, use_chars: bool = True,
               char_weight: float = CHAR_WEIGHT) -> Pipeline:
-    """Hashed word and character TF-IDF (rare terms pruned) plus standardised shape and signal counts.
+    """Word and hashed character TF-IDF (rare terms pruned) plus standardised shape and signal counts.
 
     The character block is scaled by ``char_weight`` before the L2 penalty,
     so its many sparse grams cannot drown the word and shape signals.
     """
     text = ["x_w", "x_cw"] if use_chars else ["x_w"]
     stages = [
-        HashingTF(inputCol="words", outputCol="tf_w", numFeatures=HASH_FEATURES),
-        IDF(inputCol="tf_w", outputCol="x_w", minDocFreq=min_doc_freq),
+        CountVectorizer(inputCol="words", outputCol="tf_w", vocabSize=VOCABULARY, minDF=float(min_doc_freq)),
+        IDF(inputCol="tf_w", outputCol="x_w"),
     ]
     if use_chars:
         stages += [
@@ -90,6 +92,15 @@ class SpamModel:
     block: float
     allow: float
     platt: tuple[float, float]
+    terms: DataFrame
+
+
+def strongest_terms(spark: SparkSession, model) -> DataFrame:
+    """The words and word pairs that speak most for each class; a positive coefficient means spam."""
+    words = model.stages[0].vocabulary
+    ranked = sorted(zip((float(c) for c in model.stages[-1].coefficients.toArray()), words))
+    rows = [("ham", w, c) for c, w in ranked[:TERMS_PER_CLASS] if c < 0] + [("spam", w, c) for c, w in ranked[::-1][:TERMS_PER_CLASS] if c > 0]
+    return spark.createDataFrame(rows, "label string, term string, coefficient double")
 
 
 def _balanced_weights(train: DataFrame) -> DataFrame:
@@ -100,6 +111,19 @@ def _balanced_weights(train: DataFrame) -> DataFrame:
     return train.withColumn("w", F.when(F.col("y") == 1, F.lit(w_pos)).otherwise(F.lit(w_neg)))
 
 
+def _smoothed(cal: DataFrame) -> DataFrame:
+    """Each calibration row once per class, weighed by Platt's targets (n + 1) / (n + 2) for its own class of n rows.
+
+    With hard targets a set that the margin separates gives an endless slope, and all scores end at 0 or 1.
+    """
+    sizes = cal.groupBy("y").agg(((F.count("*") + 1) / (F.count("*") + 2)).alias("own"))
+    sides = F.array(
+        F.struct(F.col("y").alias("target"), F.col("own").alias("share")),
+        F.struct((1 - F.col("y")).alias("target"), (1 - F.col("own")).alias("share")),
+    )
+    return cal.join(F.broadcast(sizes), "y").select("margin", F.inline(sides))
+
+
 def choose_thresholds(cal: DataFrame, score: str = "p_spam", label: str = "y") -> tuple[float, float]:
     """Block at the lowest threshold with precision >= 0.95; allow below the highest with spam share <= 0.01."""
     table = confusion_by_threshold(cal, score, label, threshold_grid())
@@ -122,28 +146,31 @@ def train_spam_model(spark: SparkSession, root: str, **params) -> SpamModel:
     margin = vector_to_array(F.col("rawPrediction"))[1]
     scored = model.transform(data).select("line_no", "split", "y", margin.alias("margin"), *SHAPE_FEATURES)
     cal = scored.filter(F.col("split") == "calibration")
-    platt_fit = LogisticRegression(featuresCol="mf", labelCol="y", regParam=0.0).fit(
-        VectorAssembler(inputCols=["margin"], outputCol="mf").transform(cal)
+    platt_fit = LogisticRegression(featuresCol="mf", labelCol="target", weightCol="share", regParam=0.0).fit(
+        VectorAssembler(inputCols=["margin"], outputCol="mf").transform(_smoothed(cal))
     )
     a, b = float(platt_fit.coefficients[0]), float(platt_fit.intercept)
     scored = scored.withColumn("p_spam", F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("margin") + F.lit(b)))))
     block, allow = choose_thresholds(scored.filter(F.col("split") == "calibration"))
     decision = F.when(F.col("p_spam") >= block, F.lit("block")).when(F.col("p_spam") < allow, F.lit("allow")).otherwise(F.lit("review"))
-    return SpamModel(scored=scored.withColumn("decision", decision), block=block, allow=allow, platt=(a, b))
+    return SpamModel(scored=scored.withColumn("decision", decision), block=block, allow=allow, platt=(a, b), terms=strongest_terms(spark, model))
 
 
 def message_spam_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """Score every kept message: split, calibrated spam probability and triage decision."""
-    return train_spam_model(spark, root).scored.select("line_no", "split", "p_spam", "decision")
+    """Score every kept message: split, calibrated spam probability and triage decision; the test reports are published beside it."""
+    model = train_spam_model(spark, root)
+    layers = {"scored": model.scored.select("line_no", "split", "p_spam", "decision"), **spam_model_report(model)}
+    return publish(spark, layers, run_dir(spark, "message_spam_classifier"), "scored")
 
 
 def spam_model_report(model: SpamModel) -> dict[str, DataFrame]:
-    """Test ranking quality and shape-feature drift between train and test."""
+    """Test ranking quality, shape-feature drift between train and test, and the strongest terms per class."""
     test = model.scored.filter(F.col("split") == "test")
     both = model.scored.filter(F.col("split").isin("train", "test"))
     return {
         "test_quality": ranking_quality(test, "p_spam", "y"),
         "shape_drift": numeric_psi(both, SHAPE_FEATURES, F.col("split") == "train", bins=10, closed="right", floor=1e-6),
+        "strongest_terms": model.terms,
     }
 
 

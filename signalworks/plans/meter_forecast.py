@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalworks.operators.ordering import time_split
-from signalworks.operators.publish import write_layers
+from signalworks.operators.publish import read_layer, write_layers
 from signalworks.operators.stats import grouped_quantiles
 from signalworks.plans.meters import meter_gap_interpolation
 from signalworks.session import run_dir
@@ -132,10 +132,7 @@ def fit_forecast(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def meter_day_ahead_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Test hours with actual next-day load, prediction, 80% interval and persistence."""
-    scored, _ = fit_forecast(spark, root)
-    return scored.filter(F.col("split") == "test").select(
-        "meter_id", "hour", "actual", "prediction", "lower", "upper", "persistence"
-    )
+    return read_layer(spark, publish_meter_forecast(spark, root)["forecast"])
 
 
 def forecast_scorecard(test: DataFrame) -> DataFrame:

@@ -26,8 +26,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.operators.publish import write_layers
+from signalworks.operators.publish import read_layer, write_layers
 from signalworks.operators.stats import grouped_quantiles
+from signalworks.operators.stored import stored
 from signalworks.plans.page_views import SERIES_KEY, page_view_daily
 from signalworks.session import ensure_checkpoint_dir, run_dir
 
@@ -154,7 +155,7 @@ def roll_forward(recent: DataFrame, last: int, coef: np.ndarray, intercept: floa
 
 def page_view_recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Test-window and 14-day future forecasts with 80% intervals for every long enough series."""
-    return forecast(spark, root).select(*OUT_COLS)
+    return read_layer(spark, publish_page_view_forecast(spark, root)["forecast"])
 
 
 def forecast_scorecard(fc: DataFrame) -> DataFrame:
@@ -189,5 +190,5 @@ def interval_breaches(fc: DataFrame) -> DataFrame:
 def publish_page_view_forecast(spark: SparkSession, root: str, base: str | None = None) -> dict[str, str]:
     """Write the forecasts, the interval breaches and the scorecard."""
     base = base or run_dir(spark, "page_view_recursive_forecast")
-    fc = forecast(spark, root).checkpoint()
+    fc = stored(spark, forecast(spark, root), "page-view-forecast")
     return write_layers({"forecast": fc.select(*OUT_COLS), "breaches": interval_breaches(fc), "scorecard": forecast_scorecard(fc)}, base)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalworks.operators.ordering import time_split
-from signalworks.operators.publish import write_layers
+from signalworks.operators.publish import read_layer, write_layers
 from signalworks.operators.stats import grouped_median, grouped_quantiles, higher_quantile
 from signalworks.plans.service_requests import mature_requests, service_request_backoff_baseline
 from signalworks.session import run_dir
@@ -99,7 +99,7 @@ def fit_and_score(spark: SparkSession, root: str) -> DataFrame:
 
 def service_request_resolution_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Actual hours, p50, p90 and a calibrated upper bound for every test request."""
-    return fit_and_score(spark, root).filter(F.col("split") == "test").select("unique_key", "actual", "p50", "p90", "upper")
+    return read_layer(spark, publish_resolution_forecast(spark, root)["predictions"]).drop("level")
 
 
 def resolution_scorecard(spark: SparkSession, root: str, scored: DataFrame | None = None) -> DataFrame:
