@@ -3,8 +3,9 @@
 The standard library's streaming parser turns a page into lines, one per block.
 Lines with much text for their tags stand out; a Gaussian smooths the ratios
 over neighbouring lines, and those above a threshold form the content. The
-region that holds most of it is then returned whole, so that its headings and
-short paragraphs stay, while page furniture never enters.
+smallest region that holds all of it is then returned, so that headings and
+short paragraphs stay, while page furniture never enters. An <article> or <main>
+is such a region by itself.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ SIGMA = 1.0
 class Line(NamedTuple):
     text: str
     tags: int
+    linked: int
     path: tuple[int, ...]
     landmark: int
 
@@ -50,14 +52,16 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, int, str, int]] = [("", 0, "", 0)]
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = self.groups = 0
+        self.tags = self.groups = self.linked = 0
+        self.in_link = False
 
     def end_line(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.lines.append(Line(text, max(1, self.tags), tuple(group[1] for group in self.open), self.open[-1][3]))
+                self.lines.append(Line(text, max(1, self.tags), self.linked, tuple(group[1] for group in self.open), self.open[-1][3]))
                 self.tags = 0
             self.parts = []
+        self.linked, self.in_link = 0, False
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
@@ -74,6 +78,8 @@ class _Lines(HTMLParser):
                 self.open.append((tag, self.groups, hidden, landmark))
         elif tag == "br" and self.parts:
             self.parts.append(" ")
+        elif tag == "a":
+            self.in_link = any(name == "href" for name, _ in attrs)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -89,10 +95,13 @@ class _Lines(HTMLParser):
                     if self.open[at][0] == tag:
                         del self.open[at:]
                         break
+        elif tag == "a":
+            self.in_link = False
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.parts.append(data)
+            self.linked += len(data.strip()) * self.in_link
 
 
 def _is_furniture(tag: str, attrs: list, landmark: int) -> bool:
@@ -108,14 +117,35 @@ def _is_furniture(tag: str, attrs: list, landmark: int) -> bool:
     return False
 
 
-def content_lines(lines: list[Line]) -> np.ndarray:
-    """Which lines are content: smoothed text-to-tag ratio above its standard deviation."""
+def content_lines(lines: list[Line]) -> tuple[np.ndarray, float]:
+    """Which lines are content, and the threshold for that: the standard deviation of the smoothed text-to-tag ratios."""
     ratios = np.array([len(line.text) / line.tags for line in lines])
     reach = np.arange(-3, 4)
     kernel = np.exp(-(reach**2) / (2 * SIGMA**2))
     weight = np.convolve(np.ones(len(ratios)), kernel)[3:-3]
     smooth = np.convolve(ratios, kernel)[3:-3] / weight
-    return smooth >= min(smooth.std(), smooth.max())
+    threshold = min(smooth.std(), smooth.max())
+    return smooth >= threshold, threshold
+
+
+def link_lists(lines: list[Line], threshold: float) -> set[int]:
+    """Groups of several lines that are mostly links and have little text for their tags."""
+    totals: dict[int, np.ndarray] = {}
+    for line in lines:
+        totals[line.path[-1]] = totals.get(line.path[-1], 0) + np.array([1, len(line.text), line.tags, line.linked])
+    return {group for group, (count, size, tags, linked) in totals.items() if count > 1 and 2 * linked > size and size < threshold * tags}
+
+
+def around_content(lines: list[Line], content: np.ndarray) -> list[Line]:
+    """Lines of the smallest group around all content, without the groups at its edges that have none."""
+    paths = [line.path for line, good in zip(lines, content) if good]
+    common = paths[0]
+    while any(path[: len(common)] != common for path in paths):
+        common = common[:-1]
+    depth = len(common)
+    parts = {path[: depth + 1] for path in paths} | {common}
+    first, last = np.flatnonzero(content)[[0, -1]]
+    return [line for at, line in enumerate(lines) if line.path[:depth] == common and (first <= at <= last or line.path[: depth + 1] in parts)]
 
 
 def main_text(html: str) -> str:
@@ -127,16 +157,19 @@ def main_text(html: str) -> str:
     lines = parser.lines
     if not lines:
         return ""
-    content = content_lines(lines)
-    marked = any(line.landmark for line in lines)
+    content, threshold = content_lines(lines)
     mass: dict[int, int] = {}
     for line, good in zip(lines, content):
-        if good or marked:
-            region = line.landmark if marked else line.path[-1]
-            if region or not marked:
-                mass[region] = mass.get(region, 0) + len(line.text) * (1000 if good else 1)
-    best = max(mass, key=lambda region: (mass[region], -region))
-    return "\n".join(line.text for line in lines if best in line.path)
+        if line.landmark:
+            mass[line.landmark] = mass.get(line.landmark, 0) + len(line.text) * (1000 if good else 1)
+    if mass:
+        best = max(mass, key=lambda region: (mass[region], -region))
+        return "\n".join(line.text for line in lines if line.landmark == best)
+    lists = link_lists(lines, threshold)
+    listed = np.array([line.path[-1] in lists for line in lines])
+    if (content & ~listed).any():
+        lines, content = [line for line, link in zip(lines, listed) if not link], content[~listed]
+    return "\n".join(line.text for line in around_content(lines, content))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -27,6 +27,14 @@ def test_page_without_landmarks():
     assert main_text(page).split("\n") == ["Title", PROSE.strip(), PROSE.strip(), "Fin"]
 
 
+def test_article_over_several_groups():
+    links = "".join(f"<li><a href='/{at}'>go {at}</a></li>" for at in range(8))
+    parts = [f"<{tag}><h2>{tag}</h2><p>{PROSE}</p></{tag}>" for tag in ("section", "div", "blockquote")]
+    page = f"<body><div>Log in</div><ul>{links}</ul><div>{''.join(parts)}<ul><li>{PROSE}<li>Fin</ul></div><ul>{links}</ul></body>"
+    text = PROSE.strip()
+    assert main_text(page).split("\n") == ["section", text, "div", text, "blockquote", text, text, "Fin"]
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain words"), (4, "u", "<p"), (None, None, "<p>x</p>")]
     found = {row.page_id: row.text for row in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
