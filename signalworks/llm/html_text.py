@@ -5,7 +5,8 @@ Lines with much text for their tags stand out; a Gaussian smooths the ratios
 over neighbouring lines, and those above a threshold form the content. The
 smallest region that holds all of it is then returned, so that headings and
 short paragraphs stay, while page furniture never enters. An <article> or <main>
-is such a region by itself.
+is such a region by itself. Names of classes only hint at furniture: a group that
+holds most of a page's dense text stays whatever it is called.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ FURNITURE = frozenset(
 )
 #: These mark the page's own header and footer, but the heading of an article inside it.
 OUTER_FURNITURE = frozenset("header footer masthead".split())
+#: Readers' texts can be longer than the article, so their length does not make them the main text.
+DISCUSSION = frozenset("comment comments discussion disqus replies respond".split())
+#: Names such as "has-sidebar" tell about a group's surroundings, not about the group.
+SURROUNDINGS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_][\w-]*")
 SIGMA = 1.0
 
 
@@ -42,14 +47,16 @@ class Line(NamedTuple):
     linked: int
     path: tuple[int, ...]
     landmark: int
+    doubts: tuple[int, ...]
 
 
 class _Lines(HTMLParser):
-    """Collects a page's text lines; ``open`` holds (tag, number, hidden by, landmark) of each open group."""
+    """Collects a page's text lines; ``open`` holds (tag, number, hidden by, landmark, groups around it named like furniture) of each open group."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, str, int]] = [("", 0, "", 0)]
+        self.open: list[tuple[str, int, str, int, tuple[int, ...]]] = [("", 0, "", 0, ())]
+        self.discussions: set[int] = set()
         self.lines: list[Line] = []
         self.parts: list[str] = []
         self.tags = self.groups = self.linked = 0
@@ -58,7 +65,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.lines.append(Line(text, max(1, self.tags), self.linked, tuple(group[1] for group in self.open), self.open[-1][3]))
+                self.lines.append(Line(text, max(1, self.tags), self.linked, tuple(group[1] for group in self.open), *self.open[-1][3:]))
                 self.tags = 0
             self.parts = []
         self.linked, self.in_link = 0, False
@@ -68,14 +75,19 @@ class _Lines(HTMLParser):
         if tag in BLOCKS:
             self.end_line()
             if tag in GROUPS:
-                _, _, hidden, landmark = self.open[-1]
+                _, _, hidden, landmark, doubts = self.open[-1]
                 self.groups += 1
                 if tag in LANDMARKS:
                     hidden = "" if hidden == "form" else hidden
-                    landmark = landmark or self.groups
+                    if not landmark:
+                        landmark, doubts = self.groups, tuple(group for group in doubts if group in self.discussions)
                 elif not hidden:
-                    hidden = "form" if tag == "form" else "yes" if tag in NEVER_TEXT or tag == "header" and not landmark or _is_furniture(tag, attrs, landmark) else ""
-                self.open.append((tag, self.groups, hidden, landmark))
+                    hidden = "form" if tag == "form" else "yes" if tag in NEVER_TEXT or tag == "header" and not landmark or _is_invisible(tag, attrs) else ""
+                    if names := _furniture_names(tag, attrs, landmark):
+                        doubts += (self.groups,)
+                        if names & DISCUSSION:
+                            self.discussions.add(self.groups)
+                self.open.append((tag, self.groups, hidden, landmark, doubts))
         elif tag == "br" and self.parts:
             self.parts.append(" ")
         elif tag == "a":
@@ -104,17 +116,43 @@ class _Lines(HTMLParser):
             self.linked += len(data.strip()) * self.in_link
 
 
-def _is_furniture(tag: str, attrs: list, landmark: int) -> bool:
-    if tag in ("html", "body"):
-        return False
-    for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or "", re.I):
-            return True
-        if name in ("class", "id", "role") and value:
-            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-            if words & FURNITURE or not landmark and words & OUTER_FURNITURE:
-                return True
-    return False
+def _is_invisible(tag: str, attrs: list) -> bool:
+    return tag not in ("html", "body") and any(
+        name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and re.search(r"display\s*:\s*none", value or "", re.I)
+        for name, value in attrs
+    )
+
+
+def _furniture_names(tag: str, attrs: list, landmark: int) -> set[str]:
+    """Words in a group's class, id and role that mark page furniture."""
+    found: set[str] = set()
+    if tag not in ("html", "body"):
+        for name, value in attrs:
+            if name in ("class", "id", "role") and value:
+                words = set(re.findall(r"[a-z]+", SURROUNDINGS.sub("", re.sub(r"([a-z])([A-Z])", r"\1-\2", value).lower())))
+                found |= words & FURNITURE if landmark else words & (FURNITURE | OUTER_FURNITURE)
+    return found
+
+
+def without_furniture(lines: list[Line], discussions: set[int]) -> list[Line]:
+    """Lines outside the groups named like furniture, unless such a group holds most of the text above the threshold.
+
+    Discussions are kept only on pages that have no such text elsewhere.
+    """
+    if not any(line.doubts for line in lines):
+        return lines
+    threshold = content_lines(lines)[1]
+    dense = [len(line.text) * (len(line.text) >= threshold * line.tags) for line in lines]
+    mass: dict[int, int] = {}
+    for line, size in zip(lines, dense):
+        for group in line.doubts:
+            mass[group] = mass.get(group, 0) + size
+    main = {group for group, size in mass.items() if 2 * size > sum(dense)}
+    for kept in (main - discussions, main):
+        shown = [row for row in zip(lines, dense) if kept.issuperset(row[0].doubts)]
+        if any(size for _, size in shown):
+            break
+    return [line for line, _ in shown]
 
 
 def content_lines(lines: list[Line]) -> tuple[np.ndarray, float]:
@@ -154,7 +192,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = without_furniture(parser.lines, parser.discussions) if parser.lines else []
     if not lines:
         return ""
     content, threshold = content_lines(lines)

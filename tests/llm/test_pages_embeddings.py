@@ -35,6 +35,14 @@ def test_article_over_several_groups():
     assert main_text(page).split("\n") == ["section", text, "div", text, "blockquote", text, text, "Fin"]
 
 
+def test_names_of_classes_do_not_hide_the_article():
+    text = PROSE.strip()
+    inner = f"<h1>Title</h1><p>{PROSE}</p><div class=sidebar>Tags</div><div id=comments><p>{PROSE}</p><p>{PROSE}</p></div>"
+    for name in ("content has-sidebar", "noSidebar", "banner", "sidebar-left"):
+        for page in (f"<div class='{name}'><article>{inner}</article></div>", f"<article><div class='{name}'>{inner}</div></article>", f"<div class='{name}'>{inner}</div>"):
+            assert main_text(f"<body><div class=menu>Home</div>{page}</body>").split("\n") == ["Title", text], page
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain words"), (4, "u", "<p"), (None, None, "<p>x</p>")]
     found = {row.page_id: row.text for row in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
