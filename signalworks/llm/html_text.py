@@ -5,8 +5,9 @@ Lines with much text for their tags stand out; a Gaussian smooths the ratios
 over neighbouring lines, and those above a threshold form the content. The
 smallest region that holds all of it is then returned, so that headings and
 short paragraphs stay, while page furniture never enters. An <article> or <main>
-is such a region by itself. Names of classes only hint at furniture: a group that
-holds most of a page's dense text stays whatever it is called.
+is such a region by itself. Lists of links whose ratio is below the threshold are
+left out of both. Names of classes only hint at furniture: a group that holds most
+of a page's dense text stays whatever it is called.
 """
 
 from __future__ import annotations
@@ -200,14 +201,13 @@ def main_text(html: str) -> str:
     for line, good in zip(lines, content):
         if line.landmark:
             mass[line.landmark] = mass.get(line.landmark, 0) + len(line.text) * (1000 if good else 1)
-    if mass:
-        best = max(mass, key=lambda region: (mass[region], -region))
-        return "\n".join(line.text for line in lines if line.landmark == best)
+    best = max(mass, key=lambda region: (mass[region], -region), default=0)
     lists = link_lists(lines, threshold)
-    listed = np.array([line.path[-1] in lists for line in lines])
-    if (content & ~listed).any():
-        lines, content = [line for line, link in zip(lines, listed) if not link], content[~listed]
-    return "\n".join(line.text for line in around_content(lines, content))
+    inside = np.array([line.landmark == best for line in lines])
+    unlisted = inside & np.array([line.path[-1] not in lists for line in lines])
+    picked = unlisted if (unlisted & content).any() else inside
+    region = [line for line, pick in zip(lines, picked) if pick]
+    return "\n".join(line.text for line in (region if best else around_content(region, content[picked])))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ def test_names_of_classes_do_not_hide_the_article():
             assert main_text(f"<body><div class=menu>Home</div>{page}</body>").split("\n") == ["Title", text], page
 
 
+def test_link_lists_inside_an_article():
+    links = "".join(f"<li><a href='/{at}'>go {at}</a></li>" for at in range(8))
+    facts = "<ul><li>Flour<li>Salt</ul><table><tr><td><a href=/x>Bridge</a><td>2 m</table>"
+    text = PROSE.strip()
+    page = f"<article><h1>Title</h1><p>{PROSE}</p><div><ul>{links}</ul></div>{facts}<p>{PROSE}</p></article>"
+    assert main_text(page).split("\n") == ["Title", text, "Flour", "Salt", "Bridge", "2 m", text]
+    assert main_text(f"<main><ul>{links}</ul></main>").count("go") == 8
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain words"), (4, "u", "<p"), (None, None, "<p>x</p>")]
     found = {row.page_id: row.text for row in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
