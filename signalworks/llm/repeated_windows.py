@@ -8,6 +8,9 @@ smallest-hashed run of ``gram`` tokens, so equal windows have equal anchors.
    left alone; no repeated one is lost. The sketch has a fixed size.
 2. Neighbouring windows with the same anchor form a piece. Equal pieces are
    resolved within their batch; the others meet in shards dealt by anchor.
+   Anchors with very many pieces, such as those of a common line between ever
+   new neighbours, would overfill a shard: their windows are dealt one by one, by
+   a hash of the whole window, so that only equal ones meet.
 3. Each shard compares its windows exactly and returns the ranges that a
    document with a smaller id has too.
 """
@@ -28,6 +31,8 @@ CELL_BITS, BLOCK_BITS, ROWS = 27, 16, 2
 ROW_FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 CHUNK = 1 << 18
 ANCHORS_PER_SHARD = 1 << 20
+#: Every so many anchors one is sampled; an anchor sampled ``FREQUENT`` times (some 16,000 pieces) has its windows dealt one by one.
+SAMPLED, FREQUENT = 256, 64
 LAST_ID = (1 << 63) - 1
 
 
@@ -141,8 +146,15 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     return ((doc, text.as_py() or b"") for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)))
 
 
-def repeated_anchors(rows: DataFrame, windows: Windows) -> tuple[np.ndarray, int]:
-    """Bits of the sketch cells counted at least twice, and how many anchors there were."""
+class Sketch(NamedTuple):
+    """By row, the bits of the cells counted at least twice and the numbers of the cells with very many anchors."""
+
+    repeated: np.ndarray
+    frequent: list[np.ndarray]
+
+
+def repeated_anchors(rows: DataFrame, windows: Windows) -> tuple[Sketch, int]:
+    """Sketch of the anchors, and how many there were."""
 
     def count(batches):
         for batch in batches:
@@ -153,27 +165,45 @@ def repeated_anchors(rows: DataFrame, windows: Windows) -> tuple[np.ndarray, int
             if not found:
                 continue
             anchors = np.concatenate(found)
-            slots, blocks = [], []
+            slots, blocks, samples = [], [], []
+            offset = int(np.bitwise_xor.reduce(anchors) % np.uint64(SAMPLED))
             for row in range(ROWS):
                 at = np.sort(cells(anchors, row).astype(np.uint32))
+                sample = at[offset::SAMPLED]
                 at = at[np.append([True, True], at[2:] != at[:-2])[: len(at)]]
                 block = at >> BLOCK_BITS
                 cuts = np.flatnonzero(np.diff(block)) + 1
                 slots.append(block[np.append(0, cuts)].astype(np.int32) + (row << (CELL_BITS - BLOCK_BITS)))
                 blocks += [part.astype(np.uint16).tobytes() for part in np.split(at, cuts)]
+                bounds = np.searchsorted(sample >> BLOCK_BITS, block[np.append(0, cuts)], "right")[:-1]
+                samples += [part.astype(np.uint16).tobytes() for part in np.split(sample, bounds)]
             slot = np.concatenate(slots)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(blocks, pa.binary())], ["slot", "cells"])
+            yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(blocks, pa.binary()), pa.array(samples, pa.binary())], ["slot", "cells", "sample"])
 
     def merge(table: pa.Table) -> pa.Table:
         at = np.frombuffer(b"".join(table.column("cells").to_pylist()), np.uint16)
         bits = np.packbits(np.bincount(at, minlength=1 << BLOCK_BITS) > 1, bitorder="little").tobytes()
-        return pa.table({"slot": table.column("slot")[:1], "anchors": [len(at)], "bits": [bits]})
+        sample = np.frombuffer(b"".join(table.column("sample").to_pylist()), np.uint16)
+        frequent = np.flatnonzero(np.bincount(sample) >= FREQUENT).astype(np.uint16).tobytes()
+        return pa.table({"slot": table.column("slot")[:1], "anchors": [len(at)], "bits": [bits], "frequent": [frequent]})
 
-    merged = rows.mapInArrow(count, "slot int, cells binary").groupBy("slot").applyInArrow(merge, "slot int, anchors long, bits binary").toArrow()
+    counted = rows.mapInArrow(count, "slot int, cells binary, sample binary").groupBy("slot")
+    merged = counted.applyInArrow(merge, "slot int, anchors long, bits binary, frequent binary").toArrow()
     sketch = np.zeros((ROWS << (CELL_BITS - BLOCK_BITS), 1 << (BLOCK_BITS - 3)), np.uint8)
-    for slot, bits in zip(merged.column("slot").to_pylist(), merged.column("bits")):
+    frequent: list[list[np.ndarray]] = [[np.zeros(0, np.uint64)] for _ in range(ROWS)]
+    for slot, bits, many in zip(merged.column("slot").to_pylist(), merged.column("bits"), merged.column("frequent").to_pylist()):
         sketch[slot] = np.frombuffer(bits.as_buffer(), np.uint8)
-    return sketch.reshape(ROWS, -1), sum(merged.column("anchors").to_pylist()) // ROWS
+        row, block = divmod(slot, 1 << (CELL_BITS - BLOCK_BITS))
+        frequent[row].append(np.frombuffer(many, np.uint16).astype(np.uint64) + np.uint64(block << BLOCK_BITS))
+    return Sketch(sketch.reshape(ROWS, -1), [np.concatenate(parts) for parts in frequent]), sum(merged.column("anchors").to_pylist()) // ROWS
+
+
+def are_frequent(frequent: list[np.ndarray], anchors: np.ndarray) -> np.ndarray:
+    hit = np.full(len(anchors), all(map(len, frequent)))
+    if hit.any():
+        for row in range(ROWS):
+            hit &= np.isin(cells(anchors, row), frequent[row])
+    return hit
 
 
 def estimated_repeated(sketch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
@@ -184,10 +214,12 @@ def estimated_repeated(sketch: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     return hit
 
 
-def earlier_copies(content: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Whether equal content occurs under a smaller document id."""
-    order = np.lexsort((doc, content))
-    new = np.append(True, content[order][1:] != content[order][:-1])
+def earlier_copies(content: np.ndarray, doc: np.ndarray, second: np.ndarray | None = None) -> np.ndarray:
+    """Whether equal content, told by one hash or two, occurs under a smaller document id."""
+    order = np.lexsort((doc, content) if second is None else (doc, second, content))
+    new = np.append(True, content[order][1:] != content[order][:-1])[: len(doc)]
+    if second is not None:
+        new[1:] |= second[order][1:] != second[order][:-1]
     lowest = doc[order][np.flatnonzero(new)[np.cumsum(new) - 1]]
     later = np.empty(len(doc), bool)
     later[order] = doc[order] > lowest
@@ -203,6 +235,43 @@ def joined_ranges(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[
     return doc[first], start[first], np.maximum.reduceat(end, first) if len(first) else end
 
 
+def dealt_pieces(documents: DataFrame, windows: Windows, body: Callable[[Chunk, np.ndarray, np.ndarray], list], sketch: Sketch, shards: int) -> DataFrame:
+    """What each shard compares: pieces below ``shards``, single windows from there on, and settled ranges below zero."""
+    shared = documents.sparkSession.sparkContext.broadcast(sketch)
+
+    def deal(batches):
+        for batch in batches:
+            both = [_pieces(chunk, windows, shared.value, body) for chunk in chunks(_texts(batch), windows)]
+            if not both:
+                continue
+            for parts, single in ([pieces for pieces, _ in both], False), ([singles for _, singles in both], True):
+                doc, start, count, anchor, content = (np.concatenate([part[i] for part in parts]) for i in range(5))
+                if single:
+                    second = np.concatenate([part.body for part in parts])
+                    known = earlier_copies(content, doc, second)
+                else:
+                    bodies = [x for part in parts for x in part.body]
+                    known = earlier_copies(content, doc)
+                done = joined_ranges(doc[known], start[known], (start + count)[known])
+                if len(done[0]):
+                    yield _rows(-1 - (done[0] % shards), done[0], done[1], done[2])
+                left = np.flatnonzero(~known)
+                shard = (anchor[left] >> np.uint64(20)) % np.uint64(shards) + np.uint64(shards * single)
+                left = left[np.argsort(shard, kind="stable")]
+                shard = np.sort(shard)
+                for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(shard)) + 1):
+                    if len(some):
+                        at = left[some]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([int(shard[some[0]])], pa.int32())]
+                            + [pa.array([x.tobytes()]) for x in (doc[at], start[at].astype(np.uint32), count[at].astype(np.uint8), anchor[at], content[at])]
+                            + [pa.array([second[at].tobytes() if single else b"".join([bodies[i] for i in at])])],
+                            COLUMNS,
+                        )
+
+    return documents.mapInArrow(deal, "shard int, " + ", ".join(f"{name} binary" for name in COLUMNS[1:]))
+
+
 def repeated_ranges(
     spark: SparkSession, documents: DataFrame, windows: Windows,
     body: Callable[[Chunk, np.ndarray, np.ndarray], list], compare: Callable[[Pieces], tuple[np.ndarray, np.ndarray]],
@@ -215,31 +284,6 @@ def repeated_ranges(
     """
     sketch, anchors = repeated_anchors(documents, windows)
     shards = max(1, -(-anchors // ANCHORS_PER_SHARD)) * 4
-    shared = spark.sparkContext.broadcast(sketch)
-
-    def deal(batches):
-        for batch in batches:
-            parts = [_pieces(chunk, windows, shared.value, body) for chunk in chunks(_texts(batch), windows)]
-            if not parts:
-                continue
-            doc, start, count, anchor, content = (np.concatenate([part[i] for part in parts]) for i in range(5))
-            bodies = [x for part in parts for x in part.body]
-            known = earlier_copies(content, doc)
-            done = joined_ranges(doc[known], start[known], (start + count)[known])
-            yield _rows(-1 - (done[0] % shards), done[0], done[1], done[2])
-            left = np.flatnonzero(~known)
-            shard = (anchor[left] >> np.uint64(20)) % np.uint64(shards)
-            left = left[np.argsort(shard, kind="stable")]
-            shard = np.sort(shard)
-            for some in np.split(np.arange(len(left)), np.flatnonzero(np.diff(shard)) + 1):
-                if len(some):
-                    at = left[some]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([int(shard[some[0]])], pa.int32())]
-                        + [pa.array([x.tobytes()]) for x in (doc[at], start[at].astype(np.uint32), count[at].astype(np.uint8), anchor[at], content[at])]
-                        + [pa.array([b"".join([bodies[i] for i in at])])],
-                        COLUMNS,
-                    )
 
     def resolve(table: pa.Table) -> pa.Table:
         raw = {name: b"".join(table.column(name).to_pylist()) for name in COLUMNS[1:]}
@@ -247,6 +291,9 @@ def repeated_ranges(
         doc, start, count = pieces.doc, pieces.start.astype(np.int64), pieces.count.astype(np.int64)
         if table.column("shard")[0].as_py() < 0:
             ranges = doc, start, np.frombuffer(raw["body"], np.int64)
+        elif table.column("shard")[0].as_py() >= shards:
+            known = earlier_copies(pieces.content, doc, np.frombuffer(raw["body"], np.uint64))
+            ranges = joined_ranges(doc[known], start[known], start[known] + 1)
         else:
             known = earlier_copies(pieces.content, doc)
             piece, place = compare(pieces)
@@ -256,8 +303,7 @@ def repeated_ranges(
             )
         return pa.table(dict(zip(("id", "start", "end"), map(pa.array, ranges))))
 
-    dealt = documents.mapInArrow(deal, "shard int, " + ", ".join(f"{name} binary" for name in COLUMNS[1:]))
-    return stored(spark, dealt.groupBy("shard").applyInArrow(resolve, "id long, start long, end long"), "repeated-ranges")
+    return stored(spark, dealt_pieces(documents, windows, body, sketch, shards).groupBy("shard").applyInArrow(resolve, "id long, start long, end long"), "repeated-ranges")
 
 
 COLUMNS = ["shard", "doc", "start", "count", "anchor", "content", "body"]
@@ -276,13 +322,25 @@ def _rows(shard: np.ndarray, doc: np.ndarray, start: np.ndarray, end: np.ndarray
     )
 
 
-def _pieces(chunk: Chunk, windows: Windows, sketch: np.ndarray, body: Callable) -> Pieces:
+def _pieces(chunk: Chunk, windows: Windows, sketch: Sketch, body: Callable) -> tuple[Pieces, Pieces]:
+    """Pieces that may be repeated, and the single windows of those with a frequent anchor."""
     places, grams = anchored(chunk, windows)
     start, count, owner = runs(chunk, places)
     anchor = grams[places[start]]
-    kept = estimated_repeated(sketch, anchor)
+    kept = estimated_repeated(sketch.repeated, anchor)
     start, count, owner, anchor = start[kept], count[kept], owner[kept], anchor[kept]
     whole = rolling(chunk.values, windows.width)
+    many = are_frequent(sketch.frequent, anchor)
+    singles = _singles(chunk, windows, whole, start[many], count[many], owner[many])
+    start, count, owner, anchor = start[~many], count[~many], owner[~many], anchor[~many]
     with np.errstate(over="ignore"):
         content = mixed(whole[start] * np.uint64(ROW_FACTORS[1]) + whole[start + count - 1] + count.astype(np.uint64))
-    return Pieces(chunk.doc[owner], start - chunk.first[owner] + chunk.base[owner], count, anchor, content, body(chunk, start, count))
+    return Pieces(chunk.doc[owner], start - chunk.first[owner] + chunk.base[owner], count, anchor, content, body(chunk, start, count)), singles
+
+
+def _singles(chunk: Chunk, windows: Windows, whole: np.ndarray, start: np.ndarray, count: np.ndarray, owner: np.ndarray) -> Pieces:
+    """Each window of some pieces by itself, told by two hashes of all its tokens."""
+    at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+    owner = np.repeat(owner, count)
+    second = rolling(chunk.values, windows.width, ROW_FACTORS[1])[at] if len(at) else np.zeros(0, np.uint64)
+    return Pieces(chunk.doc[owner], at - chunk.first[owner] + chunk.base[owner], np.ones_like(at), whole[at], whole[at], second)

@@ -10,9 +10,10 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from signalworks.llm import byte_pairs, exact_dedup, fuse_filter, sequence_packing, simhash_groups, substring_dedup, suffix_dedup, toxicity
+from signalworks.llm import byte_pairs, exact_dedup, fuse_filter, repeated_windows, sequence_packing, simhash_groups, substring_dedup, suffix_dedup, toxicity
 
 SCHEMA = "doc_id long, text string, id string, shard int"
 
@@ -76,6 +77,25 @@ def test_repeated_words(spark, documents):
         assert bytes(found[doc].kept) == b" ".join(word for word, mark in zip(items, marks[doc]) if not mark)
 
 
+def test_common_line_between_new_neighbours_is_dealt_to_many_shards(spark, monkeypatch):
+    pick = random.Random(8)
+    noise = lambda: "".join(pick.choice("abcdefgh ") for _ in range(60))
+    line = "All rights to this text remain with the people who wrote it down."
+    rows = [(doc, noise() + line + noise()) for doc in range(600)]
+    documents = suffix_dedup.keyed(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).cache()
+    monkeypatch.setattr(repeated_windows, "SAMPLED", 4)
+    windows = repeated_windows.Windows(suffix_dedup.byte_tokens, 50)
+    sketch, _ = repeated_windows.repeated_anchors(documents, windows)
+    sizes = [
+        row.size for row in repeated_windows.dealt_pieces(documents, windows, suffix_dedup.piece_bytes, sketch, 64)
+        .where("shard >= 0").groupBy("shard").agg(F.sum(F.length("doc")).alias("size")).collect()
+    ]
+    assert len(sizes) > 50 and max(sizes) < 0.1 * sum(sizes)
+    marks = repeated([(doc, text.encode()) for doc, text in rows], 50)
+    found = suffix_dedup.without_repeats(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert {row.doc_id: row.n_removed for row in found} == {doc: sum(mark) for doc, mark in marks.items()}
+
+
 def test_bucket_pointers_part_exactly_the_different_strings():
     text = np.frombuffer(random.Random(1).randbytes(40).replace(b"\0", b"a") * 9 + b"b" * 200, np.uint8)
     starts = np.arange(len(text) - 50)
