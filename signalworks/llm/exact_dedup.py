@@ -123,9 +123,13 @@ def known_groups(spark: SparkSession, snapshot: Snapshot, groups: DataFrame, doc
     texts = needed.join(sides, "doc_id").select(
         "digest", "doc_id", normalised(F.col("text")).alias("body")
     )
+    unnamed = documents.where("doc_id is null").select(F.lit(None).cast("long").alias("doc_id"), normalised(F.col("text")).alias("body"))
+    unnamed = unnamed.withColumn("digest", F.unhex(F.sha2("body", 256))).join(matched.where("new_id is null").select("digest"), "digest", "left_semi")
+    texts = texts.unionByName(unnamed)
     texts = stored(spark, texts.where(F.unhex(F.sha2("body", 256)) == F.col("digest")), "matched-texts")
     right = texts.select("digest", F.col("doc_id").alias("keep_id"), F.col("body").alias("old_body"))
-    same = matched.join(texts.withColumnRenamed("doc_id", "new_id"), ["digest", "new_id"]).join(right, ["digest", "keep_id"])
+    left = texts.select(F.col("digest").alias("new_digest"), F.col("doc_id").alias("text_id"), "body")
+    same = matched.join(left, (F.col("digest") == F.col("new_digest")) & F.col("new_id").eqNullSafe(F.col("text_id"))).join(right, ["digest", "keep_id"])
     return same.where("body = old_body").select("digest", "new_copies", "keep_id", "old_copies").distinct()
 
 

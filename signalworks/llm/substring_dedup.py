@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.llm.repeated_windows import LAST_ID, Chunk, Pieces, Windows, mixed, repeated_ranges, rolling
+from signalworks.llm.repeated_windows import Chunk, Pieces, Windows, mixed, repeated_ranges, rolling
 from signalworks.llm.suffix_dedup import BYTE_VALUES, kept_parts, keyed, with_ranges
 from signalworks.sources.tables import read_table
 
@@ -71,7 +71,8 @@ def without_repeated_words(spark: SparkSession, documents: DataFrame) -> DataFra
 
     A word goes if a window of 50 consecutive words over it also starts in a
     document with a smaller ``doc_id``. Null texts have no words, a null ``doc_id``
-    counts as larger than all others; rows that repeat a ``doc_id`` must repeat its text.
+    counts as larger than all others, each different text with one as a document of
+    its own; rows that repeat a ``doc_id`` must repeat its text.
     """
     texts = keyed(documents)
     ranges = repeated_ranges(spark, texts, Windows(word_tokens, WIDTH, GRAM), window_hashes, repeated_windows)
@@ -82,11 +83,11 @@ def without_repeated_words(spark: SparkSession, documents: DataFrame) -> DataFra
             for doc, text, starts, ends in zip(*(column.to_pylist() for column in batch.columns)):
                 words = text.split()
                 kept = [word for a, b in kept_parts(len(words), list(zip(starts or [], ends or []))) for word in words[a:b]]
-                rows.append((None if doc == LAST_ID else doc, len(words), len(words) - len(kept), b" ".join(kept)))
+                rows.append((doc, len(words), len(words) - len(kept), b" ".join(kept)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])], NAMES)
 
-    return with_ranges(texts, ranges).select("id", "text", "starts", "ends").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")
+    return with_ranges(texts, ranges).select("doc_id", "text", "starts", "ends").mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")
 
 
 NAMES = ["doc_id", "n_words", "n_removed", "kept"]

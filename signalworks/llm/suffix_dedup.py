@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalworks.llm.repeated_windows import LAST_ID, Chunk, Pieces, Windows, repeated_ranges
@@ -120,11 +120,15 @@ def kept_parts(length: int, ranges: list[tuple[int, int]], width: int = WIDTH) -
     return left + [(at, length)] if at < length else left
 
 
+def row_key() -> Column:
+    """``doc_id``, or for a null one a number near the largest possible id that only rows with the same text share."""
+    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID) - F.shiftrightunsigned(F.xxhash64(text), 10))
+
+
 def keyed(documents: DataFrame) -> DataFrame:
-    """Documents as ``id`` and ``text`` bytes; a null id comes after all others and a null text is empty."""
-    return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")
-    )
+    """Documents as ``id``, ``text`` bytes and ``doc_id``; rows with a null ``doc_id`` come after all others and a null text is empty."""
+    return documents.select(row_key().alias("id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
 
 
 def with_ranges(documents: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -147,8 +151,8 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     A byte goes if a 50-byte string over it also starts in a document with a
     smaller ``doc_id``; matches never cross documents. Null texts count as empty, a
-    null ``doc_id`` as larger than all others; rows that repeat a ``doc_id`` must
-    repeat its text.
+    null ``doc_id`` as larger than all others, each different text with one as a
+    document of its own; rows that repeat a ``doc_id`` must repeat its text.
     """
 
     def cut(batches):
@@ -158,12 +162,12 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
                 left = kept_parts(len(text), list(zip(starts or [], ends or [])))
                 kept = b"".join(text[a:b] for a, b in left)
                 spans = len(left) + 1 - (left[0][0] == 0) - (left[-1][1] == len(text)) if left else int(bool(text))
-                rows.append((None if doc == LAST_ID else doc, len(text), len(text) - len(kept), spans, kept))
+                rows.append((doc, len(text), len(text) - len(kept), spans, kept))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])], NAMES)
 
     texts = keyed(documents)
-    return with_ranges(texts, repeated_passages(spark, texts)).select("id", "text", "starts", "ends").mapInArrow(
+    return with_ranges(texts, repeated_passages(spark, texts)).select("doc_id", "text", "starts", "ends").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
@@ -180,7 +184,7 @@ def with_shortened_texts(spark: SparkSession, documents: DataFrame) -> DataFrame
         return pd.Series([_shortened(*row) for row in zip(texts, starts, ends)], dtype=object)
 
     found = _by_document(repeated_passages(spark, keyed(documents))).select(*(F.col(name).alias(f"__{name}") for name in ("id", "starts", "ends")))
-    joined = documents.join(found, F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)) == F.col("__id"), "left")
+    joined = documents.join(found, row_key() == F.col("__id"), "left")
     text = F.when(F.col("__starts").isNull(), F.col("text")).otherwise(shorten("text", "__starts", "__ends"))
     size = F.char_length("text").cast("long")
     return joined.withColumn("text", text).select(*(size.alias(name) if name == "n_chars" else F.col(name) for name in documents.columns))

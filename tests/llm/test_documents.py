@@ -96,6 +96,19 @@ def test_common_line_between_new_neighbours_is_dealt_to_many_shards(spark, monke
     assert {row.doc_id: row.n_removed for row in found} == {doc: sum(mark) for doc, mark in marks.items()}
 
 
+def test_rows_without_id_are_documents_of_their_own(spark):
+    pick = random.Random(9)
+    known, clean, other = (" ".join(f"{pick.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, known), (2, "two"), (9, "nine"), (None, known), (None, clean), (None, other)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    for found in suffix_dedup.without_repeats(spark, documents), substring_dedup.without_repeated_words(spark, documents):
+        assert sorted(bytes(row.kept).decode() for row in found.collect() if row.doc_id is None) == sorted(["", clean, other])
+    shortened = suffix_dedup.with_shortened_texts(spark, documents).collect()
+    assert sorted(row.text for row in shortened if row.doc_id is None) == sorted(["", clean, other])
+    groups = exact_dedup.duplicate_groups(spark, documents).where("doc_id is null").collect()
+    assert sorted((row.keep_id or 0, row.group_size, row.kept) for row in groups) == [(0, 1, True), (0, 1, True), (1, 2, False)]
+
+
 def test_bucket_pointers_part_exactly_the_different_strings():
     text = np.frombuffer(random.Random(1).randbytes(40).replace(b"\0", b"a") * 9 + b"b" * 200, np.uint8)
     starts = np.arange(len(text) - 50)
