@@ -161,13 +161,35 @@ def duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def without_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return dropping(documents, duplicate_groups(spark, documents).where("NOT kept"))
+    """One row of every group of equal texts, with all its columns.
+
+    It has the group's smallest ``doc_id``; among several rows with that id any
+    one stays. Rows that share an id but not their text are judged separately,
+    and so are rows without an id: they stay only if no equal text has one.
+    """
+    groups = duplicate_groups(spark, documents).select("doc_id", F.col("digest").alias("mark"), "kept")
+    return survivors(spark, documents, groups, F.unhex(F.sha2(normalised(F.col("text")), 256)))
 
 
-def dropping(documents: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``documents`` without those whose ``doc_id`` is among the dropped."""
-    return documents.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*documents.columns)
+def survivors(spark: SparkSession, documents: DataFrame, verdicts: DataFrame, mark: Column) -> DataFrame:
+    """The documents whose ``doc_id`` and ``mark`` have a ``kept`` verdict, one row for each such pair.
+
+    ``verdicts`` holds a row for each document. ``mark`` tells apart texts under the
+    same id; it is only computed where an id is missing or repeated, so that the
+    other texts are left out by their id alone.
+    """
+    verdicts = stored(spark, verdicts, "verdicts")
+    ids = verdicts.groupBy("doc_id").agg((F.isnull("doc_id") | (F.count("*") > 1)).alias("shared"), F.count_if("kept").alias("stay"))
+    touched = stored(spark, ids.where("shared OR stay = 0").select(F.col("doc_id").alias("__doc_id"), "shared"), "touched-ids")
+    plain = documents.join(touched, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left_anti")
+    shared = touched.where("shared")
+    if shared.isEmpty():
+        return plain
+    pairs = verdicts.where("kept").select(F.col("doc_id").alias("__kept_id"), F.col("mark").alias("__kept_mark")).distinct()
+    marked = documents.join(shared, F.col("doc_id").eqNullSafe(F.col("__doc_id")), "left_semi").withColumn("__mark", mark)
+    same = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col("__mark") == F.col("__kept_mark"))
+    picked = marked.join(pairs, same, "left_semi").dropDuplicates(["doc_id", "__mark"])
+    return plain.unionByName(picked.select(*documents.columns))
 
 
 def exact_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

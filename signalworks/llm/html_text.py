@@ -25,8 +25,13 @@ from signalworks.sources.tables import read_table
 
 LANDMARKS = frozenset(["article", "main"])
 NEVER_TEXT = frozenset("head title script style noscript template svg math canvas iframe object audio video select button textarea nav footer aside dialog".split())
+#: These may stand inside a sentence and don't end it.
+INLINE = frozenset("title script style noscript template svg math canvas iframe object audio video select button textarea".split())
+#: Everything else ends a head whose end tag was left out.
+HEAD_PARTS = frozenset("head title base link meta style script noscript template".split())
 GROUPS = frozenset("html body div section header form fieldset ul ol dl table blockquote figure details td".split()) | LANDMARKS | NEVER_TEXT
-BLOCKS = GROUPS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr th pre hr address figcaption summary caption thead tbody tfoot center".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = GROUPS | HEADINGS | frozenset("p li dt dd tr th pre hr address figcaption summary caption thead tbody tfoot center".split())
 #: Words in class, id and role names that mark page furniture.
 FURNITURE = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
@@ -46,7 +51,8 @@ class Line(NamedTuple):
     text: str
     tags: int
     linked: int
-    path: tuple[int, ...]
+    level: int
+    group: int
     landmark: int
     doubts: tuple[int, ...]
 
@@ -57,38 +63,52 @@ class _Lines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, str, int, tuple[int, ...]]] = [("", 0, "", 0, ())]
+        self.parents = [0]
         self.discussions: set[int] = set()
         self.lines: list[Line] = []
         self.parts: list[str] = []
-        self.tags = self.groups = self.linked = 0
+        self.tags = self.linked = self.level = 0
         self.in_link = False
+        self.line_doubts: tuple[int, ...] = ()
 
     def end_line(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.lines.append(Line(text, max(1, self.tags), self.linked, tuple(group[1] for group in self.open), *self.open[-1][3:]))
+                _, group, _, landmark, doubts = self.open[-1]
+                self.lines.append(Line(text, max(1, self.tags), self.linked, self.level, group, landmark, doubts + self.line_doubts))
                 self.tags = 0
             self.parts = []
-        self.linked, self.in_link = 0, False
+        self.linked, self.level, self.in_link, self.line_doubts = 0, 0, False, ()
+
+    def new_group(self) -> int:
+        self.parents.append(self.open[-1][1])
+        return len(self.parents) - 1
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.tags += 1
+        if tag not in HEAD_PARTS and self.open[-1][0] == "head":
+            self.open.pop()
         if tag in BLOCKS:
-            self.end_line()
+            if tag not in INLINE:
+                self.end_line()
+            _, _, hidden, landmark, doubts = self.open[-1]
             if tag in GROUPS:
-                _, _, hidden, landmark, doubts = self.open[-1]
-                self.groups += 1
+                number = self.new_group()
                 if tag in LANDMARKS:
                     hidden = "" if hidden == "form" else hidden
                     if not landmark:
-                        landmark, doubts = self.groups, tuple(group for group in doubts if group in self.discussions)
+                        landmark, doubts = number, tuple(group for group in doubts if group in self.discussions)
                 elif not hidden:
                     hidden = "form" if tag == "form" else "yes" if tag in NEVER_TEXT or tag == "header" and not landmark or _is_invisible(tag, attrs) else ""
                     if names := _furniture_names(tag, attrs, landmark):
-                        doubts += (self.groups,)
+                        doubts += (number,)
                         if names & DISCUSSION:
-                            self.discussions.add(self.groups)
-                self.open.append((tag, self.groups, hidden, landmark, doubts))
+                            self.discussions.add(number)
+                self.open.append((tag, number, hidden, landmark, doubts))
+            else:
+                self.level = int(tag[1]) if tag in HEADINGS else 0
+                if not hidden and _furniture_names(tag, attrs, landmark):
+                    self.line_doubts = (self.new_group(),)
         elif tag == "br" and self.parts:
             self.parts.append(" ")
         elif tag == "a":
@@ -102,7 +122,8 @@ class _Lines(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
-            self.end_line()
+            if tag not in INLINE:
+                self.end_line()
             if tag in GROUPS:
                 for at in range(len(self.open) - 1, 0, -1):
                     if self.open[at][0] == tag:
@@ -171,20 +192,43 @@ def link_lists(lines: list[Line], threshold: float) -> set[int]:
     """Groups of several lines that are mostly links and have little text for their tags."""
     totals: dict[int, np.ndarray] = {}
     for line in lines:
-        totals[line.path[-1]] = totals.get(line.path[-1], 0) + np.array([1, len(line.text), line.tags, line.linked])
+        totals[line.group] = totals.get(line.group, 0) + np.array([1, len(line.text), line.tags, line.linked])
     return {group for group, (count, size, tags, linked) in totals.items() if count > 1 and 2 * linked > size and size < threshold * tags}
 
 
-def around_content(lines: list[Line], content: np.ndarray) -> list[Line]:
+def around_content(lines: list[Line], content: np.ndarray, parents: list[int]) -> list[Line]:
     """Lines of the smallest group around all content, without the groups at its edges that have none."""
-    paths = [line.path for line, good in zip(lines, content) if good]
-    common = paths[0]
-    while any(path[: len(common)] != common for path in paths):
-        common = common[:-1]
-    depth = len(common)
-    parts = {path[: depth + 1] for path in paths} | {common}
+    held = [0] * len(parents)
+    for line, good in zip(lines, content):
+        held[line.group] += int(good)
+    common = 0
+    for group in range(len(parents) - 1, 0, -1):
+        if held[group] == content.sum():
+            common = group
+            break
+        held[parents[group]] += held[group]
+    # The part of the common group in which each group lies; 0 outside of it. A group is numbered after its parent.
+    part = [0] * len(parents)
+    part[common] = common or -1
+    for group in range(common + 1, len(parents)):
+        part[group] = group if parents[group] == common else part[parents[group]]
+    parts = {part[line.group] for line, good in zip(lines, content) if good} | {part[common]}
     first, last = np.flatnonzero(content)[[0, -1]]
-    return [line for at, line in enumerate(lines) if line.path[:depth] == common and (first <= at <= last or line.path[: depth + 1] in parts)]
+    return [line for at, line in enumerate(lines) if part[line.group] and (first <= at <= last or part[line.group] in parts)]
+
+
+def without_bare_headings(kept: list[Line], lines: list[Line]) -> list[Line]:
+    """The kept lines without headings over nothing but lines that were left out, such as a list of related pages."""
+    stay = {id(line) for line in kept}
+    for at in range(len(lines) - 1, -1, -1):
+        level = lines[at].level
+        if level and id(lines[at]) in stay:
+            below = at + 1
+            while below < len(lines) and not 0 < lines[below].level <= level and id(lines[below]) not in stay:
+                below += 1
+            if below > at + 1 and (below == len(lines) or 0 < lines[below].level <= level):
+                stay.discard(id(lines[at]))
+    return [line for line in kept if id(line) in stay] or kept
 
 
 def main_text(html: str) -> str:
@@ -204,14 +248,20 @@ def main_text(html: str) -> str:
     best = max(mass, key=lambda region: (mass[region], -region), default=0)
     lists = link_lists(lines, threshold)
     inside = np.array([line.landmark == best for line in lines])
-    unlisted = inside & np.array([line.path[-1] not in lists for line in lines])
+    unlisted = inside & np.array([line.group not in lists for line in lines])
     picked = unlisted if (unlisted & content).any() else inside
     region = [line for line, pick in zip(lines, picked) if pick]
-    return "\n".join(line.text for line in (region if best else around_content(region, content[picked])))
+    kept = region if best else around_content(region, content[picked], parser.parents)
+    # Only lines of the same landmark can stand below a heading.
+    near = [line for line in parser.lines if line.landmark == best]
+    return "\n".join(line.text for line in without_bare_headings(kept, near))
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of every page; a null page has empty text."""
+    """``page_id``, ``url`` and the main ``text`` of every page; a null page has empty text.
+
+    Each row is read on its own, so repeated rows give repeated results; other columns are not read.
+    """
 
     def extract(batches):
         for batch in batches:

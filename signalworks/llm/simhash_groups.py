@@ -13,12 +13,13 @@ from __future__ import annotations
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.llm.exact_dedup import dropping
+from signalworks.llm.exact_dedup import survivors
 from signalworks.operators.components import connected_components
 from signalworks.operators.stored import stored
 from signalworks.sources.tables import read_table
@@ -152,7 +153,7 @@ def local_groups(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def near_groups(spark: SparkSession, documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest reachable ``doc_id``.
+    """One row per document: ``doc_id``, ``fingerprint``, ``component_id`` (the smallest reachable ``doc_id``) and ``root`` (a fingerprint that names the group).
 
     Documents link if their fingerprints differ in at most ``max_bits`` bits. Texts
     without words (null, empty) have fingerprint 0 and link like any other. Repeated
@@ -167,8 +168,8 @@ def near_groups(spark: SparkSession, documents: DataFrame, shingle_words: int =
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root")
     )
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(rooted.join(named, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+    return prints.join(rooted.join(named, "root").select("fingerprint", "component_id", "root"), "fingerprint").select(
+        "doc_id", "fingerprint", "component_id", "root"
     )
 
 
@@ -200,8 +201,21 @@ def _links(spark: SparkSession, distinct: DataFrame, max_bits: int) -> DataFrame
 
 
 def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every group, with all its columns."""
-    return dropping(documents, near_groups(spark, documents).where("doc_id <> component_id"))
+    """One document of every group, with all its columns: the one with the smallest ``doc_id``.
+
+    Among rows that share this id, the one with the smallest fingerprint stays.
+    Documents without an id stay only where their whole group has none.
+    """
+
+    @F.pandas_udf("long")
+    def mark(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(text or b"") for text in texts], np.uint64).view(np.int64))
+
+    rows = stored(spark, near_groups(spark, documents), "near-groups")
+    first = rows.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "fingerprint")).alias("first"))
+    kept = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("fingerprint") == F.col("first.fingerprint"))
+    verdicts = rows.join(first, "root").select("doc_id", F.col("fingerprint").alias("mark"), kept.alias("kept"))
+    return survivors(spark, documents, verdicts, mark(F.col("text").cast("binary")))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,28 @@ def test_link_lists_inside_an_article():
     assert main_text(f"<main><ul>{links}</ul></main>").count("go") == 8
 
 
+def test_left_out_head_end_and_inline_icons():
+    text = PROSE.strip()
+    for head in ("<head><title>No</title><body>", "<head><meta charset=utf-8><title>No</title>", "<head><title>No</title></head><body>"):
+        assert main_text(f"<html>{head}<article><h1>Yes</h1><p>{PROSE}</p></article>") == f"Yes\n{text}"
+    page = f"<article><p>Press <svg><title>x</title><path d=''/></svg> or <button>go</button> to <i>leave</i>.</p><p>{PROSE}</article>"
+    assert main_text(page) == f"Press or to leave.\n{text}"
+
+
+def test_marked_lines_and_headings_over_left_out_lists():
+    links = "".join(f"<li><a href='/{at}'>go {at}</a></li>" for at in range(8))
+    text = PROSE.strip()
+    page = f"""<article><h1>Title</h1><p class="ad">Buy now</p><p>{PROSE}</p><h2>Part</h2><h3>Detail</h3><p>{PROSE}</p>
+    <p class=share>Share this</p><h2>Related</h2><ul>{links}</ul></article>"""
+    assert main_text(page).split("\n") == ["Title", text, "Part", "Detail", text]
+    assert main_text("<article><h1>Only a title</h1></article>") == "Only a title"
+
+
+def test_very_deep_pages_stay_cheap():
+    page = "<body>" + "".join(f"<div><p>{PROSE}" for _ in range(5000))
+    assert main_text(page).count("\n") == 4999
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "plain words"), (4, "u", "<p"), (None, None, "<p>x</p>")]
     found = {row.page_id: row.text for row in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
