@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from signalworks.operators.contracts import gate_rows, gates_passed
+from signalworks.operators.stored import stored
 
 
 def write_layer(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> str:
@@ -21,6 +24,20 @@ def write_layers(layers: Mapping[str, DataFrame], base: str) -> dict[str, str]:
     return {name: write_layer(df, f"{base}/{name}") for name, df in layers.items()}
 
 
+def publish_checked(spark: SparkSession, frame: DataFrame, base: str, name: str, checks: Sequence[tuple[str, Column, Column]]) -> dict[str, str]:
+    """Publish ``frame`` as layer ``name`` only if it passes every check; returns the paths of what was written.
+
+    The table is computed once into the working folder and checked there, so a
+    table that fails never appears below ``base``. The outcome of each check is
+    always written, as layer ``gates``.
+    """
+    candidate = stored(spark, frame, f"{name}-candidate")
+    paths = write_layers({"gates": gate_rows(checks, candidate)}, base)
+    if gates_passed(spark.read.parquet(paths["gates"])):
+        paths.update(write_layers({name: candidate}, base))
+    return paths
+
+
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalworks.operators.publish import write_layers
+from signalworks.operators.publish import publish_checked, write_layers
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
@@ -74,7 +74,7 @@ def film_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_film_ratings(spark: SparkSession, root: str, base: str | None = None) -> dict[str, str]:
-    """Quarantine orphan and out-of-range ratings, gate on referential integrity, write gold."""
+    """Quarantine orphan and out-of-range ratings, then write gold if every valid rating belongs to exactly one of its films."""
     base = base or run_dir(spark, "film_rating_product")
     checked = rating_reference_check(spark, root)
     reason = F.when(F.col("orphan"), F.lit("orphan_film")).when(
@@ -82,12 +82,12 @@ def publish_film_ratings(spark: SparkSession, root: str, base: str | None = None
     )
     quarantine = checked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     paths = write_layers({"quarantine": quarantine}, base)
-    gold = film_features(spark, root)
-    paths.update(write_layers({"gold": gold}, base))
-    integrity = spark.read.parquet(paths["gold"]).agg(F.sum("n_ratings")).first()[0] == valid_ratings(spark, root).count()
-    if not integrity:
-        del paths["gold"]
-    return paths
+    rated, films = valid_ratings(spark, root).count(), read_table(spark, root, "films").count()
+    checks = [
+        ("one_row_per_film", (F.count(F.lit(1)) == films) & (F.count_distinct("film_id") == films), F.count(F.lit(1))),
+        ("referential_integrity", F.coalesce(F.sum("n_ratings"), F.lit(0)) == rated, F.sum("n_ratings")),
+    ]
+    return paths | publish_checked(spark, film_features(spark, root), base, "gold", checks)
 
 
 def film_rating_product(spark: SparkSession, root: str) -> DataFrame:

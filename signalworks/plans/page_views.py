@@ -7,15 +7,14 @@ key (smallest ``delivery_seq``) is the event and every later one is a replay.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalworks.functions.timeparse import compact_hour_stamp, hours_between
-from signalworks.operators.contracts import all_failed_rules, gate_rows, gates_passed
+from signalworks.operators.contracts import all_failed_rules
 from signalworks.operators.ordering import ordered_digest, prior_running_max
-from signalworks.operators.publish import write_layers
+from signalworks.operators.publish import publish_checked, write_layers
+from signalworks.operators.stored import stored
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
@@ -59,7 +58,11 @@ def ranked_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def page_view_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery that breaks the feed contract, with all violated rules in rule order."""
-    return ranked_deliveries(spark, root).filter(F.col("reasons").isNotNull()).select("delivery_seq", "batch_id", "reasons")
+    return _quarantined(ranked_deliveries(spark, root))
+
+
+def _quarantined(ranked: DataFrame) -> DataFrame:
+    return ranked.filter(F.col("reasons").isNotNull()).select("delivery_seq", "batch_id", "reasons")
 
 
 def page_view_events(spark: SparkSession, root: str) -> DataFrame:
@@ -77,12 +80,12 @@ def page_view_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_view_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily product: one row per key whose first delivery is valid."""
+    """Daily product: one row per event key whose first delivery is valid; stamps of one day that differ in the hour stay apart."""
     return (
         page_view_events(spark, root)
         .filter(F.col("first.content_ok"))
         .select(
-            *SERIES_KEY,
+            *EVENT_KEY,
             F.to_date(F.col("first.event_time")).alias("day"),
             F.col("first.views").alias("views"),
             "deliveries",
@@ -131,9 +134,11 @@ def page_view_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 def page_view_batch_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival batch: volume, distinct events, acceptance, replays across batches, late rows, time range, digest."""
-    ranked = ranked_deliveries(spark, root)
-    audit = page_view_watermark_audit(spark, root).select("delivery_seq", "is_late")
-    rows = ranked.join(audit, "delivery_seq", "left")
+    return _batch_ledger(ranked_deliveries(spark, root), page_view_watermark_audit(spark, root))
+
+
+def _batch_ledger(ranked: DataFrame, audit: DataFrame) -> DataFrame:
+    rows = ranked.join(audit.select("delivery_seq", "is_late"), "delivery_seq", "left")
     counts = rows.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_distinct(*[F.col(c) for c in EVENT_KEY]).alias("unique_events"),
@@ -143,7 +148,7 @@ def page_view_batch_ledger(spark: SparkSession, root: str) -> DataFrame:
         F.min("event_time").alias("min_event_time"),
         F.max("event_time").alias("max_event_time"),
     )
-    digests = ordered_digest(read_table(spark, root, "page_views"), "batch_id", "delivery_seq", "delivery_seq", ",")
+    digests = ordered_digest(ranked, "batch_id", "delivery_seq", "delivery_seq", ",")
     return counts.join(digests, "batch_id", "left").select(
         "batch_id", "deliveries", "unique_events", "accepted", "replays", "late", "min_event_time", "max_event_time", "digest"
     )
@@ -181,9 +186,10 @@ def page_view_lag_features(spark: SparkSession, root: str) -> DataFrame:
     """Calendar-day lags, a lagged difference and a trailing mean per series; incomplete rows dropped.
 
     Lags align by date (range frames on the day number), so a missing day
-    gives a null lag rather than borrowing an older row.
+    gives a null lag rather than borrowing an older row. A day with several
+    stamps counts once, with the sum of their views.
     """
-    daily = page_view_daily(spark, root).withColumn("day_no", F.unix_date("day"))
+    daily = page_view_daily(spark, root).groupBy(*SERIES_KEY, "day").agg(F.sum("views").alias("views")).withColumn("day_no", F.unix_date("day"))
     w = Window.partitionBy(*SERIES_KEY).orderBy("day_no")
 
     def at(offset: int):
@@ -203,58 +209,40 @@ def page_view_lag_features(spark: SparkSession, root: str) -> DataFrame:
     return feats.dropna(subset=["lag_1", "lag_7", "lag_14", "diff_1", "roll_mean_7"])
 
 
-@dataclass
-class PageViewProduct:
-    """Lazy layers of the page-view data product."""
-
-    silver: DataFrame
-    quarantine: DataFrame
-    ledger: DataFrame
-    watermark: DataFrame
-    reconciliation: DataFrame
-    gates: DataFrame
-
+def publish_page_view_product(spark: SparkSession, root: str, base: str | None = None) -> dict[str, str]:
+    """Write quarantine, ledger, late rows, reconciliation and gates, and the silver table if all gates pass.
 
-def build_page_view_product(spark: SparkSession, root: str) -> PageViewProduct:
-    ranked = ranked_deliveries(spark, root)
+    Accepted deliveries are counted by their rules, the silver rows by event key:
+    both numbers must agree, and all deliveries must be accounted for.
+    """
+    base = base or run_dir(spark, "page_view_product")
+    ranked = stored(spark, ranked_deliveries(spark, root), "ranked-deliveries")
+    late = stored(spark, page_view_watermark_audit(spark, root), "watermark-audit")
     disposition = (
         F.when(F.col("delivery_rank") > 1, F.lit("replay"))
         .when(F.col("reasons").isNull(), F.lit("accepted"))
         .otherwise(F.lit("rejected"))
     )
-    recon = ranked.groupBy(disposition.alias("disposition")).agg(F.count(F.lit(1)).alias("rows"))
-    silver = page_view_daily(spark, root)
-    gates = gate_rows(
-        [
-            ("volume", F.count(F.lit(1)) > 0, F.count(F.lit(1))),
-            ("non_negative_views", F.coalesce(F.min("views") >= 0, F.lit(True)), F.min("views")),
-        ],
-        silver,
-    )
-    return PageViewProduct(
-        silver=silver,
-        quarantine=page_view_quarantine(spark, root),
-        ledger=page_view_batch_ledger(spark, root),
-        watermark=page_view_watermark_audit(spark, root).filter("is_late"),
-        reconciliation=recon,
-        gates=gates,
-    )
-
-
-def publish_page_view_product(spark: SparkSession, root: str, base: str | None = None) -> dict[str, str]:
-    """Write all layers; the silver layer is withheld when a gate fails or deliveries do not reconcile."""
-    product = build_page_view_product(spark, root)
-    base = base or run_dir(spark, "page_view_product")
     paths = write_layers(
-        {"quarantine": product.quarantine, "ledger": product.ledger, "late_rows": product.watermark,
-         "reconciliation": product.reconciliation, "gates": product.gates},
+        {
+            "quarantine": _quarantined(ranked),
+            "ledger": _batch_ledger(ranked, late),
+            "late_rows": late.filter("is_late"),
+            "reconciliation": ranked.groupBy(disposition.alias("disposition")).agg(F.count(F.lit(1)).alias("rows")),
+        },
         base,
     )
-    recon = {r["disposition"]: r["rows"] for r in spark.read.parquet(paths["reconciliation"]).collect()}
-    total = read_table(spark, root, "page_views").count()
-    if sum(recon.values()) == total and gates_passed(spark.read.parquet(paths["gates"])):
-        paths.update(write_layers({"silver": product.silver}, base))
-    return paths
+    counts = {r["disposition"]: r["rows"] for r in spark.read.parquet(paths["reconciliation"]).collect()}
+    not_accepted = counts.get("replay", 0) + counts.get("rejected", 0)
+    source = read_table(spark, root, "page_views").count()
+    rows = F.count(F.lit(1))
+    checks = [
+        ("volume", rows > 0, rows),
+        ("reconciled", rows + not_accepted == source, rows + not_accepted),
+        ("all_deliveries_of_an_event", F.sum("deliveries") <= source, F.sum("deliveries")),
+        ("non_negative_views", F.min("views") >= 0, F.min("views")),
+    ]
+    return paths | publish_checked(spark, page_view_daily(spark, root), base, "silver", checks)
 
 
 def page_view_daily_product(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +278,7 @@ WITH d AS (
          count(*) OVER (PARTITION BY {_KEY}) AS n
   FROM page_views
 )
-SELECT project, article, access, agent, CAST({_EVENT_TIME} AS DATE) AS day, views, CAST(n AS INTEGER) AS deliveries
+SELECT {_KEY}, CAST({_EVENT_TIME} AS DATE) AS day, views, CAST(n AS INTEGER) AS deliveries
 FROM d
 WHERE rn = 1 AND granularity = 'daily' AND coalesce({_TS_OK}, false) AND views IS NOT NULL AND views >= 0
 """
@@ -353,7 +341,7 @@ FROM a
 """
 
 PAGE_VIEW_LAG_FEATURES_SQL = f"""
-WITH s AS (SELECT project, article, access, agent, day, views FROM ({PAGE_VIEW_DAILY_SQL})),
+WITH s AS (SELECT project, article, access, agent, day, CAST(sum(views) AS BIGINT) AS views FROM ({PAGE_VIEW_DAILY_SQL}) GROUP BY ALL),
 r AS (
   SELECT s.project, s.article, s.access, s.agent, s.day, avg(x.views) AS m, count(x.views) AS c
   FROM s JOIN s x ON x.project = s.project AND x.article = s.article AND x.access = s.access AND x.agent = s.agent

@@ -16,7 +16,7 @@ from signalworks.functions.timeparse import hours_between
 from signalworks.operators.contracts import first_failed_rule
 from signalworks.operators.drift import categorical_psi
 from signalworks.operators.ordering import bucketed_row_number
-from signalworks.operators.publish import write_layers
+from signalworks.operators.publish import publish_checked, write_layers
 from signalworks.operators.stats import grouped_median
 from signalworks.operators.survival import kaplan_meier, survival_quantile
 from signalworks.session import run_dir
@@ -83,7 +83,11 @@ def service_request_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_service_requests(spark: SparkSession, root: str, base: str | None = None) -> dict[str, str]:
-    """Write silver, quarantine (first failed rule) and reconciliation; withhold silver if counts disagree."""
+    """Write quarantine (first failed rule), reconciliation and gates, and the silver table if all gates pass.
+
+    The rows of the finished tables and the superseded deliveries must add up to
+    the rows of the source.
+    """
     base = base or run_dir(spark, "service_request_product")
     classified = classified_requests(spark, root)
     recon = classified.agg(
@@ -97,17 +101,15 @@ def publish_service_requests(spark: SparkSession, root: str, base: str | None =
         {"quarantine": classified.filter(F.col("reason").isNotNull()).drop("deliveries"), "reconciliation": recon},
         base,
     )
-    r = spark.read.parquet(paths["reconciliation"]).first()
-    silver = service_request_table(spark, root)
-    gates_ok = r["input_rows"] == r["current"] + r["superseded"] and r["valid"] > 0
-    if gates_ok:
-        paths.update(write_layers({"silver": silver}, base))
-        domain = spark.read.parquet(paths["silver"]).agg(
-            F.coalesce(F.bool_and(F.col("duration_hours").isNull() | F.col("duration_hours").between(0, MAX_DURATION_HOURS)), F.lit(True))
-        ).first()[0]
-        if not domain:
-            del paths["silver"]
-    return paths
+    source = read_table(spark, root, "service_requests").count()
+    elsewhere = spark.read.parquet(paths["quarantine"]).count() + (spark.read.parquet(paths["reconciliation"]).first()["superseded"] or 0)
+    rows, duration = F.count(F.lit(1)), F.col("duration_hours")
+    checks = [
+        ("volume", rows > 0, rows),
+        ("reconciled", rows + elsewhere == source, rows + elsewhere),
+        ("duration_domain", F.bool_and(duration.isNull() | duration.between(0, MAX_DURATION_HOURS)), F.max(duration)),
+    ]
+    return paths | publish_checked(spark, service_request_table(spark, root), base, "silver", checks)
 
 
 def service_request_product(spark: SparkSession, root: str) -> DataFrame:

@@ -24,3 +24,10 @@ def test_product_publishes(spark, odd, tmp_path):
     assert "gold" in paths
     reasons = {r["reason"] for r in spark.read.parquet(paths["quarantine"]).select("reason").distinct().collect()}
     assert reasons <= {"orphan_film", "rating_out_of_range"} and reasons
+
+
+def test_features_that_lost_ratings_are_withheld(spark, odd, tmp_path, monkeypatch):
+    whole = fm.film_features
+    monkeypatch.setattr(fm, "film_features", lambda *given: whole(*given).where("n_ratings = 0"))
+    paths = fm.publish_film_ratings(spark, odd, str(tmp_path / "run"))
+    assert "gold" not in paths and not (tmp_path / "run" / "gold").exists()

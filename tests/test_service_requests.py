@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from signalworks.plans import service_requests as sr
 from tests.oracle import assert_matches
@@ -41,3 +42,15 @@ def test_product_publishes(spark, odd, tmp_path):
     r = spark.read.parquet(paths["reconciliation"]).first()
     assert r["input_rows"] == r["current"] + r["superseded"]
     assert_matches(spark.read.parquet(paths["silver"]), sr.SERVICE_REQUEST_PRODUCT_SQL, odd)
+
+
+@pytest.mark.parametrize("fault,check", [
+    (lambda rows: rows.withColumn("duration_hours", F.lit(5000.0)), "duration_domain"),
+    (lambda rows: rows.where("agency < 'D'"), "reconciled"),
+])
+def test_silver_that_fails_a_gate_is_withheld(spark, odd, tmp_path, monkeypatch, fault, check):
+    whole = sr.service_request_table
+    monkeypatch.setattr(sr, "service_request_table", lambda *given: fault(whole(*given)))
+    paths = sr.publish_service_requests(spark, odd, str(tmp_path / "run"))
+    assert "silver" not in paths and not (tmp_path / "run" / "silver").exists()
+    assert [row.check_name for row in spark.read.parquet(paths["gates"]).where("NOT passed").collect()] == [check]
