@@ -11,10 +11,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalworks.operators.linkage import average_linkage
 from signalworks.operators.publish import publish
+from signalworks.operators.runs import current_runs
 from signalworks.operators.stored import stored
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
@@ -27,6 +31,10 @@ WEIGHT_DATES = 60
 REGIME_MIN_DATES = 60
 CALM, STRESS = 0.35, 0.80
 LINKED_CORRELATION = 0.5
+GROUPS = 3
+CURRENCY_GROUP = pa.schema([
+    ("market", pa.string()), ("currency", pa.string()), ("group_no", pa.int32()), ("group_size", pa.int32()), ("mean_correlation", pa.float64())
+])
 
 
 def aligned_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +143,71 @@ def return_correlations(aligned: DataFrame) -> DataFrame:
     )
 
 
+def currency_groups(aligned: DataFrame, groups: int = GROUPS) -> DataFrame:
+    """Currencies of each market that move together, by average linkage of 1 - correlation of their returns.
+
+    Correlations are computed for all markets at once; one task then joins the
+    currencies of one market, of which there are at most a few hundred.
+    """
+    returns = aligned.where("log_return IS NOT NULL")
+    pairs = return_correlations(returns).select("market", "currency", "other_currency", "correlation")
+    alone = returns.select("market", "currency").distinct().withColumns({"other_currency": F.col("currency"), "correlation": F.lit(None).cast("double")})
+
+    def join_up(table: pa.Table) -> pa.Table:
+        market = table.column("market")[0].as_py()
+        left, right, found = (table.column(name).to_pylist() for name in ("currency", "other_currency", "correlation"))
+        names = sorted(set(left))
+        at = {name: place for place, name in enumerate(names)}
+        distances = np.ones((len(names), len(names)))
+        for a, b, correlation in zip(left, right, found):
+            if correlation is not None and correlation == correlation:
+                distances[at[a], at[b]] = distances[at[b], at[a]] = 1 - correlation
+        rows = []
+        for number, members in enumerate(average_linkage(distances, groups), 1):
+            for member in members:
+                others = [1 - distances[member, other] for other in members if other != member]
+                rows.append({
+                    "market": market, "currency": names[member], "group_no": number, "group_size": len(members),
+                    "mean_correlation": float(np.mean(others)) if others else None,
+                })
+        return pa.Table.from_pylist(rows, CURRENCY_GROUP)
+
+    schema = "market string, currency string, group_no int, group_size int, mean_correlation double"
+    return pairs.unionByName(alone).groupBy("market").applyInArrow(join_up, schema)
+
+
+def exchange_rate_currency_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group and mean correlation within it for every currency with a return."""
+    return currency_groups(stored(spark, aligned_rates(spark, root), "aligned-rates"))
+
+
+def counted_regimes(aligned: DataFrame) -> DataFrame:
+    """Volatility and regime of every market date that has a volatility and returns of two currencies, judged on such dates so far."""
+    last_returns = Window.partitionBy("market", "currency").orderBy("date_no").rowsBetween(1 - VOLATILITY_RETURNS, 0)
+    deviation = F.when(F.count("log_return").over(last_returns) == VOLATILITY_RETURNS, F.stddev_samp("log_return").over(last_returns))
+    dates = aligned.withColumn("deviation", deviation).groupBy("market", "rate_date").agg(
+        (100 * YEAR * F.median("deviation")).alias("volatility"), F.count("log_return").alias("returns")
+    ).where("volatility IS NOT NULL AND returns >= 2")
+    so_far = Window.partitionBy("market").orderBy("rate_date").rowsBetween(Window.unboundedPreceding, 0)
+    levels = F.percentile("volatility", F.array(F.lit(CALM), F.lit(STRESS))).over(so_far)
+    judged = dates.select("market", "rate_date", "volatility", F.count("*").over(so_far).alias("seen"), levels.alias("levels"))
+    regime = (
+        F.when(F.col("seen") < REGIME_MIN_DATES, "Normal")
+        .when(F.col("volatility") >= F.col("levels")[1], "Stress")
+        .when(F.col("volatility") <= F.col("levels")[0], "Calm")
+        .otherwise("Normal")
+    )
+    return judged.select("market", "rate_date", "volatility", regime.alias("regime"))
+
+
+def exchange_rate_current_regime(spark: SparkSession, root: str) -> DataFrame:
+    """The latest regime of each market, its volatility, and since when it has lasted."""
+    dates = stored(spark, counted_regimes(aligned_rates(spark, root)), "counted-regimes")
+    now = current_runs(dates, ["market"], "rate_date", "regime")
+    latest = dates.groupBy("market").agg(F.max_by("volatility", "rate_date").alias("volatility"))
+    return now.join(latest, "market").select("market", "as_of", "regime", "volatility", "since", F.col("run_length").alias("run_dates"))
+
+
 def exchange_rate_regimes(spark: SparkSession, root: str) -> DataFrame:
     """Publish aligned rates, currency risk, correlations, linked currencies and market regimes; return the regimes."""
     aligned = stored(spark, aligned_rates(spark, root), "aligned-rates")
@@ -149,7 +222,7 @@ def exchange_rate_regimes(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, layers, run_dir(spark, "exchange_rate_regimes"), "regimes")
 
 
-CURRENCY_RISK_SQL = """
+_RETURNS_SQL = """
 WITH known AS (
   SELECT market, currency, rate_date, arg_max(rate, row_no) AS rate FROM exchange_rates
   WHERE rate > 0 AND isfinite(rate) AND market IS NOT NULL AND currency IS NOT NULL AND rate_date IS NOT NULL GROUP BY ALL
@@ -163,7 +236,10 @@ WITH known AS (
   FROM grid WINDOW s AS (PARTITION BY market, currency ORDER BY n)
 ), returns AS (
   SELECT *, ln(rate / lag(rate) OVER (PARTITION BY market, currency ORDER BY n)) AS r, max(n) OVER (PARTITION BY market) AS last_n FROM filled
-), series AS (
+)
+"""
+
+CURRENCY_RISK_SQL = _RETURNS_SQL + """, series AS (
   SELECT market, currency, list(rate ORDER BY n) FILTER (rate IS NOT NULL) AS rates, list(r ORDER BY n DESC) FILTER (r IS NOT NULL) AS rs,
          quantile_cont(r, 0.05) AS q, min(r) AS worst, stddev_samp(r) FILTER (n > last_n - 60) AS dev
   FROM returns GROUP BY market, currency HAVING count(r) > 0
@@ -178,3 +254,22 @@ SELECT market, currency, rates[-1] AS latest_rate, 100 * (rates[-1] / rates[grea
        100 * (CASE WHEN dev > 0 THEN 1 / dev END) / sum(CASE WHEN dev > 0 THEN 1 / dev END) OVER (PARTITION BY market) AS weight
 FROM series JOIN falls USING (market, currency)
 """
+
+CURRENT_REGIME_SQL = _RETURNS_SQL + """, deviations AS (
+  SELECT market, n, r, CASE WHEN count(r) OVER w = 20 THEN stddev_samp(r) OVER w END AS dev FROM returns
+  WINDOW w AS (PARTITION BY market, currency ORDER BY n ROWS 19 PRECEDING)
+), counted AS (
+  SELECT market, n, 100 * sqrt(252) * median(dev) AS volatility FROM deviations GROUP BY market, n HAVING count(dev) > 0 AND count(r) >= 2
+), judged AS (
+  SELECT *, CASE WHEN count(*) OVER w < 60 THEN 'Normal' WHEN volatility >= quantile_cont(volatility, 0.80) OVER w THEN 'Stress'
+                 WHEN volatility <= quantile_cont(volatility, 0.35) OVER w THEN 'Calm' ELSE 'Normal' END AS regime
+  FROM counted WINDOW w AS (PARTITION BY market ORDER BY n)
+), numbered AS (
+  SELECT *, last_value(regime) OVER (PARTITION BY market ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest FROM judged
+), runs AS (
+  SELECT *, max(CASE WHEN regime <> latest THEN n END) OVER (PARTITION BY market) AS changed FROM numbered
+)
+SELECT market, max(rate_date) AS as_of, arg_max(regime, n) AS regime, arg_max(volatility, n) AS volatility,
+       min(rate_date) AS since, CAST(count(*) AS INTEGER) AS run_dates
+FROM runs JOIN dates USING (market, n) WHERE changed IS NULL OR n > changed GROUP BY market
+"""
