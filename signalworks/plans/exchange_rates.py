@@ -135,11 +135,12 @@ def market_regimes(aligned: DataFrame) -> DataFrame:
 
 
 def return_correlations(aligned: DataFrame) -> DataFrame:
-    """Correlation of the returns of every two currencies of a market, over the dates on which both have one."""
+    """Correlation of the returns of every two currencies of a market, over the dates on which both have one; null if either never changes."""
     returns = aligned.where("log_return IS NOT NULL").select("market", "rate_date", "currency", "log_return")
     other = returns.select("market", "rate_date", F.col("currency").alias("other_currency"), F.col("log_return").alias("other_return"))
     return returns.join(other, ["market", "rate_date"]).where("currency < other_currency").groupBy("market", "currency", "other_currency").agg(
-        F.corr("log_return", "other_return").alias("correlation"), F.count("*").alias("dates")
+        F.try_divide(F.covar_pop("log_return", "other_return"), F.stddev_pop("log_return") * F.stddev_pop("other_return")).alias("correlation"),
+        F.count("*").alias("dates"),
     )
 
 
