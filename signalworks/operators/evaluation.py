@@ -8,13 +8,16 @@ negative counts), never over raw rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalworks.operators.ordering import with_sums_before
 
+#: Rows that hand on their values to each other when a feature's importance is measured.
+SHUFFLED_ROWS = 4096
+
 
 def score_counts(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """(score, pos, neg) per distinct score: the only input the curves need."""
@@ -41,6 +44,27 @@ def ranking_quality(df: DataFrame, score: str, label: str, by: Sequence[str] = (
     )
 
 
+def permutation_importance(rows: DataFrame, features: Sequence[str], label: str, key: Sequence[str], score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Loss of average precision per feature when its values are handed on to another row.
+
+    ``score`` adds a column ``score`` to rows with the features. Rows fall at random,
+    by ``key``, into groups and pass the value along within them, so each feature
+    keeps its distribution but loses its tie to the label. There are more groups the more rows there are.
+    """
+    groups = max(1, -(-rows.count() // SHUFFLED_ROWS))
+    place = F.xxhash64(*key)
+    group = Window.partitionBy(F.pmod(place, F.lit(groups))).orderBy(F.xxhash64(place))
+    moved = rows.select(label, *features, *[F.coalesce(F.lag(f).over(group), F.last(f).over(group.rowsBetween(0, Window.unboundedFollowing))).alias(f"_other_{f}") for f in features])
+    variants = F.array(F.struct(F.lit("").alias("feature"), *features), *[
+        F.struct(F.lit(f).alias("feature"), *[F.col(f"_other_{g}").alias(g) if g == f else F.col(g) for g in features]) for f in features
+    ])
+    quality = ranking_quality(score(moved.select(label, F.inline(variants))), "score", label, ["feature"])
+    whole = quality.where("feature = ''").select(F.col("average_precision").alias("whole"), F.lit(1).alias("one"))
+    return quality.where("feature <> ''").withColumn("one", F.lit(1)).join(F.broadcast(whole), "one").select(
+        "feature", (F.col("whole") - F.col("average_precision")).alias("importance")
+    )
+
+
 def threshold_grid(lo: float = 0.01, hi: float = 0.99, step: float = 0.01) -> list[float]:
     """Thresholds built from integers, so every value is the exact decimal it names."""
     n = round((hi - lo) / step)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,9 +12,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalworks.operators.drift import numeric_psi
-from signalworks.operators.evaluation import budget_capture, ranking_quality
+from signalworks.operators.drift import categorical_psi, numeric_psi
+from signalworks.operators.evaluation import budget_capture, permutation_importance, ranking_quality
 from signalworks.operators.publish import publish
+from signalworks.operators.stored import stored
 from signalworks.plans.flights import KEEP_TOP, OTHER, TRAIN_BEFORE, category_keep_sets
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
@@ -57,12 +58,15 @@ def model_flights(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class DelayModel:
+    """Every flight with its raw ``score`` and calibrated ``p_delay``, and the fitted pipeline."""
+
     scored: DataFrame
+    pipeline: PipelineModel
 
 
 def train_delay_model(spark: SparkSession, root: str, max_iter: int = GBT_ITER, max_depth: int = GBT_DEPTH,
                       step: float = GBT_STEP, min_leaf: int = MIN_LEAF) -> DelayModel:
-    data = model_flights(spark, root).persist()
+    data = stored(spark, model_flights(spark, root), "flight-features")
     train = data.filter(F.col("split") == "train")
     c = train.agg(F.count(F.lit(1)).alias("n"), F.sum("actual").alias("p")).first()
     pos_weight = (c["n"] - c["p"]) / c["p"] if c["p"] else 1.0
@@ -74,9 +78,7 @@ def train_delay_model(spark: SparkSession, root: str, max_iter: int = GBT_ITER,
                       stepSize=step, minInstancesPerNode=min_leaf, subsamplingRate=0.8, maxBins=64, seed=SEED),
     ]
     model = Pipeline(stages=stages).fit(train)
-    raw = model.transform(data).withColumn("score", vector_to_array("probability")[1]).drop(
-        "features", "rawPrediction", "probability", "prediction"
-    )
+    raw = delay_scores(model, data)
     eps = 1e-6
     raw = raw.withColumn("_logit", F.log((F.col("score") + eps) / (F.lit(1.0 + eps) - F.col("score"))))
     cal = VectorAssembler(inputCols=["_logit"], outputCol="_lf").transform(raw.filter(F.col("split") == "calibration"))
@@ -86,33 +88,47 @@ def train_delay_model(spark: SparkSession, root: str, max_iter: int = GBT_ITER,
         # A non-increasing fit would reverse the ranking; keep the order and only shift it.
         a = 1.0
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(a) * F.col("_logit") + F.lit(b))))
-    return DelayModel(scored=raw.withColumn("p_delay", p).drop("_logit"))
+    return DelayModel(stored(spark, raw.withColumn("p_delay", p).drop("_logit"), "flight-scores"), model)
+
+
+def delay_scores(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's uncalibrated ``score``."""
+    return model.transform(rows).withColumn("score", vector_to_array("probability")[1]).select(*rows.columns, *[f"{x}_i" for x in CATEGORICAL], "score")
 
 
 def flight_delay_model(spark: SparkSession, root: str) -> DataFrame:
-    """Calibrated delay probability for every test flight."""
-    m = train_delay_model(spark, root)
-    return m.scored.filter(F.col("split") == "test").select(
+    """Calibrated delay probability for every test flight; quality, drift and importance reports are published beside it."""
+    return publish_delays(spark, root, "flight_delay_model").select(
         "flight_date", "reporting_airline", "flight_number", "origin", "actual", "p_delay"
     )
 
 
 def delay_model_report(model: DelayModel) -> dict[str, DataFrame]:
-    """Test AUC, average precision, Brier and prevalence; capture in the top 10%; feature PSI train vs test."""
+    """Test AUC, average precision, Brier and prevalence; capture in the top 10%; PSI of numbers and categories, train vs test; permutation importance."""
     test = model.scored.filter(F.col("split") == "test")
     both = model.scored.filter(F.col("split").isin("train", "test"))
     return {
         "test_quality": ranking_quality(test, "p_delay", "actual"),
         "top_decile": budget_capture(test, "p_delay", "actual", 0.10),
         "feature_psi": numeric_psi(both, NUMERIC, F.col("split") == "train", bins=10, closed="right", floor=1e-6),
+        "category_psi": categorical_psi(both, CATEGORICAL, F.col("split") == "train"),
+        "importance": permutation_importance(
+            test, [*CATEGORICAL, *NUMERIC], "actual", ["flight_date", "reporting_airline", "flight_number", "origin", "dest", "dep_hour"],
+            lambda moved: delay_scores(model.pipeline, moved),
+        ),
     }
 
 
 def flight_delay_product(spark: SparkSession, root: str) -> DataFrame:
     """Train and calibrate the delay model, publish scored test flights with ranking, capture and drift reports."""
+    return publish_delays(spark, root, "flight_delay_product")
+
+
+def publish_delays(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write the scored test flights and every report to a fresh run folder; return the flights."""
     m = train_delay_model(spark, root)
     scored = m.scored.filter(F.col("split") == "test").select(
         "flight_date", "reporting_airline", "flight_number", "origin", "dest", "actual", "p_delay"
     )
     layers = {"scored": scored, **delay_model_report(m)}
-    return publish(spark, layers, run_dir(spark, "flight_delay_product"), "scored")
+    return publish(spark, layers, run_dir(spark, name), "scored")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalworks.operators.contracts import first_failed_rule
 from signalworks.operators.drift import numeric_psi
-from signalworks.operators.evaluation import confusion_by_threshold, ranking_quality, reliability_table, threshold_grid
+from signalworks.operators.evaluation import confusion_by_threshold, permutation_importance, ranking_quality, reliability_table, threshold_grid
 from signalworks.operators.ordering import time_split
 from signalworks.operators.publish import one_row, publish
 from signalworks.operators.stored import stored
@@ -19,18 +19,22 @@ from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
 TYPES = ["L", "M", "H"]
-RANGES = {
-    "air_temperature_k": (250, 350), "process_temperature_k": (250, 400), "rotational_speed_rpm": (500, 5000),
-    "torque_nm": (0, 150), "tool_wear_min": (0, 500),
-}
-FEATURES = ["type_code", *RANGES, "temperature_gap_k", "power_w"]
+MEASURES = ["air_temperature_k", "process_temperature_k", "rotational_speed_rpm", "torque_nm", "tool_wear_min"]
+#: A measure is faulty if it lies more than this many quartile distances outside the middle half of all deliveries.
+FENCE = 7
+FEATURES = ["type_code", *MEASURES, "temperature_gap_k", "power_w"]
 TRAIN_SHARE, CALIBRATION_SHARE = 0.6, 0.2
-MISSED_FAILURE_COST, FALSE_ALARM_COST = 25, 1
 CYCLE_RANGE = 100_000
-SHUFFLE_GROUPS = 64
 SEED = 42
 
 
+def usual_ranges(cycles: DataFrame) -> dict[str, tuple[float, float]]:
+    """Lowest and highest plausible value of each measure, from the quartiles of what was delivered."""
+    quartiles = cycles.agg(*[F.percentile_approx(name, [0.25, 0.75], 10_000).alias(name) for name in MEASURES]).first()
+    found = {name: quartiles[name] or [0.0, 0.0] for name in MEASURES}
+    return {name: (low - FENCE * (high - low), high + FENCE * (high - low)) for name, (low, high) in found.items()}
+
+
 def checked_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Every delivered cycle with the first rule it breaks in ``reason`` (null: valid).
 
@@ -42,7 +46,7 @@ def checked_cycles(spark: SparkSession, root: str) -> DataFrame:
         ("missing_cycle", F.col("cycle_id").isNotNull()),
         ("repeated_cycle", F.col("delivery_no") == F.col("first_delivery")),
         ("product_type", F.col("product_type").isin(TYPES)),
-        *[(name, F.col(name).between(low, high)) for name, (low, high) in RANGES.items()],
+        *[(name, F.col(name).between(*limits)) for name, limits in usual_ranges(cycles).items()],
         ("machine_failure", F.col("machine_failure").isin(0, 1)),
     ]
     return cycles.withColumn("first_delivery", first).withColumn("reason", first_failed_rule(rules)).drop("first_delivery")
@@ -52,7 +56,7 @@ def cycle_features(checked: DataFrame) -> DataFrame:
     """Valid cycles with temperature gap, mechanical power and their split by cycle order."""
     power = F.col("torque_nm") * F.col("rotational_speed_rpm") * F.lit(2 * 3.141592653589793 / 60)
     valid = checked.where("reason IS NULL").select(
-        "cycle_id", "product_type", F.col("machine_failure").cast("double").alias("failed"), *RANGES,
+        "cycle_id", "product_type", F.col("machine_failure").cast("double").alias("failed"), *MEASURES,
         (F.array_position(F.array(*[F.lit(t) for t in TYPES]), F.col("product_type")) - 1).cast("double").alias("type_code"),
         (F.col("process_temperature_k") - F.col("air_temperature_k")).alias("temperature_gap_k"),
         power.alias("power_w"),
@@ -84,31 +88,20 @@ def cheapest_threshold(costs: DataFrame) -> float:
     return costs.agg(F.min_by("threshold", F.struct("cost", "threshold"))).first()[0]
 
 
-def threshold_costs(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Confusion counts and cost per threshold."""
-    cost = F.col("fn") * MISSED_FAILURE_COST + F.col("fp") * FALSE_ALARM_COST
-    return confusion_by_threshold(scored, score, label, threshold_grid()).withColumn("cost", cost)
-
+def threshold_costs(scored: DataFrame, score: str, label: str, missed_cost: float | None = None) -> DataFrame:
+    """Confusion counts and cost per threshold, in false alarms.
 
-def permutation_importance(model, rows: DataFrame) -> DataFrame:
-    """Loss of average precision per feature when its values are handed on to another row.
-
-    Rows fall at random into groups and pass the value along within them, so each
-    feature keeps its distribution but loses its tie to the outcome.
+    A missed failure costs ``missed_cost``; by default as much as false alarms on all
+    sound cycles that there are for each failure.
     """
-    group = Window.partitionBy(F.pmod(F.xxhash64("cycle_id"), F.lit(SHUFFLE_GROUPS))).orderBy(F.xxhash64("cycle_id", F.lit(SEED)))
-    moved = rows.select("*", *[F.lag(f).over(group).alias(f"other_{f}") for f in FEATURES])
-    variants = F.array(F.struct(F.lit("").alias("feature"), *FEATURES), *[
-        F.struct(F.lit(f).alias("feature"), *[F.coalesce(f"other_{g}", g).alias(g) if g == f else F.col(g) for g in FEATURES]) for f in FEATURES
-    ])
-    quality = ranking_quality(_scored(model, moved.select("failed", F.inline(variants))), "raw_score", "failed", ["feature"])
-    whole = quality.where("feature = ''").select(F.col("average_precision").alias("whole"), F.lit(1).alias("one"))
-    return quality.where("feature <> ''").withColumn("one", F.lit(1)).join(F.broadcast(whole), "one").select(
-        "feature", (F.col("whole") - F.col("average_precision")).alias("importance")
-    )
+    if missed_cost is None:
+        failures = scored.agg(F.avg(label)).first()[0] or 1.0
+        missed_cost = (1 - failures) / failures
+    cost = F.col("fn") * float(missed_cost) + F.col("fp")
+    return confusion_by_threshold(scored, score, label, threshold_grid()).withColumn("cost", cost)
 
 
-def machine_failure_prediction(spark: SparkSession, root: str) -> DataFrame:
+def machine_failure_prediction(spark: SparkSession, root: str, missed_cost: float | None = None) -> DataFrame:
     """Failure probability and alert for every valid cycle; quarantine, costs, importance, drift and quality are published beside it."""
     checked = checked_cycles(spark, root)
     rows = stored(spark, cycle_features(checked), "cycle-features")
@@ -117,7 +110,7 @@ def machine_failure_prediction(spark: SparkSession, root: str) -> DataFrame:
     calibration = raw.where("split = 'calibration'")
     steps = IsotonicRegression(featuresCol="raw_score", labelCol="failed", predictionCol="p_failure").fit(calibration)
     scored = steps.transform(raw)
-    costs = threshold_costs(scored.where("split = 'calibration'"), "p_failure", "failed")
+    costs = threshold_costs(scored.where("split = 'calibration'"), "p_failure", "failed", missed_cost)
     threshold = cheapest_threshold(costs)
     scored = scored.withColumn("alert", F.col("p_failure") >= threshold)
     test, alert = scored.where("split = 'test'"), F.col("alert").cast("int")
@@ -129,7 +122,9 @@ def machine_failure_prediction(spark: SparkSession, root: str) -> DataFrame:
         "test_quality": ranking_quality(test, "p_failure", "failed"),
         "test_alerts": test.groupBy("failed", alert.alias("alerted")).agg(F.count("*").alias("cycles")),
         "reliability": reliability_table(test, "p_failure", "failed"),
-        "importance": permutation_importance(model, rows.where("split = 'test'")),
+        "importance": permutation_importance(
+            rows.where("split = 'test'"), FEATURES, "failed", ["cycle_id"], lambda moved: _scored(model, moved).withColumnRenamed("raw_score", "score")
+        ),
         "drift": numeric_psi(rows.where("split <> 'calibration'"), FEATURES, F.col("split") == "train"),
     }
     return publish(spark, layers, run_dir(spark, "machine_failure_prediction"), "scored")

@@ -20,12 +20,14 @@ from signalworks.sources.tables import read_table
 
 CLASSES = ["Class I", "Class II", "Class III"]
 DOMAINS = ["food", "drug", "device"]
-PRODUCT_CHARS, REASON_CHARS = 8, 15
+#: Fewer words than these say too little about a product or a reason.
+PRODUCT_WORDS, REASON_WORDS = 2, 3
 TRAIN_SHARE, CALIBRATION_SHARE = 0.60, 0.15
 VOCABULARY = 1 << 15
 TERMS = 10
-ACCEPT = 0.55
-CONFIDENCES = [0.0, 0.45, 0.55, 0.65, 0.75]
+#: Share of accepted notices whose class should be right.
+ACCURACY = 0.8
+LEVELS = 10
 TEMPERATURES = [0.25 * 1.15**i for i in range(21)]
 
 
@@ -49,8 +51,8 @@ def checked_notices(spark: SparkSession, root: str) -> DataFrame:
         ("domain", F.col("domain").isin(DOMAINS)),
         ("class", F.col("recall_class").isNotNull()),
         ("report_date", F.col("report_day").isNotNull()),
-        ("short_product", F.length("product_description") >= PRODUCT_CHARS),
-        ("short_reason", F.length("reason_for_recall") >= REASON_CHARS),
+        ("short_product", F.size(word_tokens(F.col("product_description"))) >= PRODUCT_WORDS),
+        ("short_reason", F.size(word_tokens(F.col("reason_for_recall"))) >= REASON_WORDS),
     ]
     return notices.withColumn("reasons", all_failed_rules(rules)).drop("first_notice")
 
@@ -84,6 +86,18 @@ def best_temperature(rows: DataFrame) -> float:
     return min(zip(losses, TEMPERATURES))[1] if losses[0] is not None else 1.0
 
 
+def confidence_levels(calibration: DataFrame) -> list[float]:
+    """Confidences that part the calibration rows into ``LEVELS`` equal shares, from 0."""
+    found = calibration.agg(F.percentile_approx("confidence", [at / LEVELS for at in range(1, LEVELS)], 10_000)).first()[0]
+    return sorted({0.0, *(found or [])})
+
+
+def acceptance_level(accuracy: DataFrame) -> float:
+    """The lowest level from which on enough predictions are right; 1 if there is none."""
+    good = [row["threshold"] for row in accuracy.collect() if row["accuracy"] is not None and row["accuracy"] >= ACCURACY]
+    return min(good, default=1.0)
+
+
 def text_drift(rows: DataFrame) -> DataFrame:
     """Share of test words that training never saw."""
     known = rows.where("split = 'train'").select(F.explode("words").alias("word")).distinct().withColumn("known", F.lit(True))
@@ -106,19 +120,24 @@ def product_recall_classification(spark: SparkSession, root: str) -> DataFrame:
     temperature = best_temperature(scored.where("split = 'calibration'"))
     chances = scored.withColumn("chances", softmax(F.col("margins"), temperature))
     confidence = F.array_max("chances")
+    judged = chances.where("split = 'calibration'").select(
+        confidence.alias("confidence"), (F.col("prediction") == F.col("label")).alias("correct")
+    )
+    levels = confidence_levels(judged)
+    accept = acceptance_level(selective_accuracy(judged, "confidence", "correct", levels))
     routed = chances.select(
         "notice_no", "recall_number", "domain", "split", "recall_class",
         F.array(*[F.lit(c) for c in CLASSES])[F.col("prediction").cast("int")].alias("predicted_class"), confidence.alias("confidence"),
-        F.when(confidence >= ACCEPT, "accept").otherwise("review").alias("decision"),
+        F.when(confidence >= accept, "accept").otherwise("review").alias("decision"),
     )
     test = routed.where("split = 'test'").withColumn("correct", F.col("recall_class") == F.col("predicted_class"))
     layers = {
         "routed": routed,
         "quarantine": checked.where("reasons IS NOT NULL"),
-        "temperature": one_row(spark, {"temperature": temperature}),
+        "temperature": one_row(spark, {"temperature": temperature, "accepted_from": accept}),
         "class_report": classification_report(test, "recall_class", "predicted_class"),
         "reliability": reliability_table(test, "confidence", "correct"),
-        "selective": selective_accuracy(test, "confidence", "correct", CONFIDENCES),
+        "selective": selective_accuracy(test, "confidence", "correct", levels),
         "top_terms": strongest_terms(spark, model, counter.vocabulary),
         "mix_drift": categorical_psi(rows.where("split <> 'calibration'"), ["domain", "recall_class"], F.col("split") == "train"),
         "text_drift": text_drift(rows),

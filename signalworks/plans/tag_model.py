@@ -26,8 +26,8 @@ REG_PARAM = 0.01
 
 
 def tagged_questions(spark: SparkSession, root: str) -> DataFrame:
-    """Valid questions (1 to 5 tags) with tokens, tag list and time split."""
-    tags = question_tags(spark, root).filter(F.col("n_tags").between(1, 5)).select("question_id", "creation_date", "tag_list")
+    """The questions of the tag bridge with tokens, tag list and time split; quarantined ones take no part."""
+    tags = question_tags(spark, root).filter("reasons = ''").select("question_id", "creation_date", "tag_list")
     docs = question_documents(spark, root).select("question_id", "doc")
     q = tags.join(docs, "question_id").withColumn("tokens", word_tokens(F.col("doc")))
     return time_split(q, ["creation_date", "question_id"], F.floor(F.col("creation_date") / 86400), TRAIN_SHARE, CAL_SHARE)
@@ -51,7 +51,7 @@ def score_tags(spark: SparkSession, root: str, reg_param: float = REG_PARAM) ->
     for i, tag in enumerate(labels):
         y = F.array_contains("tag_list", F.lit(tag)).cast("double")
         train = train_rows.withColumn("y", y)
-        lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg_param, standardization=False, maxIter=20, tol=1e-4,
+        lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=reg_param, standardization=False, maxIter=50,
                                 probabilityCol=f"_prob{i}", rawPredictionCol=f"_raw{i}", predictionCol=f"_pred{i}")
         model = lr.fit(train)
         scored = model.transform(scored).withColumn(f"p_{i}", vector_to_array(f"_prob{i}")[1]).drop(f"_prob{i}", f"_raw{i}", f"_pred{i}")
@@ -79,8 +79,24 @@ def tag_suggestions(spark: SparkSession, root: str, **params) -> tuple[DataFrame
 
 
 def question_tag_suggester(spark: SparkSession, root: str) -> DataFrame:
-    """Up to three label tags with probability >= 0.35 per test question, highest first; empty to abstain."""
-    return tag_suggestions(spark, root)[0].select("question_id", "suggested", "top_probability")
+    """Up to three label tags with probability >= 0.35 per test question, highest first; empty to abstain.
+
+    Metrics per label and over all suggestions, and what a higher threshold would do, are published beside them.
+    """
+    scored, labels = score_tags(spark, root)
+    layers = suggestion_layers(stored(spark, scored, "tag-scores"), labels)
+    return publish(spark, layers, run_dir(spark, "question_tag_suggester"), "suggestions").select("question_id", "suggested", "top_probability")
+
+
+def suggestion_layers(scored: DataFrame, labels: list[str]) -> dict[str, DataFrame]:
+    """The suggestions and every report on them."""
+    suggestions = suggest(scored, labels)
+    return {
+        "suggestions": suggestions.select("question_id", "suggested", "top_probability", (F.size("suggested") == 0).alias("abstained")),
+        "metrics": tag_suggestion_metrics(suggestions, labels),
+        "label_metrics": tag_label_metrics(scored, labels),
+        "selective_policy": selective_policy(suggestions),
+    }
 
 
 def tag_suggestion_metrics(suggestions: DataFrame, labels: list[str]) -> DataFrame:
@@ -101,17 +117,12 @@ def tag_suggestion_metrics(suggestions: DataFrame, labels: list[str]) -> DataFra
 def question_tag_product(spark: SparkSession, root: str) -> DataFrame:
     """Clean posts, bridge tags, train per-tag models and publish suggestions (or abstentions) with their metrics."""
     scored, labels = score_tags(spark, root)
-    suggestions = suggest(scored, labels)
     layers = {
         "clean_text": question_clean_text(spark, root),
         "tag_bridge": question_tag_bridge(spark, root),
         "tag_quarantine": question_tag_quarantine(spark, root),
         "label_tags": spark.createDataFrame([(i, t) for i, t in enumerate(labels)], "position int, tag string"),
-        "suggestions": suggestions.select("question_id", "suggested", "top_probability",
-                                          (F.size("suggested") == 0).alias("abstained")),
-        "metrics": tag_suggestion_metrics(suggestions, labels),
-        "label_metrics": tag_label_metrics(scored, labels),
-        "selective_policy": selective_policy(suggestions),
+        **suggestion_layers(stored(spark, scored, "tag-scores"), labels),
     }
     return publish(spark, layers, run_dir(spark, "question_tag_product"), "suggestions")
 

@@ -17,5 +17,9 @@ def test_test_flights_are_scored_in_range(spark, sf001, model):
 
 
 def test_held_out_ranking_beats_chance(model):
-    q = fm.delay_model_report(model)["test_quality"].first()
+    report = fm.delay_model_report(model)
+    q = report["test_quality"].first()
+    importance = {r["feature"]: r["importance"] for r in report["importance"].collect()}
+    assert set(importance) == {*fm.CATEGORICAL, *fm.NUMERIC} and max(importance.values()) > 0
+    assert {r["feature"] for r in report["category_psi"].collect()} == set(fm.CATEGORICAL)
     assert q["auc"] >= 0.60 and q["average_precision"] > q["prevalence"], q

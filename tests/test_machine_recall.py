@@ -51,7 +51,8 @@ def test_recall_classes_beat_the_commonest_class(spark, sf001, monkeypatch):
     test = [r for r in routed if r["split"] == "test"]
     accuracy = sum(r["recall_class"] == r["predicted_class"] for r in test) / len(test)
     assert accuracy > Counter(r["recall_class"] for r in test).most_common(1)[0][1] / len(test)
-    assert all((r["decision"] == "accept") == (r["confidence"] >= rn.ACCEPT) for r in routed)
+    accept = layers.read_layer(spark, f"{seen['path']}/temperature").first()["accepted_from"]
+    assert all((r["decision"] == "accept") == (r["confidence"] >= accept) for r in routed)
     quarantine = layers.read_layer(spark, f"{seen['path']}/quarantine").count()
     assert quarantine + len(routed) == spark.read.parquet(f"{sf001}/recall_notices.parquet").count()
 

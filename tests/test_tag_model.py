@@ -9,7 +9,14 @@ def test_suggestions_beat_commonest_tag(spark, sf001):
     rows = out.collect()
     assert rows and all(len(r["suggested"]) <= 3 and set(r["suggested"]) <= set(labels) for r in rows)
     m = tm.tag_suggestion_metrics(out, labels).first()
-    assert m["precision_at_3"] > m["commonest_tag_share"] / 3, m
+    assert m["precision_at_3"] > m["commonest_tag_share"], m
+
+
+def test_quarantined_questions_take_no_part(spark, tmp_path):
+    """A question with a body that is too long has valid tags, but is not in the bridge."""
+    rows = [(1, 1000, "t", "<p>short text</p>", ["a"]), (2, 2000, "t", "<p>" + "long " * 8000 + "</p>", ["a"]), (3, 3000, "t", "<p>no tags</p>", [])]
+    spark.createDataFrame(rows, "question_id long, creation_date long, title string, body string, tags array<string>").write.parquet(f"{tmp_path}/questions.parquet")
+    assert [row.question_id for row in tm.tagged_questions(spark, str(tmp_path)).collect()] == [1]
 
 
 def test_time_split_is_ordered(spark, sf001):
