@@ -26,6 +26,9 @@ FIT_ROWS = 10_000
 BUCKET_ROWS = 64
 BLOCK_ROWS = 2048
 MISSED_SHARE = 5e-4
+MOST_TABLES, LEAST_BITS = 64, 4
+#: Share of the vectors that may be shorter, after centring, than the plan assumes.
+SHORTEST = 0.01
 
 
 def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -42,11 +45,27 @@ def table_plan(rows: int, least_cosine: float) -> tuple[int, int]:
     """Bits per substring and number of tables.
 
     Substrings grow with the data to keep buckets small; there are as many tables as
-    it takes for a pair at the threshold to share one almost surely.
+    it takes for a pair at the threshold to share one almost surely. Where that
+    would take very many tables, substrings are shorter and buckets larger.
     """
     bits = min(24, max(8, math.ceil(math.log2(max(1, rows) / BUCKET_ROWS))))
-    same = (1 - math.acos(least_cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSED_SHARE) / math.log(1 - same))
+    equal = 1 - math.acos(least_cosine) / math.pi
+    tables = lambda bits: math.ceil(math.log(MISSED_SHARE) / math.log(1 - equal**bits))
+    while bits > LEAST_BITS and tables(bits) > MOST_TABLES:
+        bits -= 1
+    return bits, tables(bits)
+
+
+def centred_cosine(vectors: list[np.ndarray], least_cosine: float) -> float:
+    """The cosine that pairs at ``least_cosine`` still have once the mean vector is taken away.
+
+    What vectors have in common makes them look alike; without it they are shorter,
+    and the same distance is a wider angle. Nearly the shortest of the vectors counts.
+    """
+    if not vectors:
+        return least_cosine
+    left = np.linalg.norm(np.array(vectors) - np.mean(vectors, axis=0), axis=1)
+    return max(0.0, 1 - (1 - least_cosine) / max(np.quantile(left, SHORTEST), 1e-9) ** 2)
 
 
 def usable(embeddings: DataFrame) -> DataFrame:
@@ -94,12 +113,13 @@ def near_embeddings(spark: SparkSession, embeddings: DataFrame, least_cosine: fl
 def _compared(spark: SparkSession, classes: DataFrame, least_cosine: float) -> DataFrame:
     """``id``, ``links`` (copies of its partners) and ``other`` (a member of its group) from every bucket."""
     count = classes.count()
-    bits, tables = table_plan(count // max(1, classes.select("label").distinct().count()), least_cosine)
     part = min(1.0, FIT_ROWS / max(1, count))
     sample = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int(part * (1 << 20))).orderBy("id").select("vector").toArrow().column(0).to_pylist()
     by_size: dict[int, list] = {}
     for vector in sample:
         by_size.setdefault(len(vector) // 8, []).append(np.frombuffer(vector))
+    widest = min((centred_cosine(vectors, least_cosine) for vectors in by_size.values() if len(vectors) > 1), default=least_cosine)
+    bits, tables = table_plan(count // max(1, classes.select("label").distinct().count()), min(widest, least_cosine))
     models = {}
     for size, vectors in by_size.items():
         centre = np.mean(vectors, axis=0)

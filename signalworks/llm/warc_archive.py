@@ -17,11 +17,14 @@ import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalworks.operators.ordering import with_sums_before
 from signalworks.operators.stored import stored
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
@@ -29,8 +32,8 @@ from signalworks.sources.tables import read_table
 RECORD = "urn:signalworks:page:"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Histogram bins from which shard boundaries are taken.
-BINS = 4096
+#: About what a record takes beside its payload.
+RECORD_BYTES = 600
 
 
 def digest_of(data: bytes) -> str:
@@ -57,17 +60,13 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def _shards(sizes: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Shard of every histogram bin of page ids, each about ``shard_bytes`` of payload, and their number."""
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
-    low, width = low or 0, ((high or 0) - (low or 0)) // BINS + 1
-    place = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(-1)).cast("int")
-    bins = sizes.groupBy(place.alias("bin")).agg(F.sum("bytes").alias("bytes")).orderBy("bin").collect()
-    rows, total = [], 0
-    for row in bins:
-        rows.append((row.bin, total // shard_bytes))
-        total += row.bytes
-    return sizes.sparkSession.createDataFrame(rows or [(-1, 0)], "bin int, shard int"), (rows[-1][1] + 1 if rows else 1), place
+def shard_starts(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The smallest page id of each shard; shards hold about ``shard_bytes`` each, wherever the ids lie."""
+    record_bytes = F.sum(F.col("bytes") + RECORD_BYTES)
+    pages = sizes.where("page_id IS NOT NULL").groupBy("page_id").agg(record_bytes.alias("bytes"))
+    shard = F.floor(F.col("before_bytes") / shard_bytes)
+    firsts = with_sums_before(pages, [], "page_id", ["bytes"]).groupBy(shard.alias("shard")).agg(F.min("page_id").alias("first"))
+    return np.sort(np.array([row["first"] for row in firsts.toLocalIterator()], np.int64))
 
 
 def write_archives(
@@ -78,18 +77,26 @@ def write_archives(
 
     Of pages with equal payloads of at least ``least_revisit_bytes`` the one with the
     largest id holds the payload and the others refer to it. A null page is
-    empty; a page without an id is always written in full.
+    empty; a page without an id is always written in full, and so is each row of a repeated id that holds its payload.
     """
     body = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), body.alias("payload"))
     sizes = stored(spark, rows.select("page_id", F.octet_length("payload").alias("bytes"), F.unhex(F.sha1("payload")).alias("digest")), "page-digests")
-    shards, count, place = _shards(sizes, shard_bytes)
+    starts = shard_starts(sizes, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard_of(page_id: pd.Series, known: pd.Series, spare: pd.Series) -> pd.Series:
+        place = np.searchsorted(starts, page_id.to_numpy(), "right") - 1
+        return pd.Series(np.where(known, place, spare % max(1, len(starts)))).clip(lower=0).astype("int32")
+
     last = sizes.where(F.col("bytes") >= least_revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("holder"))
     known = sizes.join(last, "digest").where("page_id <> holder").select(
         "page_id", F.lit(None).cast("string").alias("url"), F.col("digest").alias("payload"), "holder"
     )
-    both = known.unionByName(rows.withColumn("holder", F.lit(None).cast("long"))).withColumn("bin", place)
-    dealt = both.join(F.broadcast(shards), "bin").repartitionByRange(count, "shard").sortWithinPartitions("shard", "page_id", F.desc_nulls_last("holder"))
+    both = known.unionByName(rows.withColumn("holder", F.lit(None).cast("long")))
+    # Pages without an id have no place in the order and are spread over all shards.
+    placed = both.withColumn("shard", shard_of(F.coalesce("page_id", F.lit(0)), F.isnotnull("page_id"), F.pmod(F.xxhash64("payload"), F.lit(1 << 31))))
+    dealt = placed.repartitionById(max(1, len(starts)), F.col("shard")).sortWithinPartitions("shard", "page_id", F.desc_nulls_last("holder"))
     schema = "file string, records long, bytes long, sha256 string"
 
     def write(batches):

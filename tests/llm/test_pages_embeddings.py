@@ -5,6 +5,7 @@ import hashlib
 
 import numpy as np
 
+from signalworks.llm import warc_archive
 from signalworks.llm.embedding_dedup import near_embeddings
 from signalworks.llm.html_text import main_text, with_main_text
 from signalworks.llm.warc_archive import read_archives, write_archives
@@ -96,6 +97,29 @@ def test_archives_round_trip(spark):
         assert row.payload is None if holder else bytes(row.payload) == body
 
 
+def test_one_far_page_does_not_move_the_others_into_one_shard(spark):
+    rows = [(at, 5_000) for at in range(3000)] + [(1 << 62, 10), (-(1 << 62), 10), (None, 10)]
+    starts = warc_archive.shard_starts(spark.createDataFrame(rows, "page_id long, bytes long"), 1_000_000)
+    assert len(starts) == 17 and max(np.diff(starts[1:16])) < 200
+
+
+def test_links_survive_a_common_direction(spark):
+    """Unrelated vectors have a mean cosine of 0.9, pairs lie just above the threshold."""
+    numbers = np.random.default_rng(8)
+    unit = lambda values: values / np.linalg.norm(values, axis=1, keepdims=True)
+    noise = unit(numbers.normal(size=(6000, 64)))
+    noise[:, 0] = 0
+    base = unit(np.eye(64)[0] * 3 + unit(noise))
+    side = numbers.normal(size=base.shape)
+    side = unit(side - (side * base).sum(axis=1, keepdims=True) * base)
+    twins = (0.9815 * base + np.sqrt(1 - 0.9815**2) * side)[:1500]
+    rows = [(at, vector.tolist(), 1) for at, vector in enumerate(np.vstack([base, twins]))]
+    found = {row.vec_id: row.n_links for row in near_embeddings(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    everyone = np.vstack([base, twins])
+    links = (everyone @ everyone.T >= 0.98).sum(axis=1) - 1
+    assert links.sum() >= 3000 and sum(found.values()) >= 0.99 * links.sum()
+
+
 def test_embedding_links_match_brute_force(spark):
     numbers = np.random.default_rng(6)
     base = numbers.normal(size=(150, 24))
