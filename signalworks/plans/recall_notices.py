@@ -14,6 +14,7 @@ from signalworks.operators.evaluation import classification_report, reliability_
 from signalworks.operators.ordering import time_split
 from signalworks.operators.publish import one_row, publish
 from signalworks.operators.stored import stored
+from signalworks.operators.term_mentions import term_mentions
 from signalworks.operators.text_features import with_bigrams, word_tokens
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
@@ -25,6 +26,7 @@ PRODUCT_WORDS, REASON_WORDS = 2, 3
 TRAIN_SHARE, CALIBRATION_SHARE = 0.60, 0.15
 VOCABULARY = 1 << 15
 TERMS = 10
+TERM_NOTICES = 5
 #: Share of accepted notices whose class should be right.
 ACCURACY = 0.8
 LEVELS = 10
@@ -145,6 +147,28 @@ def product_recall_classification(spark: SparkSession, root: str) -> DataFrame:
     return publish(spark, layers, run_dir(spark, "product_recall_classification"), "routed")
 
 
+def recall_term_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Which words and word pairs of recall reasons stand out in each class of recall.
+
+    The terms are those that the reasons of at least ``TERM_NOTICES`` valid notices
+    share. Each is counted wherever a notice mentions it, in the product
+    description too. ``lift`` compares the share of the class among the notices that mention
+    the term with its share among all: above 1, the term speaks for the class.
+    """
+    notices = stored(spark, checked_notices(spark, root).where("reasons IS NULL"), "valid-notices")
+    reasons = notices.select("notice_no", F.explode(F.array_distinct(with_bigrams(word_tokens(F.col("reason_for_recall"))))).alias("term"))
+    terms = reasons.groupBy("term").agg(F.count("*").alias("notices")).where(F.col("notices") >= TERM_NOTICES)
+    texts = notices.select(F.col("notice_no").alias("id"), F.concat_ws(" __ ", "product_description", "reason_for_recall").alias("text"))
+    found = term_mentions(spark, texts, terms).join(notices.select(F.col("notice_no").alias("id"), "recall_class"), "id")
+    counts = found.groupBy("term", "recall_class").agg(F.count("*").alias("notices"), F.sum("mentions").alias("mentions"))
+    sizes = notices.groupBy("recall_class").agg(F.count("*").alias("size"))
+    shares = sizes.select("recall_class", (F.col("size") / F.sum("size").over(Window.partitionBy())).alias("class_share"))
+    share = F.col("notices") / F.sum("notices").over(Window.partitionBy("term"))
+    return counts.withColumn("share", share).join(F.broadcast(shares), "recall_class").select(
+        "term", "recall_class", "notices", "mentions", (F.col("share") / F.col("class_share")).alias("lift")
+    )
+
+
 def strongest_terms(spark: SparkSession, model, vocabulary: list[str]) -> DataFrame:
     """The terms that speak most for each class."""
     weights = model.coefficientMatrix.toArray()
