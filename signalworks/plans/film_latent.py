@@ -1,28 +1,25 @@
 """Latent-factor film recommendations reranked for novelty.
 
 Training ratings become preference weights clip((rating - 2.5) / 2.5, 0, 1)
-in a user x film matrix with zeros elsewhere. Its top right singular vectors
-(rank 48, or fewer for a smaller matrix) come from MLlib's distributed
-truncated SVD; a user's factor is their weight row projected on them, a sum
-over their own ratings. A film's model score for a user is the projection
-of the user's row back onto the film.
-
-Each holdout user's unseen films are scored in Arrow batches against the
-film factors, which are broadcast only below a checked size (they grow with
-the catalogue, not with users or ratings). The final score blends min-max
-scaled model score (0.75) and novelty (0.25) within the user; only the top
-ten rows per user leave the task.
+in a user x film matrix with zeros elsewhere. Its leading singular vectors (rank
+48, or fewer for a smaller matrix) come from the same blocked decomposition as
+the latent index of texts. A film's model score for a user is the projection of
+the user's row back onto the film.
+
+Users and films are dealt into parts and blocks of bounded size that meet in
+tasks of their own, so neither the catalogue nor the users have to fit anywhere
+as a whole. A first pass finds each user's range of scores; the second blends
+min-max scaled model score (0.75) and novelty (0.25) and keeps each block's best films.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
-from pyspark.mllib.linalg import Vectors as MLlibVectors
-from pyspark.mllib.linalg.distributed import RowMatrix
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from signalworks.operators.latent_index import build_latent_index, document_vectors
 from signalworks.operators.publish import publish
 from signalworks.operators.stored import stored
 from signalworks.plans.films import POSITIVE, TOP_K, film_most_popular_baseline, rating_user_holdout
@@ -31,77 +28,103 @@ from signalworks.sources.tables import read_table
 
 FACTORS = 48
 MODEL_WEIGHT = 0.75
-MAX_BROADCAST_BYTES = 512 << 20
-OUT_SCHEMA = "user_id bigint, rank int, film_id bigint, score double"
+FILMS_PER_BLOCK, USERS_PER_PART = 8192, 2048
+LIMITS = ["model_low", "model_high", "novelty_low", "novelty_high"]
 
 
 def preference_weight(rating) -> F.Column:
     return F.least(F.greatest((rating - F.lit(2.5)) / F.lit(2.5), F.lit(0.0)), F.lit(1.0))
 
 
-def film_index(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue films numbered 0..n-1 by film id (one small window over the catalogue)."""
-    films = read_table(spark, root, "films").select("film_id").distinct().withColumn("_all", F.lit(0))
-    return films.select("film_id", (F.row_number().over(Window.partitionBy("_all").orderBy("film_id")) - 1).alias("col"))
+def film_blocks(films: DataFrame, factors: DataFrame, positives: DataFrame) -> DataFrame:
+    """Catalogue in blocks: ``block``, ``films`` (ids in ascending order), ``factors`` (a row each) and ``novelty``.
+
+    Films that nobody liked in training have no factors: their model score is 0.
+    """
+    total = films.count()
+    liked = positives.agg(F.coalesce(F.sum("p"), F.lit(0))).first()[0]
+    novelty = -F.log2((F.coalesce("p", F.lit(0)) + 1) / F.lit(float(liked + total)))
+    rows = films.join(factors, "film_id", "left").join(positives, "film_id", "left").select(
+        F.pmod(F.xxhash64("film_id"), F.lit(max(1, -(-total // FILMS_PER_BLOCK)))).alias("block"), "film_id", "vector", novelty.alias("novelty")
+    )
+
+    def pack(key: tuple, table: pa.Table) -> pa.Table:
+        table = table.sort_by("film_id")
+        vectors = table.column("vector").to_pylist()
+        width = max((len(vector) for vector in vectors if vector), default=4)
+        return pa.table({
+            "block": [key[0].as_py()], "films": [table.column("film_id").to_numpy().tobytes()],
+            "factors": [b"".join(vector or bytes(width) for vector in vectors)], "novelty": [table.column("novelty").to_numpy().tobytes()],
+        })
+
+    return rows.groupBy("block").applyInArrow(pack, "block long, films binary, factors binary, novelty binary")
+
+
+def _unseen(users: pa.Table, films: pa.Table):
+    """For each user, the unseen films of a block with their model scores and novelty."""
+    for film in films.to_pylist():
+        ids, novelty = np.frombuffer(film["films"], np.int64), np.frombuffer(film["novelty"])
+        factors = np.frombuffer(film["factors"], np.float32).reshape(len(ids), -1).astype(np.float64)
+        for user in users.to_pylist():
+            taste = np.frombuffer(user["vector"], np.float32) if user["vector"] else np.zeros(0)
+            model = factors @ taste if len(taste) == factors.shape[1] else np.zeros(len(ids))
+            open_to = ~np.isin(ids, user["seen"] or [])
+            if open_to.any():
+                yield user, ids[open_to], model[open_to], novelty[open_to]
 
 
-def film_factors(weights: DataFrame, n_films: int, factors: int) -> np.ndarray:
-    """Top right singular vectors (n_films x factors) of the sparse user x film weight matrix."""
-    rows = weights.filter(F.col("w") > 0).groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("col", "w"))).alias("e"))
-    vectors = rows.rdd.map(lambda r: MLlibVectors.sparse(n_films, [e["col"] for e in r["e"]], [e["w"] for e in r["e"]]))
-    svd = RowMatrix(vectors, numCols=n_films).computeSVD(factors, computeU=False)
-    return svd.V.toArray()
+def _ranges(users: pa.Table, films: pa.Table) -> pa.Table:
+    found = [(user["user_id"], model.min(), model.max(), novelty.min(), novelty.max()) for user, _, model, novelty in _unseen(users, films)]
+    columns = zip(*found) if found else [[]] * 5
+    kinds = [pa.int64()] + [pa.float64()] * 4
+    return pa.table({name: pa.array(values, kind) for name, values, kind in zip(["user_id", *LIMITS], columns, kinds)})
+
+
+def _best(k: int):
+    scaled = lambda values, low, high: (values - low) / (high - low) if high > low else np.zeros_like(values)
+
+    def best(users: pa.Table, films: pa.Table) -> pa.Table:
+        found = []
+        for user, ids, model, novelty in _unseen(users, films):
+            final = MODEL_WEIGHT * scaled(model, user["model_low"], user["model_high"]) + (1 - MODEL_WEIGHT) * scaled(novelty, user["novelty_low"], user["novelty_high"])
+            found += [(user["user_id"], int(ids[at]), float(final[at])) for at in np.argsort(-final, kind="stable")[:k]]
+        columns = zip(*found) if found else [[]] * 3
+        return pa.table({name: pa.array(values, kind) for name, values, kind in zip(["user_id", "film_id", "score"], columns, [pa.int64(), pa.int64(), pa.float64()])})
+
+    return best
 
 
 def latent_recommendations(spark: SparkSession, root: str, k: int = TOP_K, factors: int = FACTORS) -> DataFrame:
-    splits = rating_user_holdout(spark, root)
+    """``k`` unseen films for every holdout user: ``user_id``, ``rank``, ``film_id``, ``score``."""
+    splits = stored(spark, rating_user_holdout(spark, root), "rating-splits")
     train = splits.filter(F.col("split") == "train")
-    index = film_index(spark, root).persist()
-    n_films = index.count()
-    weights = train.join(index, "film_id").groupBy("user_id", "col").agg(F.max(preference_weight(F.col("rating"))).alias("w"))
-    n_users = weights.select("user_id").distinct().count()
-    rank = max(1, min(factors, min(n_users, n_films) - 1))
-    if n_films * rank * 8 > MAX_BROADCAST_BYTES:
-        raise ValueError(f"film factors of {n_films} x {rank} exceed the broadcast bound of {MAX_BROADCAST_BYTES} bytes")
-    v = film_factors(weights, n_films, rank)
+    films = read_table(spark, root, "films").select("film_id").distinct()
+    likes = train.join(films, "film_id").groupBy("user_id", "film_id").agg(F.max(preference_weight(F.col("rating"))).alias("weight")).where("weight > 0")
+    likes = stored(spark, likes.select(F.col("user_id").alias("doc_id"), F.col("film_id").alias("term"), "weight"), "film-likes")
+    same = likes.select("term", F.lit(1.0).alias("idf")).distinct()
+    index = build_latent_index(spark, likes, same, likes.select("doc_id").distinct().count(), factors)
+
     positives = train.filter(F.col("rating") >= POSITIVE).groupBy("film_id").agg(F.count(F.lit(1)).alias("p"))
-    pos = index.join(positives, "film_id", "left").select("col", F.coalesce("p", F.lit(0)).alias("p")).toPandas()
-    counts = np.zeros(n_films)
-    counts[pos["col"].to_numpy()] = pos["p"].to_numpy()
-    novelty = -np.log2((counts + 1.0) / (counts.sum() + n_films))
-    ids = index.toPandas().sort_values("col")["film_id"].to_numpy()
-    bc = spark.sparkContext.broadcast((v, novelty, ids))
-
-    v_rows = spark.createDataFrame([(i, v[i].tolist()) for i in range(n_films)], "col int, vec array<double>")
-    holdout_users = splits.filter(F.col("split") == "holdout").select("user_id").distinct()
-    user_vec = (
-        weights.join(holdout_users, "user_id").filter(F.col("w") > 0).join(v_rows, "col")
-        .select("user_id", F.transform("vec", lambda x: x * F.col("w")).alias("vec"))
-        .groupBy("user_id").agg(F.array(*[F.sum(F.col("vec")[j]) for j in range(rank)]).alias("u"))
+    blocks = stored(spark, film_blocks(films, index.terms.select(F.col("term").alias("film_id"), "vector"), positives), "film-blocks")
+    holdout = splits.filter(F.col("split") == "holdout").select("user_id").distinct()
+    seen = train.groupBy("user_id").agg(F.collect_set("film_id").alias("seen"))
+    users = holdout.join(document_vectors(index).withColumnRenamed("doc_id", "user_id"), "user_id", "left").join(seen, "user_id", "left")
+    parts, count = max(1, -(-holdout.count() // USERS_PER_PART)), (blocks.agg(F.max("block")).first()[0] or 0) + 1
+    users = stored(spark, users.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts))), "film-users")
+
+    # Every part of the users meets every block of the catalogue, in a task of its own.
+    numbered = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")))
+    offered = blocks.withColumn("part", numbered(parts)).groupBy("block", "part")
+
+    def meet(rows: DataFrame, visit, schema: str) -> DataFrame:
+        return rows.select("*", numbered(count).alias("block")).groupBy("block", "part").cogroup(offered).applyInArrow(visit, schema)
+
+    ranges = meet(users, _ranges, "user_id long, " + ", ".join(f"{name} double" for name in LIMITS)).groupBy("user_id").agg(
+        *[(F.min if name.endswith("low") else F.max)(name).alias(name) for name in LIMITS]
     )
-    seen = train.join(index, "film_id").groupBy("user_id").agg(F.array_distinct(F.collect_list("col")).alias("seen"))
-    users = holdout_users.join(user_vec, "user_id", "left").join(seen, "user_id", "left")
-
-    def recommend(batches):
-        vt, nov, film_ids = bc.value
-        for pdf in batches:
-            out = []
-            for uid, u, s in zip(pdf["user_id"], pdf["u"], pdf["seen"]):
-                model = vt @ np.asarray(u, dtype="float64") if u is not None else np.zeros(len(film_ids))
-                mask = np.ones(len(film_ids), dtype=bool)
-                if s is not None:
-                    mask[np.asarray(s, dtype=np.int64)] = False
-                cand = np.flatnonzero(mask)
-                if cand.size == 0:
-                    continue
-                m, n = model[cand], nov[cand]
-                scale = lambda x: (x - x.min()) / (x.max() - x.min()) if x.max() > x.min() else np.zeros_like(x)
-                final = MODEL_WEIGHT * scale(m) + (1.0 - MODEL_WEIGHT) * scale(n)
-                order = np.lexsort((film_ids[cand], -final))[:k]
-                out += [(int(uid), r + 1, int(film_ids[cand[i]]), float(final[i])) for r, i in enumerate(order)]
-            yield pd.DataFrame(out, columns=["user_id", "rank", "film_id", "score"]).astype({"rank": "int32"})
-
-    return users.mapInPandas(recommend, OUT_SCHEMA)
+    best = meet(users.join(ranges, "user_id"), _best(k), "user_id long, film_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "film_id"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "film_id", "score")
 
 
 def film_latent_recommender(spark: SparkSession, root: str) -> DataFrame:

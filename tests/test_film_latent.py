@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from signalworks.plans import film_latent as fl
@@ -20,7 +21,11 @@ def _write_tables(spark, root):
     spark.createDataFrame(ratings, "user_id bigint, film_id bigint, rating double, rated_at bigint").write.parquet(f"{root}/ratings.parquet")
 
 
-def test_matches_dense_svd(spark, tmp_path):
+@pytest.mark.parametrize("films,users", [(8192, 2048), (7, 5)])
+def test_matches_dense_svd(spark, tmp_path, monkeypatch, films, users):
+    """Also where users and films meet in many small blocks."""
+    monkeypatch.setattr(fl, "FILMS_PER_BLOCK", films)
+    monkeypatch.setattr(fl, "USERS_PER_PART", users)
     root = str(tmp_path / "data")
     _write_tables(spark, root)
     got = fl.latent_recommendations(spark, root, k=10, factors=4).orderBy("user_id", "rank").collect()
