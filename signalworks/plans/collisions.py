@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalworks.operators.publish import publish
+from signalworks.operators.stored import stored
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
 
@@ -26,7 +27,11 @@ def collisions_filled(spark: SparkSession, root: str) -> DataFrame:
 
 def collision_grid_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """Map cells (coordinates rounded to two decimals) ranked by a weighted severity score, min-max scaled."""
-    c = collisions_filled(spark, root).filter(
+    return grid_hotspots(collisions_filled(spark, root))
+
+
+def grid_hotspots(collisions: DataFrame) -> DataFrame:
+    c = collisions.filter(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & (F.col("latitude") != 0) & (F.col("longitude") != 0)
     )
     cells = c.groupBy(
@@ -49,7 +54,10 @@ def collision_grid_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 def collision_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
     """Collisions and injuries for every (borough, hour) combination, zero where none fell."""
-    c = collisions_filled(spark, root)
+    return hourly_profile(collisions_filled(spark, root))
+
+
+def hourly_profile(c: DataFrame) -> DataFrame:
     b = F.upper(F.trim(F.col("borough")))
     c = c.select(
         F.when(b.isNull() | (b == ""), F.lit("UNKNOWN")).otherwise(b).alias("borough"),
@@ -65,7 +73,11 @@ def collision_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def collision_factor_rates(spark: SparkSession, root: str) -> DataFrame:
     """Injuries, deaths and vulnerable-user injuries per 100 collisions for each contributing factor."""
-    c = collisions_filled(spark, root).filter(F.col("contributing_factor") != UNSPECIFIED)
+    return factor_rates(collisions_filled(spark, root))
+
+
+def factor_rates(collisions: DataFrame) -> DataFrame:
+    c = collisions.filter(F.col("contributing_factor") != UNSPECIFIED)
     per = c.groupBy("contributing_factor").agg(
         F.count_distinct("collision_id").alias("collisions"),
         F.sum("persons_injured").alias("_i"),
@@ -114,13 +126,26 @@ def recent_collisions(spark: SparkSession, root: str, days: int = PERIOD_DAYS) -
     return c.filter((age >= 0) & (age <= days - 1)).drop("_one", "_d")
 
 
+def collision_summary(collisions: DataFrame) -> DataFrame:
+    """One row: days covered, collisions, casualties, and the shares of collisions with an injury and without a place on the map."""
+    placed = (F.col("latitude") != 0) & (F.col("longitude") != 0)
+    return collisions.agg(
+        F.min("crash_date").alias("first_day"), F.max("crash_date").alias("last_day"), F.count("*").alias("collisions"),
+        F.sum("persons_injured").alias("injured"), F.sum("persons_killed").alias("killed"),
+        F.avg((F.col("persons_injured") > 0).cast("double")).alias("injury_share"),
+        F.avg((~F.coalesce(placed, F.lit(False))).cast("double")).alias("unplaced_share"),
+    )
+
+
 def collision_explorer(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the recent collisions with hotspots, hourly profile, factor rates and period comparison; return the recent rows."""
+    """Publish the recent collisions with their summary, hotspots, hourly profile and factor rates, and the change since the period before; return the recent rows."""
+    recent = stored(spark, recent_collisions(spark, root), "recent-collisions")
     layers = {
-        "recent": recent_collisions(spark, root),
-        "hotspots": collision_grid_hotspots(spark, root),
-        "hourly_profile": collision_hourly_profile(spark, root),
-        "factor_rates": collision_factor_rates(spark, root),
+        "recent": recent,
+        "summary": collision_summary(recent),
+        "hotspots": grid_hotspots(recent),
+        "hourly_profile": hourly_profile(recent),
+        "factor_rates": factor_rates(recent),
         "period_comparison": collision_period_comparison(spark, root),
     }
     return publish(spark, layers, run_dir(spark, "collision_explorer"), "recent")

@@ -30,3 +30,14 @@ def test_wilson_prefers_larger_sample(spark):
     lower, _ = fl.wilson_interval(F.col("s"), F.col("n"))
     lows = [r[0] for r in df.orderBy("n").select(lower).collect()]
     assert lows[1] > lows[0]
+
+
+def test_explorer_reports_recent_collisions_only(spark, sf001, monkeypatch):
+    seen = {}
+    monkeypatch.setattr(co, "publish", lambda spark, layers, base, main: seen.update(layers) or layers[main])
+    recent = co.collision_explorer(spark, sf001)
+    summary = seen["summary"].first()
+    assert 0 < summary.collisions == recent.count() < spark.read.parquet(f"{sf001}/collisions.parquet").count()
+    assert (summary.last_day - summary.first_day).days < co.PERIOD_DAYS
+    assert seen["hourly_profile"].selectExpr("sum(collisions)", "sum(injured)").first() == (summary.collisions, summary.injured)
+    assert seen["factor_rates"].selectExpr("sum(collisions)").first()[0] <= summary.collisions

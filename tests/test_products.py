@@ -13,7 +13,7 @@ PRODUCTS = [
     (flight_model.flight_delay_product, "flight_delay_product", {"scored", "test_quality", "top_decile", "feature_psi"}),
     (quakes.earthquake_explorer, "earthquake_explorer", {"events", "recent_events", "recent_summary", "tail_slope", "exceedance",
                                                          "daily_anomalies", "depth_bands", "energy", "cluster_summary", "cell_overlap"}),
-    (collisions.collision_explorer, "collision_explorer", {"recent", "hotspots", "hourly_profile", "factor_rates", "period_comparison"}),
+    (collisions.collision_explorer, "collision_explorer", {"recent", "summary", "hotspots", "hourly_profile", "factor_rates", "period_comparison"}),
 ]
 
 
