@@ -17,6 +17,7 @@ from signalworks.operators.drift import numeric_psi
 from signalworks.operators.evaluation import confusion_by_threshold, ranking_quality, threshold_grid
 from signalworks.operators.publish import one_row, publish
 from signalworks.operators.text_features import char_grams, with_bigrams, word_tokens
+from signalworks.operators.stored import stored
 from signalworks.plans.messages import (
     message_leakage_audit, message_normalize_dedup, message_pii_redaction, message_quarantine,
 )
@@ -140,7 +141,7 @@ def choose_thresholds(cal: DataFrame, score: str = "p_spam", label: str = "y") -
 
 
 def train_spam_model(spark: SparkSession, root: str, **params) -> SpamModel:
-    data = labelled_messages(spark, root).persist()
+    data = stored(spark, labelled_messages(spark, root), "labelled-messages")
     train = _balanced_weights(data.filter(F.col("split") == "train"))
     model = _pipeline(**params).fit(train)
     margin = vector_to_array(F.col("rawPrediction"))[1]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from signalworks.operators.ordering import time_split
 from signalworks.operators.publish import read_layer, write_layers
 from signalworks.operators.stats import grouped_quantiles
+from signalworks.operators.stored import stored
 from signalworks.plans.meters import meter_gap_interpolation
 from signalworks.session import run_dir
 
@@ -41,7 +42,7 @@ def _shift(series: DataFrame, hours: int, name: str) -> DataFrame:
 
 def forecast_rows(spark: SparkSession, root: str) -> DataFrame:
     """One row per (meter, hour) with lag features, the day-ahead target and a split by distinct hour."""
-    series = meter_gap_interpolation(spark, root).select("meter_id", "hour", "load_kw").persist()
+    series = stored(spark, meter_gap_interpolation(spark, root).select("meter_id", "hour", "load_kw"), "hourly-load")
     rows = series.select("meter_id", "hour")
     for name, lag in LAGS_H.items():
         rows = rows.join(_shift(series, lag, name), ["meter_id", "hour"], "left")
@@ -97,7 +98,7 @@ def _blend_weight(cal: DataFrame) -> float:
 
 def fit_forecast(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Scored rows inside the envelope and the rows it withholds, both with split and persistence."""
-    rows = _with_profile(forecast_rows(spark, root)).filter(F.col("actual").isNotNull() & F.col("lag_0").isNotNull()).persist()
+    rows = stored(spark, _with_profile(forecast_rows(spark, root)).filter(F.col("actual").isNotNull() & F.col("lag_0").isNotNull()), "forecast-rows")
     conds, medians = _envelope(rows.filter(F.col("split") == "train"))
     inside = F.lit(True)
     for cond in conds:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from signalworks.operators.contracts import gates_passed
 from signalworks.operators.isolation import fit_isolation_forest, score_isolation_forest
 from signalworks.operators.ordering import rank_counts
+from signalworks.operators.stored import stored
 from signalworks.plans.meters import household_quality_gates, meter_hourly
 
 FEATURES = ["load_kw", "reactive_kw", "voltage_v", "intensity_a", "kitchen_wh", "laundry_wh", "climate_wh"]
@@ -41,7 +42,7 @@ def meter_hour_outliers(spark: SparkSession, root: str) -> DataFrame:
     hourly = meter_hourly(spark, root).select("meter_id", "hour", *FEATURES)
     if not gates_passed(household_quality_gates(spark, root)):
         hourly = hourly.limit(0)
-    rows = hourly.fillna(0.0, subset=FEATURES).persist()
+    rows = stored(spark, hourly.fillna(0.0, subset=FEATURES), "meter-hours")
     n = rows.count()
     if n < MIN_ROWS:
         return spark.createDataFrame([], "meter_id bigint, hour timestamp, score double, percentile double, flagged boolean")
