@@ -7,8 +7,6 @@ average-rank percentile among all hours, and a flag for the top 3% by score.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from signalworks.plans import collisions, flight_model, message_model, quakes, tag_model
+from signalworks.plans import collisions, flight_model, message_model, quakes
 from signalworks.session import shared_dir
 
 PRODUCTS = [
