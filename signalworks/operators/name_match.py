@@ -6,20 +6,16 @@ grams. Grams are character 3- to 5-grams inside each space-padded word,
 weighted by sublinear TF-IDF fitted on the reference and L2-normalised (a
 query keeps only grams the reference knows).
 
-Candidates come from a postings join on rare grams only (document frequency
-at most ``rare_df``), so a gram shared by every name never produces all
-pairs. Each query's score from frequent grams is bounded by the sum of its
-weights times each gram's largest reference weight; when the k-th candidate
-already scores at least that bound, no other name can enter the top k and
-the result is exact. Queries that fail the check are scored against every
-name through the full postings join, so every query's top k is exact.
+Names are compared in blocks, which hand on only each query's best matches, so a
+gram shared by every name never produces a table of all pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalworks.operators.term_neighbors import closest
 from signalworks.operators.text_features import char_grams
 
 
@@ -54,47 +50,17 @@ def query_vectors(queries: DataFrame, qid: str, view_col: str, stats: DataFrame)
     return raw.join(norm, qid).select(qid, "gram", (F.col("w") / F.col("_norm")).alias("wq"))
 
 
-def _top(scores: DataFrame, qid: str, id_col: str, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(qid).orderBy(F.col("score").desc(), F.col(id_col).asc()))
-    return scores.withColumn("rank", rank).filter(F.col("rank") <= k)
-
-
 def top_k_matches(qvec: DataFrame, postings: DataFrame, stats: DataFrame, qid: str, id_col: str, k: int,
                   rare_df: int) -> DataFrame:
-    """(qid, rank, id, score) for the exact top ``k`` reference names of every query with a known gram."""
-    gram_df = stats.select("gram", "df", "max_w")
-    q = qvec.join(gram_df, "gram")
-    rare = q.filter(F.col("df") <= rare_df).select(qid, "gram", "wq")
-    frequent = q.filter(F.col("df") > rare_df).select(qid, "gram", "wq", "max_w")
-    rare_part = rare.join(postings, "gram").groupBy(qid, id_col).agg(F.sum(F.col("wq") * F.col("w")).alias("_rare"))
-    cand = rare_part.select(qid, id_col)
-    freq_part = (
-        cand.join(frequent.select(qid, "gram", "wq"), qid)
-        .join(postings, [id_col, "gram"])
-        .groupBy(qid, id_col)
-        .agg(F.sum(F.col("wq") * F.col("w")).alias("_freq"))
-    )
-    scored = rare_part.join(freq_part, [qid, id_col], "left").select(
-        qid, id_col, (F.col("_rare") + F.coalesce(F.col("_freq"), F.lit(0.0))).alias("score")
-    )
-    top = _top(scored, qid, id_col, k)
-    bound = frequent.groupBy(qid).agg(F.sum(F.col("wq") * F.col("max_w")).alias("_bound"))
-    kth = top.groupBy(qid).agg(F.count(F.lit(1)).alias("_found"), F.min("score").alias("_kth"))
-    queries = qvec.select(qid).distinct()
-    check = queries.join(bound, qid, "left").join(kth, qid, "left").withColumn(
-        "_exact",
-        (F.coalesce(F.col("_bound"), F.lit(0.0)) <= 0.0)
-        | ((F.coalesce(F.col("_found"), F.lit(0)) >= k) & (F.col("_kth") >= F.col("_bound") - F.lit(1e-12))),
-    )
-    exact = top.join(check.filter("_exact").select(qid), qid)
-    redo = check.filter(~F.col("_exact")).select(qid)
-    full = (
-        qvec.join(redo, qid)
-        .join(postings, "gram")
-        .groupBy(qid, id_col)
-        .agg(F.sum(F.col("wq") * F.col("w")).alias("score"))
+    """(qid, rank, id, score) for the exact top ``k`` reference names of every query with a known gram.
+
+    Grams in at most ``rare_df`` of the names compared at a time are looked up one by one, the others multiplied as a matrix.
+    """
+    queries = qvec.select(F.col(qid).alias("id"), F.col("gram").alias("term"), F.col("wq").alias("weight"))
+    references = postings.select(F.col(id_col).alias("id"), F.col("gram").alias("term"), F.col("w").alias("weight"))
+    return closest(qvec.sparkSession, queries, references, stats.select(F.col("gram").alias("term")), k, rare_df).select(
+        F.col("query").alias(qid), "rank", F.col("reference").alias(id_col), "score"
     )
-    return exact.unionByName(_top(full, qid, id_col, k)).select(qid, F.col("rank").cast("int"), id_col, "score")
 
 
 def best_two(matches: DataFrame, qid: str, id_col: str) -> DataFrame:
