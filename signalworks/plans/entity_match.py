@@ -17,11 +17,11 @@ from signalworks.operators.name_match import best_two, fit_index, query_vectors,
 from signalworks.operators.publish import one_row, publish
 from signalworks.operators.stored import stored
 from signalworks.plans.awards import award_current_version, award_golden_record, award_name_keys, clean_name, entity_id
-from signalworks.session import ensure_checkpoint_dir, run_dir
+from signalworks.session import run_dir
 
 TOP_K = 5
 TARGET_ACCURACY = 0.98
-#: Character groups in more names than this don't open candidates, however large the index is.
+#: Character groups in more of the names compared at a time are multiplied as a matrix.
 RARE_GRAM_NAMES = 100
 #: Certainties are counted in steps of this size to find the threshold.
 CERTAINTY_STEP = 0.002
@@ -49,11 +49,11 @@ def nearest_records(names: DataFrame, name: str, reference: DataFrame) -> DataFr
     Certainty adds the lead over the runner-up to the score, so that a close
     second lowers it as much as a poor match does.
     """
-    ensure_checkpoint_dir(reference.sparkSession)
-    postings, stats = fit_index(reference, "recipient_uei", "name_text")
+    spark = reference.sparkSession
+    postings, stats = (stored(spark, table, "name-index") for table in fit_index(reference, "recipient_uei", "name_text"))
     asked = names.select(name).distinct().withColumn("name_text", clean_name(F.col(name)))
     vectors = query_vectors(asked, name, "name_text", stats)
-    top = top_k_matches(vectors, postings, stats, name, "recipient_uei", TOP_K, RARE_GRAM_NAMES).checkpoint()
+    top = stored(spark, top_k_matches(vectors, postings, stats, name, "recipient_uei", TOP_K, RARE_GRAM_NAMES), "name-matches")
     return best_two(top, name, "recipient_uei").withColumn("certainty", F.col("score") + F.col("margin"))
 
 
