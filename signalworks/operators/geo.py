@@ -59,7 +59,8 @@ def radius_pairs(df: DataFrame, id_col: str, lat: str, lon: str, max_km: float,
         (F.col("_cz") + F.col("_o.dz")).alias("_cz"),
     )
     build = pts.select(F.col(id_col).alias("_b"), F.col(lat).alias("_blat"), F.col(lon).alias("_blon"), "_cx", "_cy", "_cz")
-    pairs = probe.join(build, ["_cx", "_cy", "_cz"])
+    # Spark's size estimate leaves out that each point is repeated for 27 cells, and would broadcast them all.
+    pairs = probe.join(build.hint("merge"), ["_cx", "_cy", "_cz"])
     if not include_self:
         pairs = pairs.filter(F.col("_a") != F.col("_b"))
     dist = haversine_km(F.col("_alat"), F.col("_alon"), F.col("_blat"), F.col("_blon"))
@@ -141,7 +142,7 @@ def dbscan(df: DataFrame, id_col: str, lat: str, lon: str, radius_km: float, min
 
     others = points.select(F.col("cell").alias("near"), F.col("id").alias("other"), F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     km = haversine_km(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))
-    pairs = stored(spark, _near_cells(points.where("NOT crowded").select("id", "lat", "lon", "cell")).join(others, "near").select(
+    pairs = stored(spark, _near_cells(points.where("NOT crowded").select("id", "lat", "lon", "cell")).join(others.hint("merge"), "near").select(
         "id", "cell", "other", F.col("near").alias("other_cell"), km.alias("km")).where(F.col("km") <= radius_km), "pairs")
     degree = pairs.groupBy("id").agg(F.count("*").alias("degree"))
     status = stored(spark, points.join(degree, "id", "left").select(
@@ -151,7 +152,7 @@ def dbscan(df: DataFrame, id_col: str, lat: str, lon: str, radius_km: float, min
     own = status.select("id", "is_core")
     dense = status.where("crowded")
     dense_cells = dense.select("cell").distinct()
-    touching = _near_cells(dense_cells).join(dense_cells.select(F.col("cell").alias("near")), "near").where("cell < near")
+    touching = _near_cells(dense_cells).join(dense_cells.select(F.col("cell").alias("near")).hint("merge"), "near").where("cell < near")
     links = (
         _linked_cells(spark, dense.select("cell", "at", "lat", "lon"), touching.select(F.col("cell").alias("a"), F.col("near").alias("b")), edge, chord, radius_km)
         .unionByName(to_core.join(own.where("is_core"), "id", "left_semi").select(F.col("cell").alias("a"), F.col("other_cell").alias("b")))

@@ -112,3 +112,8 @@ def test_dbscan_matches_brute_force_on_crowded_neighbours(spark):
     df = spark.createDataFrame(points, "id string, lat double, lon double")
     got = {r["id"]: (r["cluster_id"], r["is_core"]) for r in dbscan(df, "id", "lat", "lon", 50.0, 5).collect()}
     assert got == _dbscan({i: (la, lo) for i, la, lo in points}, 50.0, 5)
+
+
+def test_radius_pairs_do_not_broadcast_the_points(spark, sf001):
+    plan = qk.quake_radius_pairs(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
