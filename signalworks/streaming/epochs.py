@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_epoch(df: DataFrame, base: str, epoch: int, partition_by: list[str] | None = None) -> None:
-    """Write one batch's rows under ``base`` as partition ``epoch``, replacing that epoch if written before."""
+#: Rows that one task writes to a folder of the log, about.
+ROWS_PER_FILE = 1 << 20
+
+
+def write_epoch(df: DataFrame, base: str, epoch: int, partition_by: list[str] | None = None, rows: int = 0) -> None:
+    """Write one batch's rows under ``base`` as partition ``epoch``, replacing that epoch if written before.
+
+    ``rows`` is the size of the batch. A folder of a large batch is written by several tasks.
+    """
     out = df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
     if partition_by:
-        out = out.repartition(*partition_by)
+        files = 1 + rows // ROWS_PER_FILE
+        out = out.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -30,7 +30,7 @@ def rollup_batch(batch: DataFrame, epoch: int, base: str) -> None:
         days = [r[0] for r in acc.select("day").distinct().collect()]
         seen = read_before(spark, f"{base}/keys", epoch, KEY_SCHEMA).filter(F.col("day").isin(days)).select("meter_id", "reading_ts")
         new = acc.join(seen, ["meter_id", "reading_ts"], "left_anti")
-        write_epoch(new.select("meter_id", "reading_ts", "day"), f"{base}/keys", epoch, ["day"])
+        write_epoch(new.select("meter_id", "reading_ts", "day"), f"{base}/keys", epoch, ["day"], acc.count())
         partial = new.groupBy("meter_id", F.date_trunc("hour", "reading_ts").alias("hour")).agg(
             F.count(F.lit(1)).alias("readings"), F.sum("kw").alias("sum_kw")
         )

@@ -41,19 +41,20 @@ def ingest_batch(batch: DataFrame, epoch: int, base: str) -> None:
     spark = batch.sparkSession
     d = batch.withColumn("content_reasons", _reasons()).withColumn("key_month", F.substring("timestamp", 1, 6)).persist()
     try:
+        rows = d.count()
         firsts = d.groupBy(*EVENT_KEY).agg(
             F.min_by(F.struct("delivery_seq", "key_month"), F.col("delivery_seq")).alias("f")
         ).select(*EVENT_KEY, F.col("f.delivery_seq").alias("first_seq"), F.col("f.key_month").alias("key_month"))
         months = [r[0] for r in firsts.select("key_month").distinct().collect()]
         seen = read_before(spark, f"{base}/state", epoch, STATE_SCHEMA).filter(F.col("key_month").isin(months)).select(*EVENT_KEY)
         new = firsts.join(seen, EVENT_KEY, "left_anti")
-        write_epoch(new.select(*EVENT_KEY, F.col("first_seq").alias("delivery_seq"), "key_month"), f"{base}/state", epoch, ["key_month"])
+        write_epoch(new.select(*EVENT_KEY, F.col("first_seq").alias("delivery_seq"), "key_month"), f"{base}/state", epoch, ["key_month"], rows)
         tagged = d.join(new.select(*EVENT_KEY, "first_seq"), EVENT_KEY, "left")
         is_first = F.coalesce(F.col("delivery_seq") == F.col("first_seq"), F.lit(False))
         reason = F.when(~is_first, F.concat_ws("|", F.col("content_reasons"), F.lit("duplicate_event"))).otherwise(F.col("content_reasons"))
         outcome = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
-        rows = tagged.select(*OUTPUT_COLS, reason.alias("reasons"), outcome.alias("outcome"))
-        write_epoch(rows, f"{base}/deliveries", epoch, ["outcome"])
+        judged = tagged.select(*OUTPUT_COLS, reason.alias("reasons"), outcome.alias("outcome"))
+        write_epoch(judged, f"{base}/deliveries", epoch, ["outcome"], rows)
     finally:
         d.unpersist()
 

@@ -5,6 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from signalworks.streaming import epochs
 from signalworks.streaming import meter_rollup as mr
 from signalworks.streaming import page_view_ingest as pv
 from signalworks.plans.page_views import PAGE_VIEW_QUARANTINE_SQL
@@ -83,3 +84,12 @@ def test_rollup_matches_sql_across_batches_and_restart(spark, request, dataset,
 
 def test_rollup_single_batch(spark, sf001, tmp_path):
     assert_matches(mr.meter_stream_hourly_rollup(spark, sf001, str(tmp_path / "run")), mr.METER_STREAM_ROLLUP_SQL, sf001)
+
+
+def test_a_large_epoch_is_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(epochs, "ROWS_PER_FILE", 100)
+    rows = spark.range(1000).selectExpr("id", "'accepted' AS outcome")
+    epochs.write_epoch(rows, str(tmp_path), 0, ["outcome"], 1000)
+    files = list((tmp_path / "epoch=0" / "outcome=accepted").glob("*.parquet"))
+    assert len(files) > 2 and max(pq.read_metadata(f).num_rows for f in files) < 900
+    assert spark.read.parquet(str(tmp_path)).count() == 1000
