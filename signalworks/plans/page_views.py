@@ -48,10 +48,11 @@ def deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ranked_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries with ``delivery_rank`` (1 = first delivery of its key) and all violated rules."""
-    d = deliveries(spark, root).withColumn(
-        "delivery_rank", F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("delivery_seq"))
-    )
+    """Deliveries with all violated rules, ``delivery_rank`` (1 = first delivery of its key) and ``batch_rank`` (the same within its batch)."""
+    d = deliveries(spark, root).withColumns({
+        "delivery_rank": F.row_number().over(Window.partitionBy(*EVENT_KEY).orderBy("delivery_seq")),
+        "batch_rank": F.row_number().over(Window.partitionBy(*EVENT_KEY, "batch_id").orderBy("delivery_seq")),
+    })
     rules = _content_rules() + [("duplicate_event", F.col("delivery_rank") == 1)]
     return d.withColumn("reasons", all_failed_rules(rules))
 
@@ -93,13 +94,8 @@ def page_view_daily(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def page_view_watermark_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Deliveries behind the previous batch's watermark (running max event time minus two days).
-
-    The running maximum runs over the per-batch table (one row per batch),
-    which is joined back to the deliveries.
-    """
-    d = deliveries(spark, root).select("delivery_seq", "batch_id", "event_time")
+def _with_lateness(d: DataFrame) -> DataFrame:
+    """Add ``watermark_before`` and ``is_late``; the running maximum runs over a table with one row per batch."""
     order = Window.orderBy("batch_id")
     marks = (
         d.groupBy("batch_id")
@@ -107,13 +103,13 @@ def page_view_watermark_audit(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("watermark", F.max("batch_max").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.expr(WATERMARK_DELAY))
         .select("batch_id", F.lag("watermark").over(order).alias("watermark_before"))
     )
-    return d.join(marks, "batch_id", "left").select(
-        "delivery_seq",
-        "batch_id",
-        "event_time",
-        "watermark_before",
-        F.coalesce(F.col("event_time") < F.col("watermark_before"), F.lit(False)).alias("is_late"),
-    )
+    return d.join(F.broadcast(marks), "batch_id", "left").withColumn("is_late", F.coalesce(F.col("event_time") < F.col("watermark_before"), F.lit(False)))
+
+
+def page_view_watermark_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries behind the previous batch's watermark (running max event time minus two days)."""
+    d = deliveries(spark, root).select("delivery_seq", "batch_id", "event_time")
+    return _with_lateness(d).select("delivery_seq", "batch_id", "event_time", "watermark_before", "is_late")
 
 
 def page_view_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
@@ -134,17 +130,22 @@ def page_view_arrival_lateness(spark: SparkSession, root: str) -> DataFrame:
 
 def page_view_batch_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per arrival batch: volume, distinct events, acceptance, replays across batches, late rows, time range, digest."""
-    return _batch_ledger(ranked_deliveries(spark, root), page_view_watermark_audit(spark, root))
+    return _batch_ledger(stored(spark, _judged(ranked_deliveries(spark, root)), "ranked-deliveries"))
+
+
+def _judged(ranked: DataFrame) -> DataFrame:
+    """What the reports need of each delivery: ``new_in_batch`` marks the first one of a complete event key in its batch."""
+    complete = F.concat(*EVENT_KEY).isNotNull()
+    return ranked.select("delivery_seq", "batch_id", "event_time", "delivery_rank", "reasons", ((F.col("batch_rank") == 1) & complete).alias("new_in_batch"))
 
 
-def _batch_ledger(ranked: DataFrame, audit: DataFrame) -> DataFrame:
-    rows = ranked.join(audit.select("delivery_seq", "is_late"), "delivery_seq", "left")
-    counts = rows.groupBy("batch_id").agg(
+def _batch_ledger(ranked: DataFrame) -> DataFrame:
+    counts = _with_lateness(ranked).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct(*[F.col(c) for c in EVENT_KEY]).alias("unique_events"),
+        F.count_if("new_in_batch").alias("unique_events"),
         F.count_if(F.col("reasons").isNull()).alias("accepted"),
         F.count_if(F.col("delivery_rank") > 1).alias("replays"),
-        F.count_if(F.col("is_late")).alias("late"),
+        F.count_if("is_late").alias("late"),
         F.min("event_time").alias("min_event_time"),
         F.max("event_time").alias("max_event_time"),
     )
@@ -216,8 +217,7 @@ def publish_page_view_product(spark: SparkSession, root: str, base: str | None =
     both numbers must agree, and all deliveries must be accounted for.
     """
     base = base or run_dir(spark, "page_view_product")
-    ranked = stored(spark, ranked_deliveries(spark, root), "ranked-deliveries")
-    late = stored(spark, page_view_watermark_audit(spark, root), "watermark-audit")
+    ranked = stored(spark, _judged(ranked_deliveries(spark, root)), "ranked-deliveries")
     disposition = (
         F.when(F.col("delivery_rank") > 1, F.lit("replay"))
         .when(F.col("reasons").isNull(), F.lit("accepted"))
@@ -226,8 +226,8 @@ def publish_page_view_product(spark: SparkSession, root: str, base: str | None =
     paths = write_layers(
         {
             "quarantine": _quarantined(ranked),
-            "ledger": _batch_ledger(ranked, late),
-            "late_rows": late.filter("is_late"),
+            "ledger": _batch_ledger(ranked),
+            "late_rows": page_view_watermark_audit(spark, root).filter("is_late"),
             "reconciliation": ranked.groupBy(disposition.alias("disposition")).agg(F.count(F.lit(1)).alias("rows")),
         },
         base,
