@@ -48,3 +48,10 @@ def test_silver_that_lost_an_event_is_withheld(spark, odd, tmp_path, monkeypatch
     paths = pv.publish_page_view_product(spark, odd, str(tmp_path / "run"))
     assert "silver" not in paths and not (tmp_path / "run" / "silver").exists()
     assert [row.check_name for row in spark.read.parquet(paths["gates"]).where("NOT passed").collect()] == ["reconciled"]
+
+
+def test_ledger_does_not_join_deliveries_with_each_other(spark, sf001):
+    from signalworks.plans.page_views import page_view_batch_ledger
+
+    plan = page_view_batch_ledger(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "delivery_seq" in line]

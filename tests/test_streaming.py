@@ -89,7 +89,12 @@ def test_rollup_single_batch(spark, sf001, tmp_path):
 def test_a_large_epoch_is_written_by_several_tasks(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(epochs, "ROWS_PER_FILE", 100)
     rows = spark.range(1000).selectExpr("id", "'accepted' AS outcome")
-    epochs.write_epoch(rows, str(tmp_path), 0, ["outcome"], 1000)
+    # Otherwise Spark joins the parts of so small a table again.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        epochs.write_epoch(rows, str(tmp_path), 0, ["outcome"], 1000)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = list((tmp_path / "epoch=0" / "outcome=accepted").glob("*.parquet"))
     assert len(files) > 2 and max(pq.read_metadata(f).num_rows for f in files) < 900
     assert spark.read.parquet(str(tmp_path)).count() == 1000
