@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from signalworks.operators import neighbors
 from signalworks.operators.neighbors import knn, local_outlier_factor
 from signalworks.plans import filing_anomalies as fa
 
@@ -75,3 +76,13 @@ def test_query_far_outside_finds_its_neighbours(spark):
     far = spark.createDataFrame([(0, 100.0, 100.0), (1, -3.0, 2.0)], "id int, a double, b double")
     found = knn(far, points, "id", "pid", ["a", "b"], 3).orderBy("id", "rank").collect()
     assert [row["pid"] for row in found] == [24, 19, 23, 2, 1, 3]
+
+
+def test_knn_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "ROWS_PER_TASK", 20)
+    pts = _points(5, 150, 1.0)
+    df = spark.createDataFrame(pts, "id int, a double, b double, c double")
+    got = {}
+    for r in knn(df, df.withColumnRenamed("id", "pid"), "id", "pid", ["a", "b", "c"], 4, exclude_self=True).orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append(r["pid"])
+    assert got == _brute_knn(pts, pts, 4, True)
