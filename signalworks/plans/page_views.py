@@ -7,13 +7,13 @@ key (smallest ``delivery_seq``) is the event and every later one is a replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalworks.functions.timeparse import compact_hour_stamp, hours_between
 from signalworks.operators.contracts import all_failed_rules
 from signalworks.operators.ordering import ordered_digest, prior_running_max
-from signalworks.operators.publish import publish_checked, write_layers
+from signalworks.operators.publish import publish_passed, write_layers
 from signalworks.operators.stored import stored
 from signalworks.session import run_dir
 from signalworks.sources.tables import read_table
@@ -80,10 +80,13 @@ def page_view_events(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def page_view_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily product: one row per event key whose first delivery is valid; stamps of one day that differ in the hour stay apart."""
+def page_view_daily(spark: SparkSession, root: str, events: DataFrame | None = None) -> DataFrame:
+    """Daily product: one row per event key whose first delivery is valid; stamps of one day that differ in the hour stay apart.
+
+    ``events`` are the rows of ``page_view_events`` where they are known already.
+    """
     return (
-        page_view_events(spark, root)
+        (events if events is not None else page_view_events(spark, root))
         .filter(F.col("first.content_ok"))
         .select(
             *EVENT_KEY,
@@ -133,10 +136,20 @@ def page_view_batch_ledger(spark: SparkSession, root: str) -> DataFrame:
     return _batch_ledger(stored(spark, _judged(ranked_deliveries(spark, root)), "ranked-deliveries"))
 
 
-def _judged(ranked: DataFrame) -> DataFrame:
+def _judged(ranked: DataFrame, *more: Column) -> DataFrame:
     """What the reports need of each delivery: ``new_in_batch`` marks the first one of a complete event key in its batch."""
     complete = F.concat(*EVENT_KEY).isNotNull()
-    return ranked.select("delivery_seq", "batch_id", "event_time", "delivery_rank", "reasons", ((F.col("batch_rank") == 1) & complete).alias("new_in_batch"))
+    return ranked.select("delivery_seq", "batch_id", "event_time", "delivery_rank", "reasons", ((F.col("batch_rank") == 1) & complete).alias("new_in_batch"), *more)
+
+
+def _with_events(ranked: DataFrame) -> DataFrame:
+    """What the reports need of each delivery and ``event``: a row of ``page_view_events`` where it is the first of its key, else null.
+
+    Deliveries of a key already stand together to be ranked, so events need no shuffle of their own.
+    """
+    counted = ranked.withColumn("deliveries", F.count(F.lit(1)).over(Window.partitionBy(*EVENT_KEY)).cast("int"))
+    event = F.struct(*EVENT_KEY, F.struct("content_ok", "views", "event_time").alias("first"), "deliveries")
+    return _judged(counted, F.when(F.col("delivery_rank") == 1, event).alias("event"))
 
 
 def _batch_ledger(ranked: DataFrame) -> DataFrame:
@@ -217,7 +230,7 @@ def publish_page_view_product(spark: SparkSession, root: str, base: str | None =
     both numbers must agree, and all deliveries must be accounted for.
     """
     base = base or run_dir(spark, "page_view_product")
-    ranked = stored(spark, _judged(ranked_deliveries(spark, root)), "ranked-deliveries")
+    ranked = stored(spark, _with_events(ranked_deliveries(spark, root)), "ranked-deliveries")
     disposition = (
         F.when(F.col("delivery_rank") > 1, F.lit("replay"))
         .when(F.col("reasons").isNull(), F.lit("accepted"))
@@ -242,7 +255,8 @@ def publish_page_view_product(spark: SparkSession, root: str, base: str | None =
         ("all_deliveries_of_an_event", F.sum("deliveries") <= source, F.sum("deliveries")),
         ("non_negative_views", F.min("views") >= 0, F.min("views")),
     ]
-    return paths | publish_checked(spark, page_view_daily(spark, root), base, "silver", checks)
+    daily = page_view_daily(spark, root, ranked.where("event IS NOT NULL").select("event.*"))
+    return paths | publish_passed(spark, daily, base, "silver", checks)
 
 
 def page_view_daily_product(spark: SparkSession, root: str) -> DataFrame:

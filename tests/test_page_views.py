@@ -55,3 +55,11 @@ def test_ledger_does_not_join_deliveries_with_each_other(spark, sf001):
 
     plan = page_view_batch_ledger(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Join" in line and "delivery_seq" in line]
+
+
+def test_product_brings_deliveries_of_a_key_together_once(spark, odd, tmp_path, monkeypatch):
+    """The published table comes from the stored ranks, whose rows it filters without a shuffle."""
+    plans, publish = [], pv.publish_passed
+    monkeypatch.setattr(pv, "publish_passed", lambda spark, daily, *more: plans.append(daily._jdf.queryExecution().optimizedPlan().toString()) or publish(spark, daily, *more))
+    assert "silver" in pv.publish_page_view_product(spark, odd, str(tmp_path / "run"))
+    assert len(plans) == 1 and "Aggregate" not in plans[0] and "Window" not in plans[0]
