@@ -100,9 +100,9 @@ def latent_recommendations(spark: SparkSession, root: str, k: int = TOP_K, facto
     train = splits.filter(F.col("split") == "train")
     films = read_table(spark, root, "films").select("film_id").distinct()
     likes = train.join(films, "film_id").groupBy("user_id", "film_id").agg(F.max(preference_weight(F.col("rating"))).alias("weight")).where("weight > 0")
-    likes = stored(spark, likes.select(F.col("user_id").alias("doc_id"), F.col("film_id").alias("term"), "weight"), "film-likes")
-    same = likes.select("term", F.lit(1.0).alias("idf")).distinct()
-    index = build_latent_index(spark, likes, same, likes.select("doc_id").distinct().count(), factors)
+    likes = likes.groupBy(F.col("user_id").alias("doc_id")).agg(F.collect_list(F.struct("film_id", F.col("weight").cast("float").alias("weight"))).alias("_liked"))
+    likes = stored(spark, likes.select("doc_id", F.col("_liked.film_id").alias("term_ids"), F.col("_liked.weight").alias("weights")), "film-likes")
+    index = build_latent_index(spark, likes, films.select(F.col("film_id").alias("term"), F.col("film_id").alias("term_id")), likes.count(), factors)
 
     positives = train.filter(F.col("rating") >= POSITIVE).groupBy("film_id").agg(F.count(F.lit(1)).alias("p"))
     blocks = stored(spark, film_blocks(films, index.terms.select(F.col("term").alias("film_id"), "vector"), positives), "film-blocks")
