@@ -6,14 +6,18 @@ in a user x film matrix with zeros elsewhere. Its leading singular vectors (rank
 the latent index of texts. A film's model score for a user is the projection of
 the user's row back onto the film.
 
-Users and films are dealt into parts and blocks of bounded size that meet in
-tasks of their own, so neither the catalogue nor the users have to fit anywhere
-as a whole. A first pass finds each user's range of scores; the second blends
-min-max scaled model score (0.75) and novelty (0.25) and keeps each block's best films.
+Users and films are dealt into parts and blocks of bounded size. Each task reads
+some of both from the shared folder and lets them meet there, so neither the
+catalogue nor the users have to fit anywhere as a whole, and pairs of them are
+never exchanged between tasks. A first pass finds each user's range of scores;
+the second blends min-max scaled model score (0.75) and novelty (0.25) and keeps
+each task's best films.
 """
 
 from __future__ import annotations
 
+from itertools import chain, groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,7 +32,10 @@ from signalworks.sources.tables import read_table
 
 FACTORS = 48
 MODEL_WEIGHT = 0.75
-FILMS_PER_BLOCK, USERS_PER_PART = 8192, 2048
+FILMS_PER_BLOCK, USERS_PER_PART = 8192, 1024
+#: Blocks of films that a task holds, some 55 MB.
+BLOCKS_PER_TASK = 32
+FILM_COLUMNS = ["films", "factors", "novelty"]
 LIMITS = ["model_low", "model_high", "novelty_low", "novelty_high"]
 
 
@@ -60,43 +67,78 @@ def film_blocks(films: DataFrame, factors: DataFrame, positives: DataFrame) -> D
     return rows.groupBy("block").applyInArrow(pack, "block long, films binary, factors binary, novelty binary")
 
 
-def _unseen(users: pa.Table, films: pa.Table):
-    """For each user, the unseen films of a block with their model scores and novelty."""
-    for film in films.to_pylist():
-        ids, novelty = np.frombuffer(film["films"], np.int64), np.frombuffer(film["novelty"])
-        factors = np.frombuffer(film["factors"], np.float32).reshape(len(ids), -1).astype(np.float64)
-        for user in users.to_pylist():
-            taste = np.frombuffer(user["vector"], np.float32) if user["vector"] else np.zeros(0)
-            model = factors @ taste if len(taste) == factors.shape[1] else np.zeros(len(ids))
-            open_to = ~np.isin(ids, user["seen"] or [])
-            if open_to.any():
-                yield user, ids[open_to], model[open_to], novelty[open_to]
+def meetings(parts: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every part of the users with every block of films; tasks read both where they are stored, without an exchange."""
+    return parts.hint("shuffle_replicate_nl").crossJoin(blocks)
+
 
+def _by_part(batches):
+    """For each part of the users its row, and the blocks of films that it meets one after another."""
+    rows = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
+    for _, met in groupby(rows, lambda row: row.column("part")[0]):
+        first = next(met)
+        yield first.drop_columns(FILM_COLUMNS).to_pylist()[0], (row.select(FILM_COLUMNS).to_pylist()[0] for row in chain([first], met))
 
-def _ranges(users: pa.Table, films: pa.Table) -> pa.Table:
-    found = [(user["user_id"], model.min(), model.max(), novelty.min(), novelty.max()) for user, _, model, novelty in _unseen(users, films)]
-    columns = zip(*found) if found else [[]] * 5
-    kinds = [pa.int64()] + [pa.float64()] * 4
-    return pa.table({name: pa.array(values, kind) for name, values, kind in zip(["user_id", *LIMITS], columns, kinds)})
+
+def _unseen(users: list[dict], film: dict):
+    """For each user, the unseen films of a block with their model scores and novelty."""
+    ids, novelty = np.frombuffer(film["films"], np.int64), np.frombuffer(film["novelty"])
+    factors = np.frombuffer(film["factors"], np.float32).reshape(len(ids), -1).astype(np.float64)
+    for user in users:
+        taste = np.frombuffer(user["vector"], np.float32) if user["vector"] else np.zeros(0)
+        model = factors @ taste if len(taste) == factors.shape[1] else np.zeros(len(ids))
+        seen, open_to = np.array(user["seen"] or [], np.int64), np.ones(len(ids), bool)
+        at = np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+        open_to[at[ids[at] == seen]] = False
+        if open_to.any():
+            yield user["user_id"], ids[open_to], model[open_to], novelty[open_to]
+
+
+def _ranges(batches):
+    for part, blocks in _by_part(batches):
+        found = {}
+        for film in blocks:
+            for user, _, model, novelty in _unseen(part["users"], film):
+                low, high, least, most = found.get(user, (np.inf, -np.inf) * 2)
+                found[user] = min(low, model.min()), max(high, model.max()), min(least, novelty.min()), max(most, novelty.max())
+        limits = dict(zip(LIMITS, np.array(list(found.values())).reshape(-1, 4).T))
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part["part"]] * len(found), pa.int64()), "user_id": pa.array(list(found), pa.int64()), **limits})
+
+
+def _first(scores: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores, highest first and equal ones in their order."""
+    at = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
+    return at[np.argsort(-scores[at], kind="stable")[:k]]
 
 
 def _best(k: int):
     scaled = lambda values, low, high: (values - low) / (high - low) if high > low else np.zeros_like(values)
 
-    def best(users: pa.Table, films: pa.Table) -> pa.Table:
-        found = []
-        for user, ids, model, novelty in _unseen(users, films):
-            final = MODEL_WEIGHT * scaled(model, user["model_low"], user["model_high"]) + (1 - MODEL_WEIGHT) * scaled(novelty, user["novelty_low"], user["novelty_high"])
-            found += [(user["user_id"], int(ids[at]), float(final[at])) for at in np.argsort(-final, kind="stable")[:k]]
-        columns = zip(*found) if found else [[]] * 3
-        return pa.table({name: pa.array(values, kind) for name, values, kind in zip(["user_id", "film_id", "score"], columns, [pa.int64(), pa.int64(), pa.float64()])})
+    def best(batches):
+        for part, blocks in _by_part(batches):
+            limits, found = {row["user_id"]: [row[name] for name in LIMITS] for row in part["limits"]}, {}
+            for film in blocks:
+                for user, ids, model, novelty in _unseen(part["users"], film):
+                    low, high, least, most = limits[user]
+                    final = MODEL_WEIGHT * scaled(model, low, high) + (1 - MODEL_WEIGHT) * scaled(novelty, least, most)
+                    at = _first(final, k)
+                    found.setdefault(user, []).append((ids[at], final[at]))
+            rows = []
+            for user, pieces in found.items():
+                ids, final = (np.concatenate(column) for column in zip(*pieces))
+                rows += [(user, int(ids[at]), float(final[at])) for at in np.lexsort((ids, -final))[:k]]
+            columns = zip(*rows) if rows else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["user_id", "film_id", "score"])
 
     return best
 
 
-def latent_recommendations(spark: SparkSession, root: str, k: int = TOP_K, factors: int = FACTORS) -> DataFrame:
-    """``k`` unseen films for every holdout user: ``user_id``, ``rank``, ``film_id``, ``score``."""
-    splits = stored(spark, rating_user_holdout(spark, root), "rating-splits")
+def latent_recommendations(spark: SparkSession, root: str, k: int = TOP_K, factors: int = FACTORS, splits: DataFrame | None = None) -> DataFrame:
+    """``k`` unseen films for every holdout user: ``user_id``, ``rank``, ``film_id``, ``score``.
+
+    ``splits`` are the stored rows of ``rating_user_holdout``, if they are already at hand.
+    """
+    splits = splits if splits is not None else stored(spark, rating_user_holdout(spark, root), "rating-splits")
     train = splits.filter(F.col("split") == "train")
     films = read_table(spark, root, "films").select("film_id").distinct()
     likes = train.join(films, "film_id").groupBy("user_id", "film_id").agg(F.max(preference_weight(F.col("rating"))).alias("weight")).where("weight > 0")
@@ -106,40 +148,37 @@ def latent_recommendations(spark: SparkSession, root: str, k: int = TOP_K, facto
 
     positives = train.filter(F.col("rating") >= POSITIVE).groupBy("film_id").agg(F.count(F.lit(1)).alias("p"))
     blocks = stored(spark, film_blocks(films, index.terms.select(F.col("term").alias("film_id"), "vector"), positives), "film-blocks")
+    blocks = blocks.coalesce(max(1, -(-blocks.count() // BLOCKS_PER_TASK)))
     holdout = splits.filter(F.col("split") == "holdout").select("user_id").distinct()
     seen = train.groupBy("user_id").agg(F.collect_set("film_id").alias("seen"))
     users = holdout.join(document_vectors(index).withColumnRenamed("doc_id", "user_id"), "user_id", "left").join(seen, "user_id", "left")
-    parts, count = max(1, -(-holdout.count() // USERS_PER_PART)), (blocks.agg(F.max("block")).first()[0] or 0) + 1
-    users = stored(spark, users.withColumn("part", F.pmod(F.xxhash64("user_id"), F.lit(parts))), "film-users")
-
-    # Every part of the users meets every block of the catalogue, in a task of its own.
-    numbered = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")))
-    offered = blocks.withColumn("part", numbered(parts)).groupBy("block", "part")
+    part = F.pmod(F.xxhash64("user_id"), F.lit(max(1, -(-holdout.count() // USERS_PER_PART))).cast("long"))
+    parts = stored(spark, users.groupBy(part.alias("part")).agg(F.collect_list(F.struct("user_id", "vector", "seen")).alias("users")), "film-users")
 
-    def meet(rows: DataFrame, visit, schema: str) -> DataFrame:
-        return rows.select("*", numbered(count).alias("block")).groupBy("block", "part").cogroup(offered).applyInArrow(visit, schema)
-
-    ranges = meet(users, _ranges, "user_id long, " + ", ".join(f"{name} double" for name in LIMITS)).groupBy("user_id").agg(
+    ranges = meetings(parts, blocks).mapInArrow(_ranges, "part long, user_id long, " + ", ".join(f"{name} double" for name in LIMITS)).groupBy("part", "user_id").agg(
         *[(F.min if name.endswith("low") else F.max)(name).alias(name) for name in LIMITS]
     )
-    best = meet(users.join(ranges, "user_id"), _best(k), "user_id long, film_id long, score double")
+    limits = stored(spark, ranges.groupBy("part").agg(F.collect_list(F.struct("user_id", *LIMITS)).alias("limits")), "film-limits")
+    best = meetings(parts.join(limits, "part"), blocks).mapInArrow(_best(k), "user_id long, film_id long, score double")
     rank = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "film_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("user_id", "rank", "film_id", "score")
 
 
 def film_latent_recommender(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen films per holdout user from the latent model, reranked for novelty."""
-    recs = stored(spark, latent_recommendations(spark, root), "recommendations")
-    layers = {"recommendations": recs, "report": recommendation_report(spark, root, recs)}
+    splits = stored(spark, rating_user_holdout(spark, root), "rating-splits")
+    recs = stored(spark, latent_recommendations(spark, root, splits=splits), "recommendations")
+    layers = {"recommendations": recs, "report": recommendation_report(spark, root, recs, splits)}
     return publish(spark, layers, run_dir(spark, "film_latent_recommender"), "recommendations")
 
 
-def recommendation_report(spark: SparkSession, root: str, recs: DataFrame | None = None) -> DataFrame:
+def recommendation_report(spark: SparkSession, root: str, recs: DataFrame | None = None, splits: DataFrame | None = None) -> DataFrame:
     """Hit rate, MRR, NDCG, catalogue coverage and mean novelty of the latent model and the popularity baseline."""
-    recs = recs if recs is not None else latent_recommendations(spark, root)
-    holdout = rating_user_holdout(spark, root).filter(F.col("split") == "holdout").select("user_id", F.col("film_id").alias("_held"))
+    splits = splits if splits is not None else stored(spark, rating_user_holdout(spark, root), "rating-splits")
+    recs = recs if recs is not None else latent_recommendations(spark, root, splits=splits)
+    holdout = splits.filter(F.col("split") == "holdout").select("user_id", F.col("film_id").alias("_held"))
     n_films = read_table(spark, root, "films").select("film_id").distinct().count()
-    train = rating_user_holdout(spark, root).filter(F.col("split") == "train")
+    train = splits.filter(F.col("split") == "train")
     pos = train.filter(F.col("rating") >= POSITIVE).groupBy("film_id").agg(F.count(F.lit(1)).alias("p"))
     total = train.filter(F.col("rating") >= POSITIVE).count()
     novelty = F.lit(0.0) - F.log2((F.coalesce(F.col("p"), F.lit(0)) + 1) / F.lit(float(total + n_films)))
@@ -158,5 +197,5 @@ def recommendation_report(spark: SparkSession, root: str, recs: DataFrame | None
         both = quality.withColumn("_one", F.lit(1)).join(F.broadcast(spread.withColumn("_one", F.lit(1))), "_one").drop("_one")
         return both.select(F.lit(name).alias("model"), "*")
 
-    baseline = film_most_popular_baseline(spark, root).select("user_id", "rank", "film_id")
+    baseline = stored(spark, film_most_popular_baseline(spark, root, splits=splits).select("user_id", "rank", "film_id"), "popular-films")
     return summarise("latent", recs).unionByName(summarise("most_popular", baseline))

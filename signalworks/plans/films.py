@@ -126,14 +126,15 @@ def popularity_ranking(train: DataFrame, films: DataFrame) -> DataFrame:
     return ranked.withColumn("global_rank", F.row_number().over(order))
 
 
-def film_most_popular_baseline(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+def film_most_popular_baseline(spark: SparkSession, root: str, k: int = TOP_K, splits: DataFrame | None = None) -> DataFrame:
     """The ``k`` most popular films each holdout user has not rated in training.
 
     A user's answer lies within the first k + (films the user rated) global
     ranks, so each user is expanded to only that many candidate ranks: work
-    grows with the ratings, never with users x films.
+    grows with the ratings, never with users x films. ``splits`` are the rows of
+    ``rating_user_holdout``, if they are already at hand.
     """
-    splits = rating_user_holdout(spark, root)
+    splits = splits if splits is not None else rating_user_holdout(spark, root)
     train = splits.filter(F.col("split") == "train")
     ranking = popularity_ranking(train, read_table(spark, root, "films"))
     rated = train.select("user_id", "film_id").distinct()

@@ -59,3 +59,17 @@ def test_matches_dense_svd(spark, tmp_path, monkeypatch, films, users):
 def test_hit_rate_near_baseline(spark, sf001):
     report = {r["model"]: r for r in fl.recommendation_report(spark, sf001).collect()}
     assert report["latent"]["hit_rate"] >= report["most_popular"]["hit_rate"] - 0.02, report
+
+
+def test_matches_dense_svd_where_tasks_share_the_films(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fl, "BLOCKS_PER_TASK", 2)
+    test_matches_dense_svd(spark, tmp_path, monkeypatch, 7, 5)
+
+
+def test_users_meet_films_without_exchange(spark, tmp_path):
+    """Pairs grow with users times films, so they must not be sent from task to task."""
+    for name, count in ("part", 3), ("block", 4):
+        spark.range(count).withColumnRenamed("id", name).write.parquet(f"{tmp_path}/{name}")
+    met = fl.meetings(*(spark.read.parquet(f"{tmp_path}/{name}") for name in ("part", "block")))
+    assert {tuple(row) for row in met.collect()} == {(part, block) for part in range(3) for block in range(4)}
+    assert "Exchange" not in met._jdf.queryExecution().executedPlan().toString()
