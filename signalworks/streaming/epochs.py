page_view_stream_ingest: find first deliveries once per batch

Symptom: Each batch grouped its deliveries by event key three times, joined them back and exchanged them again to be written.
Evidence: 921 MB shuffled and 1,850 CPU seconds a GB for 0.05 GB of page views; 5,802,294 rows read, of which 3 million are the input.
Fix: Deliveries of a key come together once, are numbered there and kept for both writes. The log of deliveries has only two folders a batch, so tasks write it in place; joins with a log that is still empty are dropped.
Effect: at 1 GB of input CPU 1584 -> 885 s, shuffle 10.09 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 7.51 -> 5.77 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 8589 -> 4276 s, shuffle 62.13 -> 20.57 GB, spill 19.43 -> 0.00 GB, read 45.89 -> 34.54 GB, longest task 36 -> 21 s, peak JVM execution memory of a task 738 -> 369 MB; with hot keys, at 1 GB of input CPU 1753 -> 995 s, shuffle 9.17 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.35 -> 5.14 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 ROWS_PER_FILE = 1 << 20
 
 
-def write_epoch(df: DataFrame, base: str, epoch: int, partition_by: list[str] | None = None, rows: int = 0) -> None:
+def write_epoch(df: DataFrame, base: str, epoch: int, partition_by: list[str] | None = None, rows: int | None = 0) -> None:
     """Write one batch's rows under ``base`` as partition ``epoch``, replacing that epoch if written before.
 
     ``rows`` is the size of the batch. A folder of a large batch is written by several tasks.
+    With None, every task writes its own rows: that saves an exchange where ``partition_by`` has few values.
     """
     out = df.withColumn("epoch", F.lit(int(epoch)).cast("long"))
-    if partition_by:
+    if partition_by and rows is not None:
         files = 1 + rows // ROWS_PER_FILE
         out = out.repartition(*partition_by, F.pmod(F.xxhash64(*df.columns), F.lit(files)))
     (
@@ -37,7 +38,8 @@ def _exists(spark: SparkSession, base: str) -> bool:
 def read_log(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """All epochs written so far (an empty frame of ``schema`` plus ``epoch`` before the first write)."""
     if not _exists(spark, base):
-        return spark.createDataFrame([], schema + ", epoch long")
+        # The limit tells Spark that the frame is empty, so that it drops joins with it.
+        return spark.createDataFrame([], schema + ", epoch long").limit(0)
     return spark.read.parquet(base)
 
 

@@ -8,7 +8,7 @@ rejected, with reasons) and the new key state as partitions of its epoch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalworks.functions.timeparse import compact_hour_stamp
@@ -39,22 +39,28 @@ def _reasons() -> F.Column:
 def ingest_batch(batch: DataFrame, epoch: int, base: str) -> None:
     """Validate one micro-batch and record it under ``base`` (idempotent per epoch)."""
     spark = batch.sparkSession
-    d = batch.withColumn("content_reasons", _reasons()).withColumn("key_month", F.substring("timestamp", 1, 6)).persist()
+    in_order = Window.partitionBy(*EVENT_KEY).orderBy(F.asc_nulls_last("delivery_seq"))
+    # Deliveries of a key come together once; the key state and the log are both written from there.
+    d = batch.select(
+        *OUTPUT_COLS,
+        _reasons().alias("content_reasons"),
+        F.when(F.col("delivery_seq").isNotNull(), F.substring("timestamp", 1, 6)).alias("key_month"),
+        F.row_number().over(in_order).alias("number"),
+        F.rank().over(in_order).alias("rank"),
+    ).persist()
     try:
-        rows = d.count()
-        firsts = d.groupBy(*EVENT_KEY).agg(
-            F.min_by(F.struct("delivery_seq", "key_month"), F.col("delivery_seq")).alias("f")
-        ).select(*EVENT_KEY, F.col("f.delivery_seq").alias("first_seq"), F.col("f.key_month").alias("key_month"))
-        months = [r[0] for r in firsts.select("key_month").distinct().collect()]
+        sizes = d.groupBy("key_month").count().collect()
+        rows, months = sum(r["count"] for r in sizes), [r["key_month"] for r in sizes]
         seen = read_before(spark, f"{base}/state", epoch, STATE_SCHEMA).filter(F.col("key_month").isin(months)).select(*EVENT_KEY)
-        new = firsts.join(seen, EVENT_KEY, "left_anti")
-        write_epoch(new.select(*EVENT_KEY, F.col("first_seq").alias("delivery_seq"), "key_month"), f"{base}/state", epoch, ["key_month"], rows)
-        tagged = d.join(new.select(*EVENT_KEY, "first_seq"), EVENT_KEY, "left")
-        is_first = F.coalesce(F.col("delivery_seq") == F.col("first_seq"), F.lit(False))
+        tagged = d.join(seen.distinct().withColumn("seen", F.lit(True)), EVENT_KEY, "left")
+        new = tagged.filter((F.col("number") == 1) & F.col("seen").isNull())
+        write_epoch(new.select(*EVENT_KEY, "delivery_seq", "key_month"), f"{base}/state", epoch, ["key_month"], rows)
+        identified = F.concat("delivery_seq", *EVENT_KEY).isNotNull()
+        is_first = (F.col("rank") == 1) & F.col("seen").isNull() & identified
         reason = F.when(~is_first, F.concat_ws("|", F.col("content_reasons"), F.lit("duplicate_event"))).otherwise(F.col("content_reasons"))
         outcome = F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
         judged = tagged.select(*OUTPUT_COLS, reason.alias("reasons"), outcome.alias("outcome"))
-        write_epoch(judged, f"{base}/deliveries", epoch, ["outcome"], rows)
+        write_epoch(judged, f"{base}/deliveries", epoch, ["outcome"], None)
     finally:
         d.unpersist()
 

@@ -63,6 +63,35 @@ def test_ingest_retry_of_an_epoch_is_idempotent(spark, sf001, tmp_path):
     assert pv.accepted_events(spark, base).count() == first
 
 
+def test_ingest_of_incomplete_keys_and_repeated_numbers(spark, tmp_path):
+    schema = "delivery_seq long, batch_id int, project string, article string, access string, agent string, timestamp string, granularity string, views long"
+    row = lambda seq, article, stamp="2024010100": (seq, 1, "p", article, "web", "user", stamp, "daily", 5)
+    base = str(tmp_path)
+    # Made up for the test: a key without article, a number delivered twice, deliveries without a number.
+    first = [row(1, None), row(2, "a"), row(2, "a"), row(3, "a"), row(None, "a"), row(None, "b"), row(4, "c", None)]
+    pv.ingest_batch(spark.createDataFrame(first, schema), 0, base)
+    pv.ingest_batch(spark.createDataFrame([row(5, None), row(6, "a"), row(7, "b"), row(8, "c")], schema), 1, base)
+    assert sorted(r["delivery_seq"] for r in pv.accepted_events(spark, base).collect()) == [2, 2, 7, 8]
+    rejected = [(r["delivery_seq"], r["reasons"]) for r in pv.rejected_deliveries(spark, base).collect()]
+    assert sorted(rejected, key=str) == sorted(
+        [(seq, "duplicate_event") for seq in (1, 3, None, None, 5, 6)] + [(4, "bad_timestamp|duplicate_event")], key=str
+    )
+    state = spark.read.parquet(f"{base}/state").select("epoch", "delivery_seq", "article").collect()
+    assert sorted(map(tuple, state), key=str) == sorted([(0, 1, None), (0, 2, "a"), (0, None, "b"), (0, 4, "c"), (1, 5, None), (1, 7, "b"), (1, 8, "c")], key=str)
+
+
+def test_ingest_finds_first_deliveries_once(spark, sf001, monkeypatch, tmp_path):
+    plans = []
+
+    def write(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+        epochs.write_epoch(df, *args)
+
+    monkeypatch.setattr(pv, "write_epoch", write)
+    pv.ingest_batch(spark.read.parquet(f"{sf001}/page_views.parquet"), 0, str(tmp_path))
+    assert len(plans) == 2 and not any(step in plan for plan in plans for step in ("Aggregate", "Join", "Window"))
+
+
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_rollup_matches_sql_across_batches_and_restart(spark, request, dataset, tmp_path):
     root = request.getfixturevalue(dataset)
