question_similar: let blocks of questions meet once

Symptom: Questions were packed twice, as queries and as references, and both copies of every block went to every other block. Texts were cleaned and their terms counted twice for the weights.
Evidence: 91 MB shuffled for 12,120 rows of questions, 34 MB of it blocks on their way to each other, from Spark's event log. A smaller run on a tenth of the table gave 7 MB and 780 CPU seconds a GB; four copies of the table with shifted ids gave 486 MB.
Fix: A table compared with itself is packed once, and two blocks meet in one task for both directions. Term counts are stored and read twice; a document's norm is taken where its terms already stand together.
Effect: at 1 GB of input CPU 1193 -> 984 s, shuffle 1.62 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.17 GB, longest task 66 -> 54 s, peak JVM execution memory of a task 506 -> 151 MB; at 6 GB of input CPU 22702 -> 22647 s, shuffle 20.45 -> 11.11 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.03 GB, longest task 370 -> 423 s, peak JVM execution memory of a task 638 -> 405 MB; with hot keys, at 1 GB of input CPU 1046 -> 1062 s, shuffle 1.62 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.17 GB, longest task 38 -> 62 s, peak JVM execution memory of a task 506 -> 151 MB.

@@ -4,7 +4,8 @@ Queries and references are packed into blocks, and each block of queries meets
 each block of references in a task of its own. A task adds up the scores of
 one slice of rows against another and keeps only each query's best, so a term that
 many rows share never turns into a table of pairs. Blocks grow with the square
-root of the table; slices have a fixed size.
+root of the table; slices have a fixed size. Where a table is compared with itself,
+two blocks meet once, for both directions.
 """
 
 from __future__ import annotations
@@ -119,7 +120,6 @@ def closest(spark: SparkSession, queries: DataFrame, references: DataFrame, term
     kinds_of = [to_arrow_type(side.schema["id"].dataType) for side in (queries, references)]
     empty = pa.table({"query": pa.array([], kinds_of[0]), "reference": pa.array([], kinds_of[1]), "score": pa.array([], pa.float64())})
     asked, parts = _packed(spark, queries, terms, "query-postings")
-    offered, blocks = _packed(spark, references, terms, "reference-postings")
 
     def meet(left: pa.Table, right: pa.Table) -> pa.Table:
         if not (left.num_rows and right.num_rows):
@@ -141,11 +141,21 @@ def closest(spark: SparkSession, queries: DataFrame, references: DataFrame, term
         row, column, score = map(np.concatenate, zip(*best))
         return pa.table({"query": names.take(pa.array(row)), "reference": ids.take(pa.array(column)), "score": score})
 
+    def meet_both_ways(pair: pa.Table) -> pa.Table:
+        if pair.num_rows == 2:
+            one, two = pair.slice(0, 1), pair.slice(1)
+            return pa.concat_tables([meet(one, two), meet(two, one)])
+        return meet(pair, pair) if pair.column("block")[0] == pair.column("other")[0] else empty
+
     numbered = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")))
-    left = asked.withColumn("other", numbered(blocks)).groupBy("block", "other")
-    right = offered.withColumn("other", numbered(parts)).groupBy("other", "block")
     kinds = [side.schema["id"].dataType.simpleString() for side in (queries, references)]
     schema = f"query {kinds[0]}, reference {kinds[1]}, score double"
-    pairs = left.cogroup(right).applyInArrow(meet, schema)
+    if references is queries:
+        pairs = asked.withColumn("other", numbered(parts)).groupBy(F.least("block", "other"), F.greatest("block", "other")).applyInArrow(meet_both_ways, schema)
+    else:
+        offered, blocks = _packed(spark, references, terms, "reference-postings")
+        left = asked.withColumn("other", numbered(blocks)).groupBy("block", "other")
+        right = offered.withColumn("other", numbered(parts)).groupBy("other", "block")
+        pairs = left.cogroup(right).applyInArrow(meet, schema)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "reference"))
     return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "rank", "reference", "score")

@@ -30,3 +30,15 @@ def test_a_common_term_makes_no_table_of_pairs(spark):
     found = term_neighbors.closest(spark, postings, postings, postings.select("term").distinct(), 2, others_only=True)
     assert found.count() == 6000
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_blocks_of_one_table_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(term_neighbors, "POSTINGS_PER_TASK", 100)
+    # Rows without an id are left out; blocks without rows meet nobody.
+    postings = spark.range(1000).selectExpr("nullif(id % 7, 0) AS id", "concat('t', id div 7 % 50) AS term", "1.0D + id % 3 AS weight").distinct().dropDuplicates(["id", "term"])
+    postings = postings.localCheckpoint()
+    terms = postings.select("term").distinct()
+    once = term_neighbors.closest(spark, postings, postings, terms, 3, others_only=True)
+    apart = term_neighbors.closest(spark, postings, postings.select("*"), terms, 3, others_only=True)
+    assert sorted(once.collect()) == sorted(apart.collect()) and once.count() == 18
+    assert "CoGroup" not in once._jdf.queryExecution().optimizedPlan().toString()
